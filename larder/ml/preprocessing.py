@@ -1,20 +1,16 @@
 """Learnt scaling and categories as stock Spark ML stages, so that they are saved with the classifier."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 
-from larder.operators.encoding import Scaling, Vocabulary, feature_names
-from larder.runtime.small_data import collect_bounded, local_frame
+from larder.operators.encoding import Scaling
+from larder.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 FEATURES = "features"
 
-# A model holds something for every slot, so their number has to be model-sized.
-MAX_SLOTS = 1_000_000
-
-_SCALED, _NAMED, _INDEXED, _ENCODED = "_scaled_", "_named_", "_indexed_", "_encoded_"
-
 
 class Slot(NamedTuple):
     """One position of the encoded vector: its source column and its name, such as ``cuisine_Thai``."""
@@ -23,43 +19,36 @@ class Slot(NamedTuple):
     feature: str
 
 
-def preprocessing_stages(scaling: Scaling, vocabulary: Vocabulary) -> list[Transformer]:
-    """Stages that append the ``features`` vector: scaled numbers, then a one-hot block per category.
+def preprocessing_stages(scaling: Scaling, one_hot_features: Sequence[str]) -> list[Transformer]:
+    """Stages that append the ``features`` vector: the scaled numbers, then a slot per one-hot feature.
 
-    Null and unseen categories encode as zeros: the indexer gives them one index past the known values,
-    and that last index is the one the encoder drops.
+    A row's categories are spelt like the features, ``<column>_<value>``, and looked up in one step.
+    Null and unseen values match no slot, and so encode as zeros.
     """
-    labels = {name: [] for name, size in vocabulary.sizes.items() if size}
-    for slot in sorted(collect_bounded(feature_names(scaling, vocabulary), MAX_SLOTS, "encoded features")):
-        if slot["column_name"] in labels:
-            labels[slot["column_name"]].append(slot["feature"])
-
-    # Twelve digits hide the rounding noise of a distributed sum, which keeps fits repeatable.
-    derived = [
-        f"({name} - {scaling.means[name]:.12e}) / {scaling.deviations[name]:.12e} AS {_SCALED}{name}"
-        for name in scaling.columns
+    # Twelve decimals hide the rounding noise of a distributed sum, which keeps fits repeatable.
+    derived = {
+        f"_scaled_{name}": f"({name} - {scaling.means[name]:.12e}) / {scaling.deviations[name]:.12e}"
+        for name in NUMERIC_FEATURES
+    }
+    assembled, encoders = list(derived), []
+    if one_hot_features:
+        spelt = ", ".join(f"concat('{name}_', {name})" for name in CATEGORICAL_FEATURES)
+        derived["_categories"] = f"array({spelt})"
+        encoders.append(CountVectorizerModel.from_vocabulary(list(one_hot_features), "_categories", "_one_hot"))
+        assembled.append("_one_hot")
+
+    projection = ", ".join(f"{expression} AS {name}" for name, expression in derived.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {projection} FROM __THIS__"),
+        *encoders,
+        VectorAssembler(inputCols=assembled, outputCol=FEATURES, handleInvalid="keep"),
     ]
-    derived += [f"concat('{name}_', {name}) AS {_NAMED}{name}" for name in labels]
-    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__")]
-
-    named, indexed, encoded = ([prefix + name for name in labels] for prefix in (_NAMED, _INDEXED, _ENCODED))
-    if labels:
-        indexer = StringIndexerModel.from_arrays_of_labels(list(labels.values()), named, indexed, "keep")
-        # The encoder learns its sizes from the indexer's metadata, and reads no rows.
-        no_rows = local_frame(vocabulary.table.sparkSession, [], ", ".join(f"{c} string" for c in named))
-        stages += [indexer, OneHotEncoder(inputCols=indexed, outputCols=encoded).fit(indexer.transform(no_rows))]
-
-    scaled = [_SCALED + name for name in scaling.columns]
-    return [*stages, VectorAssembler(inputCols=scaled + encoded, outputCol=FEATURES, handleInvalid="keep")]
 
 
 def slots_of(model: PipelineModel) -> list[Slot]:
     """The slots of a fitted or loaded model's vector, in order."""
-    (assembler,) = (stage for stage in model.stages if isinstance(stage, VectorAssembler))
-    numeric = [name.removeprefix(_SCALED) for name in assembler.getInputCols() if name.startswith(_SCALED)]
-    slots = [Slot(name, name) for name in numeric]
-    for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            for name, features in zip(stage.getInputCols(), stage.labelsArray):
-                slots += [Slot(name.removeprefix(_NAMED), feature) for feature in features]
+    one_hot = next((stage.vocabulary for stage in model.stages if isinstance(stage, CountVectorizerModel)), [])
+    slots = [Slot(name, name) for name in NUMERIC_FEATURES]
+    for name in CATEGORICAL_FEATURES:
+        slots += [Slot(name, feature) for feature in one_hot if feature.startswith(f"{name}_")]
     return slots

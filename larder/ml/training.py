@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import reduce
 from typing import TypeVar
 
@@ -14,11 +13,12 @@ from larder.functions.waste import predicted_class
 from larder.ml.classifiers import Classifier
 from larder.ml.prediction import block_probability, mean_probability, n_votes, predict
 from larder.ml.preprocessing import FEATURES, preprocessing_stages
-from larder.operators.encoding import Scaling, Vocabulary
+from larder.operators.encoding import Scaling, Vocabulary, feature_names
 from larder.operators.features import model_rows
 from larder.operators.sampling import TICKET, with_tickets
 from larder.runtime.concurrency import map_concurrently
 from larder.runtime.scratch import written
+from larder.runtime.small_data import collect_bounded
 from larder.schemas import LABEL
 
 Result = TypeVar("Result")
@@ -27,6 +27,13 @@ Result = TypeVar("Result")
 CONCURRENT_MODELS = 3
 CONCURRENT_BLOCKS = 8
 
+# A model holds something for every slot of the encoded vector, so their number has to be model-sized.
+MAX_SLOTS = 1_000_000
+
+# Trees find the cut points of a numeric slot in a sample of 10,000 rows, which could miss a category
+# rarer than this. Such slots are declared binary. The others are not, as binary slots train slower.
+_RARE_SHARE = 0.002
+
 _TASKS_FOR_SMALL_DATA = 8
 _MAX_ROWS_PER_TASK = 500_000
 _MAX_TASKS = 100_000
@@ -48,11 +55,16 @@ class TrainingSet:
         if not scaling.n_rows:
             raise ValueError("There are no usable rows to train on.")
         if not standardize:
-            names = scaling.columns
-            scaling = replace(scaling, means=dict.fromkeys(names, 0.0), deviations=dict.fromkeys(names, 1.0))
+            scaling = Scaling(scaling.n_rows, *(dict.fromkeys(scaling.columns, value) for value in (0.0, 1.0)))
+        names = feature_names(scaling, Vocabulary.fit(rows))
+        slots = sorted(collect_bounded(names, MAX_SLOTS, "encoded features"))
+        one_hot = slots[len(scaling.columns) :]
         self.rows = rows
         self.n_rows = scaling.n_rows
-        self.preprocessing = preprocessing_stages(scaling, Vocabulary.fit(rows))
+        self.preprocessing = preprocessing_stages(scaling, [slot["feature"] for slot in one_hot])
+
+        rare = [{"idx": slot["slot"]} for slot in one_hot if slot["n_rows"] < _RARE_SHARE * self.n_rows]
+        self._slot_metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": {"binary": rare}}}
 
     @classmethod
     def of_all(cls, labeled: DataFrame, standardize: bool = True) -> "TrainingSet":
@@ -101,7 +113,9 @@ class TrainingSet:
         encoded = (
             PipelineModel(self.preprocessing)
             .transform(placed.sortWithinPartitions(TICKET, "id"))
-            .select(FEATURES, F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES))
+            .select(FEATURES, LABEL)
+            .withMetadata(FEATURES, self._slot_metadata)
+            .withMetadata(LABEL, _TWO_CLASSES)
             .persist()
         )
         try:
