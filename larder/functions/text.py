@@ -48,9 +48,15 @@ def parse_number(text: Column, data_type: DataType) -> Column:
 def fixed_decimals(value: Column, digits: int) -> Column:
     """A finite double as ``f"{value:.2f}"`` would show it, else null.
 
-    ``format_number`` rounds by the exact binary value, halves to even; ``format_string`` does not.
+    ``format_number`` rounds by the exact binary value, halves to even, which ``format_string`` does not.
+    It stops at 17 significant digits, so a large value is first made an exact decimal. Beyond 2^63 the
+    digits after those show as zeros.
     """
-    return F.replace(F.format_number(finite_or_null(value), digits), F.lit(","))
+    whole = value.try_cast("long")
+    exact = whole.cast("decimal(19, 0)") + (value - whole).cast("decimal(14, 13)")
+    is_large = (F.abs(value) >= 1e12) & (F.abs(value) < 2.0**63)
+    ordinary = F.replace(F.format_number(finite_or_null(value), digits), F.lit(","))
+    return F.when(is_large, F.bround(exact, digits).cast("string")).otherwise(ordinary)
 
 
 def percentage(share: Column) -> Column:

@@ -24,8 +24,8 @@ def n_votes(block: ProbabilisticClassificationModel) -> int:
 
 
 def block_probability(block: ProbabilisticClassificationModel) -> Column:
-    """The probability of high waste in rows that the block has transformed."""
-    return vector_to_array(block.getProbabilityCol())[1]
+    """The probability of high waste in rows that the block has transformed; 0 if it never saw that class."""
+    return F.coalesce(F.get(vector_to_array(block.getProbabilityCol()), 1), F.lit(0.0))
 
 
 def mean_probability(probabilities: Sequence[Column], votes: Sequence[int]) -> Column:

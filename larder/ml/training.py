@@ -38,9 +38,6 @@ _TASKS_FOR_SMALL_DATA = 8
 _MAX_ROWS_PER_TASK = 500_000
 _MAX_TASKS = 100_000
 
-# Tells Spark ML that there are two classes, even if the training rows hold only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 class TrainingSet:
     """Training rows, with the scaling and categories learnt from them and from nothing else.
@@ -64,7 +61,7 @@ class TrainingSet:
         self.preprocessing = preprocessing_stages(scaling, [slot["feature"] for slot in one_hot])
 
         rare = [{"idx": slot["slot"]} for slot in one_hot if slot["n_rows"] < _RARE_SHARE * self.n_rows]
-        self._slot_metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": {"binary": rare}}}
+        self._slot_metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": {"binary": rare} if rare else {}}}
 
     @classmethod
     def of_all(cls, labeled: DataFrame, standardize: bool = True) -> "TrainingSet":
@@ -115,7 +112,6 @@ class TrainingSet:
             .transform(placed.sortWithinPartitions(TICKET, "id"))
             .select(FEATURES, LABEL)
             .withMetadata(FEATURES, self._slot_metadata)
-            .withMetadata(LABEL, _TWO_CLASSES)
             .persist()
         )
         try:

@@ -87,7 +87,9 @@ headers AS (
     FROM (SELECT file_id, regexp_replace(line, '^\x{FEFF}', '') AS header FROM file_lines WHERE line_no = 1)
     WHERE header <> ''),
 header_fields AS (
-    SELECT *, replace(lower(trim(raw_name, ' ' || chr(9))), ' ', '_') AS clean_name
+    -- DuckDB lower-cases letter by letter, so Unicode's dotted I and final sigma are spelt out.
+    SELECT *, raw_name.trim(' ' || chr(9)).replace('İ', 'i' || chr(775))
+                  .regexp_replace('(\pL)Σ(\PL|$)', '\1ς\2', 'g').lower().replace(' ', '_') AS clean_name
     FROM (SELECT file_id, generate_subscripts(raw_names, 1)::INT AS field_no, unnest(raw_names) AS raw_name
           FROM headers)),
 body AS (
