@@ -15,10 +15,10 @@ from larder.schemas import CATEGORICAL_FEATURES
 def unseen_values(requests: DataFrame, train: DataFrame) -> DataFrame:
     """Categorical values that requests hold and no training row does. A model encodes them as zeros."""
     distinct = requests.select("request_id", "submitted_at", *CATEGORICAL_FEATURES).distinct()
-    requested = value_counts(distinct, CATEGORICAL_FEATURES, F.min("submitted_at").alias("first_seen"))
+    requested = value_counts(distinct, CATEGORICAL_FEATURES, earliest=["submitted_at"])
     seen = value_counts(train, CATEGORICAL_FEATURES)
     unseen = requested.join(seen, ["column_name", "value"], "left_anti")
-    return unseen.withColumnsRenamed({"value": "unseen_value", "n_rows": "n_requests"})
+    return unseen.toDF("column_name", "unseen_value", "n_requests", "first_seen")
 
 
 def feature_drift(requests: DataFrame, train: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 ``Scaling`` and ``Vocabulary`` are learnt from training rows and can then be applied to any table.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -75,18 +74,14 @@ class Vocabulary:
             .orderBy("column_name", F.when(is_number, F.col("value").try_cast("long")), "value")
             .withColumns({"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
         )
-        # At most one run per partition, and one more for each column.
+        # A run is one column's values within one partition, so there are about as many as partitions.
         runs = ordered.groupBy("column_name", "_partition").agg(F.min("_serial"), F.count("*")).collect()
-        sizes, shifts = Counter(), []
+        sizes, shifts = dict.fromkeys(columns, 0), {}
         for name, partition, first_serial, n_values in sorted(runs):
-            shifts.append((name, partition, sizes[name] - first_serial))
+            shifts[f"{name}/{partition}"] = sizes[name] - first_serial
             sizes[name] += n_values
-        offsets = local_frame(train.sparkSession, shifts, "column_name string, _partition int, _shift long")
-        position = (F.col("_serial") + F.col("_shift")).cast("int")
-        table = ordered.join(broadcast_if_small(offsets, len(shifts)), ["column_name", "_partition"]).select(
-            "column_name", "value", "n_rows", position.alias("position")
-        )
-        return cls(table, {name: sizes[name] for name in columns})
+        position = F.col("_serial") + _look_up(F.concat_ws("/", "column_name", "_partition"), shifts)
+        return cls(ordered.select("column_name", "value", "n_rows", position.cast("int").alias("position")), sizes)
 
     @property
     def n_slots(self) -> int:
@@ -98,15 +93,23 @@ class Vocabulary:
         return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=n_numeric)))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``n_rows`` and any further aggregates per ``column_name`` and non-null ``value``, in one scan."""
-    counted = df.groupingSets([[name] for name in columns], *columns).agg(
-        F.count("*").alias("n_rows"), *aggregates
+def value_counts(df: DataFrame, columns: Sequence[str], earliest: Sequence[str] = ()) -> DataFrame:
+    """``n_rows``, and the minimum of each ``earliest`` column, per ``column_name`` and non-null ``value``.
+
+    Rows are first counted per combination of values, and only the combinations are repeated per column.
+    """
+    minimums = [F.min(name).alias(name) for name in earliest]
+    counted = (
+        df.groupBy(*columns)
+        .agg(F.count("*").alias("n_rows"), *minimums)
+        .groupingSets([[name] for name in columns], *columns)
+        .agg(F.sum("n_rows").alias("n_rows"), *minimums)
     )
     return counted.select(
         F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in columns)).alias("column_name"),
         F.coalesce(*(F.col(name).cast("string") for name in columns)).alias("value"),
-        *counted.columns[len(columns) :],
+        "n_rows",
+        *earliest,
     ).where(F.col("value").isNotNull())
 
 
@@ -127,7 +130,7 @@ def one_hot_encode(df: DataFrame, vocabulary: Vocabulary, keep: Sequence[str]) -
         .select(
             *keep,
             "column_name",
-            _per_column(vocabulary.sizes).alias("n_slots"),
+            _look_up(F.col("column_name"), vocabulary.sizes).alias("n_slots"),
             F.col("position").alias("hot_slot"),
         )
     )
@@ -166,8 +169,9 @@ def feature_names(scaling: Scaling, vocabulary: Vocabulary) -> DataFrame:
         [(slot, name, name, scaling.n_rows) for slot, name in enumerate(scaling.columns)],
         "slot int, column_name string, feature string, n_rows long",
     )
+    first_slot = _look_up(F.col("column_name"), vocabulary.first_slots(len(scaling.columns)))
     categorical = vocabulary.table.select(
-        (_per_column(vocabulary.first_slots(len(scaling.columns))) + F.col("position")).alias("slot"),
+        (first_slot + F.col("position")).alias("slot"),
         "column_name",
         F.concat("column_name", F.lit("_"), "value").alias("feature"),
         "n_rows",
@@ -175,6 +179,5 @@ def feature_names(scaling: Scaling, vocabulary: Vocabulary) -> DataFrame:
     return numeric.unionByName(categorical)
 
 
-def _per_column(numbers: dict[str, int]) -> Column:
-    """Look a row's ``column_name`` up in a small dictionary."""
-    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col("column_name")]
+def _look_up(key: Column, numbers: dict[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[key] if numbers else F.lit(0)

@@ -19,7 +19,7 @@ from larder.runtime.scratch import checkpointed
 from larder.runtime.small_data import broadcast_if_small
 
 _BINS_PER_LOG_UNIT = 4096
-_PARTS_PER_SPLIT = 65_536
+_PARTS_PER_SPLIT = 8192
 _MAX_LISTED_BINS = 200
 
 
@@ -135,13 +135,15 @@ def _only_groups(rows: DataFrame, by: Sequence[str], groups: Sequence[Mapping])
 
 
 def _rows_inside(rows: DataFrame, open_bins: DataFrame, n_open: int, keys: Sequence[str]) -> DataFrame:
-    """The rows in open bins, each with the equal-width part of its bin that it falls in."""
+    """The rows in open bins, each with its part of the bin: its own value if the bin is small enough."""
     ranges = open_bins.select(
         *(F.col(key).alias(f"_open_{key}") for key in keys),
         F.col("_least").alias("_parent"),
         F.col("_greatest").alias("_parent_end"),
+        (F.col("_n") <= _PARTS_PER_SPLIT).alias("_is_small"),
     )
     value, start, end = F.col("_value"), F.col("_parent"), F.col("_parent_end")
     same_bin = [F.col(key).eqNullSafe(F.col(f"_open_{key}")) for key in keys]
     inside = rows.join(broadcast_if_small(ranges, n_open), [*same_bin, value.between(start, end)])
-    return inside.withColumn("_part", F.floor((value - start) / (end - start) * _PARTS_PER_SPLIT))
+    equal_width = F.floor((value - start) / (end - start) * _PARTS_PER_SPLIT)
+    return inside.withColumn("_part", F.when(F.col("_is_small"), value).otherwise(equal_width))

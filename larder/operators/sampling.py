@@ -2,11 +2,12 @@
 
 Every row draws a *ticket*: a seeded hash of its values and of which copy of those values it is. The
 order of the tickets is a random shuffle that depends on the table's content alone, so it survives
-repartitioning and task retries. A sample is the start of that order, and splits and folds are
-consecutive stretches of it within each class.
+repartitioning and task retries. Splits and folds are consecutive stretches of it within each class.
 """
 
 import math
+import random
+from bisect import bisect_right
 from collections.abc import Mapping
 from fractions import Fraction
 from itertools import accumulate
@@ -26,6 +27,8 @@ TICKET = "ticket"
 
 _COPIES_PER_CHUNK = 10_000
 _MAX_CLASSES = 100
+_BUCKETS_PER_DRAW = 20
+_MAX_BUCKETS = 1_000_000
 
 
 def with_tickets(df: DataFrame, seed: int = SEED) -> DataFrame:
@@ -60,20 +63,32 @@ def _number_copies(df: DataFrame) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly ``n`` rows drawn without replacement, or all rows if there are fewer.
 
-    Tickets are uniform, so the ``n`` lowest almost surely lie in a known sliver of their range. Only
-    that sliver is ranked. It is widened if it turns out to hold too few.
+    Rows are hashed into buckets, and the buckets counted. That gives every row, and every copy of it, a
+    position, of which ``n`` are drawn. Only the buckets holding a drawn position are shuffled.
     """
-    n_rows = df.count()
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *df.columns), min(_BUCKETS_PER_DRAW * max(n, 1), _MAX_BUCKETS))
+    bucketed = df.withColumn("_bucket", bucket)
+    buckets, sizes = bucketed.groupBy("_bucket").count().toArrow().sort_by("_bucket").to_pydict().values()
+    *starts, n_rows = accumulate(sizes, initial=0)
     if n_rows <= n:
         return df
-    tickets = with_tickets(df, seed)
-    share = Fraction(n + 8 * math.isqrt(n) + 32, n_rows)
-    while True:
-        highest_ticket = math.ceil(min(share, 1) * 2**64) - 2**63 - 1
-        sliver = checkpointed(tickets.where(F.col(TICKET) <= highest_ticket))
-        if sliver.count() >= n:
-            return sliver.orderBy(TICKET, *df.columns).limit(n).drop(TICKET)
-        share *= 2
+
+    draws = []
+    for position in random.Random(seed).sample(range(n_rows), n):
+        index = bisect_right(starts, position) - 1
+        draws.append((buckets[index], position - starts[index]))
+    drawn = broadcast_if_small(local_frame(df.sparkSession, draws, "_bucket long, _offset long"), n)
+
+    end = F.sum("_copies").over(Window.partitionBy("_bucket").orderBy(*df.columns))
+    return (
+        bucketed.join(drawn, "_bucket", "left_semi")
+        .groupBy(*bucketed.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_end", end)
+        .join(drawn, "_bucket")
+        .where(F.col("_offset").between(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
+        .select(*df.columns)
+    )
 
 
 def held_out_sizes(class_sizes: Mapping[int, int], test_size: float) -> dict[int, int]:

@@ -18,15 +18,16 @@ def watch_folder(
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, min_batches: int = 2) -> DataFrame:
-    """A whole stored table as a stream of several micro-batches, to backfill a streaming job.
+def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int = 2) -> DataFrame:
+    """A whole stored table as a stream of about ``n_batches`` micro-batches, to backfill a streaming job.
 
     A table of enough files is read where it lies. A file is the smallest batch, so a table of fewer is
     first copied into that many.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files < max(min_batches, 2):
-        path, n_files = scratch_path(spark, f"{name}-replay"), min_batches
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / min_batches)).parquet(path)
-    return watch_folder(spark, path, name, min(n_files // min_batches, MAX_FILES_PER_BATCH))
+    if len(table.inputFiles()) < max(n_batches, 2):
+        path = scratch_path(spark, f"{name}-replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
+    return watch_folder(spark, path, name, min(files_per_batch, MAX_FILES_PER_BATCH))
