@@ -23,14 +23,22 @@ from larder.plans.training import train_and_publish
 from larder.runtime.session import build_session
 from larder.sources.csv_files import read_delivered_files
 from larder.sources.inputs import INPUT_FORMATS, read_input, read_inputs
+from larder.streaming.demand import follow_files, follow_updates, follow_weekly_waste
+from larder.streaming.feeds import watch_folder
+from larder.streaming.monitoring import follow_metrics
+from larder.streaming.requests import follow_scores, follow_violations
 
-_PATH_OPTIONS = {
+_TABLE_OPTIONS = {
     "demand": "the demand table",
     "meals": "the meal dimension",
     "centers": "the centre dimension",
     "requests": "the scoring requests",
     "updates": "the corrections and late offerings",
+}
+_PATH_OPTIONS = {
+    **_TABLE_OPTIONS,
     "files": "a folder of CSV files as the centres deliver them",
+    "inbox": "the folder in which the stream's Parquet files arrive",
     "model": "the folder of a saved model",
     "output": "the folder that the job keeps its results in",
 }
@@ -95,6 +103,39 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return files_to_scores(files, *_dimensions(spark, args), args.requests, args.output, _grid(args), args.format)
 
 
+def _follow_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream delivered files into a table that holds each offering once."""
+    return follow_files(watch_folder(spark, args.inbox, "demand_files"), args.output, args.interval)
+
+
+def _follow_updates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream corrections into a table of each offering's latest version."""
+    return follow_updates(watch_folder(spark, args.inbox, "demand_updates"), args.output, args.interval)
+
+
+def _follow_waste(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream new demand into weekly high-waste counts, at the median of past demand."""
+    history = read_input(spark, args.demand, "demand", args.format)
+    meals = read_input(spark, args.meals, "meal_info", args.format)
+    return follow_weekly_waste(watch_folder(spark, args.inbox, "demand"), history, meals, args.output, args.interval)
+
+
+def _follow_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score a stream of requests with a saved model, each exactly once."""
+    return follow_scores(watch_folder(spark, args.inbox, "score_requests"), args.model, args.output, args.interval)
+
+
+def _follow_violations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the form rules that a stream of requests breaks, per day."""
+    form = RequestForm.from_dimensions(*_dimensions(spark, args))
+    return follow_violations(watch_folder(spark, args.inbox, "score_requests"), form, args.output, args.interval)
+
+
+def _follow_metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream logged scores into each model's daily accuracy and F1."""
+    return follow_metrics(watch_folder(spark, args.inbox, "score_log"), args.output, args.interval)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     result = named_queries()[args.name](spark, args.data)
@@ -116,7 +157,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATH_OPTIONS[path])
-        if set(paths) - {"files", "output"}:
+        if "inbox" in paths:
+            command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+        if _TABLE_OPTIONS.keys() & paths:
             command.add_argument("--format", choices=INPUT_FORMATS, default="parquet", help="of the tables read")
         if tunes:
             command.add_argument("--trees", type=int, nargs="+", default=ForestGrid.n_trees, help="sizes to try")
@@ -130,6 +173,12 @@ def build_parser() -> argparse.ArgumentParser:
     add_command("ingest", _ingest, ["files", "output"])
     add_command("merge", _merge, ["demand", "updates", "output"])
     add_command("run", _run, ["files", "meals", "centers", "requests", "output"], tunes=True)
+    add_command("follow-files", _follow_files, ["inbox", "output"])
+    add_command("follow-updates", _follow_updates, ["inbox", "output"])
+    add_command("follow-waste", _follow_waste, ["inbox", "demand", "meals", "output"])
+    add_command("follow-scores", _follow_scores, ["inbox", "model", "output"])
+    add_command("follow-violations", _follow_violations, ["inbox", "meals", "centers", "output"])
+    add_command("follow-metrics", _follow_metrics, ["inbox", "output"])
     query = add_command("query", _query, [])
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, metavar="PATH", help="the folder of <table>.parquet inputs")

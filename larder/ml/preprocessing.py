@@ -19,17 +19,13 @@ class Slot(NamedTuple):
     feature: str
 
 
-def preprocessing_stages(scaling: Scaling, one_hot_features: Sequence[str]) -> list[Transformer]:
-    """Stages that append the ``features`` vector: the scaled numbers, then a slot per one-hot feature.
+def preprocessing_stages(scaling: Scaling | None, one_hot_features: Sequence[str]) -> list[Transformer]:
+    """Stages that append the ``features`` vector: the numbers, scaled or not, then a slot per one-hot feature.
 
     A row's categories are spelt like the features, ``<column>_<value>``, and looked up in one step.
     Null and unseen values match no slot, and so encode as zeros.
     """
-    # Twelve decimals hide the rounding noise of a distributed sum, which keeps fits repeatable.
-    derived = {
-        f"_scaled_{name}": f"({name} - {scaling.means[name]:.12e}) / {scaling.deviations[name]:.12e}"
-        for name in NUMERIC_FEATURES
-    }
+    derived = {f"_number_{name}": _number(name, scaling) for name in NUMERIC_FEATURES}
     assembled, encoders = list(derived), []
     if one_hot_features:
         spelt = ", ".join(f"concat('{name}_', {name})" for name in CATEGORICAL_FEATURES)
@@ -45,6 +41,16 @@ def preprocessing_stages(scaling: Scaling, one_hot_features: Sequence[str]) -> l
     ]
 
 
+def _number(name: str, scaling: Scaling | None) -> str:
+    """The SQL expression of a numeric slot. Twelve decimals hide floating-point noise in two places.
+
+    Equal discounts on different prices then stay on one side of any cut, and a mean no longer depends
+    on the order in which its partial sums arrived.
+    """
+    value = f"rint({name} * 1e12) / 1e12" if name == "discount_ratio" else f"double({name})"
+    return f"({value} - {scaling.means[name]:.12e}) / {scaling.deviations[name]:.12e}" if scaling else value
+
+
 def slots_of(model: PipelineModel) -> list[Slot]:
     """The slots of a fitted or loaded model's vector, in order."""
     one_hot = next((stage.vocabulary for stage in model.stages if isinstance(stage, CountVectorizerModel)), [])

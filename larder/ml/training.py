@@ -1,11 +1,12 @@
 """Fitting classifiers, together with the preprocessing learnt from the same rows."""
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +20,14 @@ from larder.operators.sampling import TICKET, with_tickets
 from larder.runtime.concurrency import map_concurrently
 from larder.runtime.scratch import written
 from larder.runtime.small_data import collect_bounded
-from larder.schemas import LABEL
+from larder.schemas import LABEL, PROMOTION_FLAGS
 
 Result = TypeVar("Result")
 
-# How many models, and how many blocks of one forest, are fitted at once.
-CONCURRENT_MODELS = 3
-CONCURRENT_BLOCKS = 8
+# Fits run side by side while a single one leaves cores idle, but never more than this many: each holds
+# a copy of its training rows on the cluster, and its growing model in the application.
+MAX_CONCURRENT_FITS = 8
+_fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 # A model holds something for every slot of the encoded vector, so their number has to be model-sized.
 MAX_SLOTS = 1_000_000
@@ -38,6 +40,9 @@ _TASKS_FOR_SMALL_DATA = 8
 _MAX_ROWS_PER_TASK = 500_000
 _MAX_TASKS = 100_000
 
+# Neighbouring rows then fall into the same tree nodes, whose counters stay in the processor's cache.
+_SIMILAR_ROWS_TOGETHER = (*PROMOTION_FLAGS, "meal_id", "center_id")
+
 
 class TrainingSet:
     """Training rows, with the scaling and categories learnt from them and from nothing else.
@@ -48,18 +53,18 @@ class TrainingSet:
     """
 
     def __init__(self, rows: DataFrame, standardize: bool = True):
-        scaling = Scaling.fit(rows)
+        self.spark = rows.sparkSession
+        self.rows = rows
+        scaling, vocabulary = map_concurrently(self.spark, lambda kind: kind.fit(rows), (Scaling, Vocabulary), 2)
         if not scaling.n_rows:
             raise ValueError("There are no usable rows to train on.")
-        if not standardize:
-            scaling = Scaling(scaling.n_rows, *(dict.fromkeys(scaling.columns, value) for value in (0.0, 1.0)))
-        names = feature_names(scaling, Vocabulary.fit(rows))
-        slots = sorted(collect_bounded(names, MAX_SLOTS, "encoded features"))
-        one_hot = slots[len(scaling.columns) :]
-        self.rows = rows
         self.n_rows = scaling.n_rows
-        self.preprocessing = preprocessing_stages(scaling, [slot["feature"] for slot in one_hot])
 
+        slots = sorted(collect_bounded(feature_names(scaling, vocabulary), MAX_SLOTS, "encoded features"))
+        one_hot = slots[len(scaling.columns) :]
+        self.preprocessing = preprocessing_stages(
+            scaling if standardize else None, [slot["feature"] for slot in one_hot]
+        )
         rare = [{"idx": slot["slot"]} for slot in one_hot if slot["n_rows"] < _RARE_SHARE * self.n_rows]
         self._slot_metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": {"binary": rare} if rare else {}}}
 
@@ -68,6 +73,12 @@ class TrainingSet:
         """All usable rows of labelled demand, with nothing held out."""
         return cls(written(with_tickets(model_rows(labeled)), "training-rows"), standardize)
 
+    @property
+    def concurrency(self) -> int:
+        """How many fits on rows of this size are worth running at once."""
+        tasks_per_fit = math.ceil(self.n_rows / _MAX_ROWS_PER_TASK)
+        return min(math.ceil(self.spark.sparkContext.defaultParallelism / tasks_per_fit), MAX_CONCURRENT_FITS)
+
     def fit(self, classifier: Classifier) -> PipelineModel:
         """Preprocessing and fitted classifier as one model of stock Spark ML stages."""
         return PipelineModel([*self.preprocessing, *self._fit_blocks(classifier, lambda block: block)])
@@ -109,20 +120,23 @@ class TrainingSet:
         placed = self.rows.repartition(math.ceil(max(for_speed, for_memory)), TICKET)
         encoded = (
             PipelineModel(self.preprocessing)
-            .transform(placed.sortWithinPartitions(TICKET, "id"))
+            .transform(placed.sortWithinPartitions(*_SIMILAR_ROWS_TOGETHER, TICKET, "id"))
             .select(FEATURES, LABEL)
             .withMetadata(FEATURES, self._slot_metadata)
             .persist()
         )
+
+        def fit_block(estimator: Estimator) -> Result:
+            with _fit_slots:
+                return finish(estimator.fit(encoded))
+
         try:
-            return map_concurrently(
-                encoded.sparkSession, lambda block: finish(block.fit(encoded)), estimators, CONCURRENT_BLOCKS
-            )
+            return map_concurrently(self.spark, fit_block, estimators, self.concurrency)
         finally:
             encoded.unpersist()
 
 
 def fit_pipelines(train: TrainingSet, classifiers: Sequence[Classifier]) -> dict[str, PipelineModel]:
     """Fit several classifiers on the same rows and preprocessing, by name."""
-    models = map_concurrently(train.rows.sparkSession, train.fit, classifiers, CONCURRENT_MODELS)
+    models = map_concurrently(train.spark, train.fit, classifiers, train.concurrency)
     return {classifier.name: model for classifier, model in zip(classifiers, models)}

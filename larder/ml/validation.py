@@ -1,19 +1,22 @@
 """Measuring classifiers on rows that they were not trained on."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.ml.classifiers import Classifier
-from larder.ml.training import CONCURRENT_MODELS, TrainingSet
+from larder.ml.training import MAX_CONCURRENT_FITS, TrainingSet
 from larder.operators.features import model_rows
 from larder.operators.metrics import f1, outcome_counts
 from larder.operators.sampling import N_FOLDS, SEED, TEST_SIZE, stratified_folds
 from larder.runtime.concurrency import map_concurrently
 from larder.runtime.small_data import local_frame
 
+Result = TypeVar("Result")
+
 # Stands for the held-out rows wherever a fold is asked for.
 HELD_OUT = None
 
@@ -49,9 +52,15 @@ class Split:
             self._training_sets[fold] = TrainingSet(self.rows.where(is_training))
         return self._training_sets[fold]
 
-    def prepare(self, folds: Iterable[int | None]) -> None:
-        """Learn several folds' preprocessing side by side, ahead of the fits that will share it."""
-        map_concurrently(self.spark, self.training_set, set(folds), CONCURRENT_MODELS)
+    def run_fits(self, work: Callable[..., Result], trials: Sequence[tuple]) -> list[Result]:
+        """``work(fold, *settings)`` for each such tuple, side by side as far as the cluster has room.
+
+        The folds' preprocessing is learnt first, so that the trials of one fold share it.
+        """
+        folds = {fold for fold, *_ in trials}
+        training_sets = map_concurrently(self.spark, self.training_set, folds, MAX_CONCURRENT_FITS)
+        concurrency = min((train.concurrency for train in training_sets), default=1)
+        return map_concurrently(self.spark, lambda trial: work(*trial), trials, concurrency)
 
 
 def holdout_predictions(split: Split, classifier: Classifier) -> DataFrame:
@@ -71,11 +80,9 @@ def cross_validate(split: Split, classifiers: Sequence[Classifier]) -> DataFrame
 
 
 def _outcomes(split: Split, classifiers: Sequence[Classifier], folds: Sequence[int | None]) -> DataFrame:
-    def measure(trial: tuple[Classifier, int | None]) -> tuple:
-        classifier, fold = trial
+    def measure(fold: int | None, classifier: Classifier) -> tuple:
         predictions = split.training_set(fold).fit_predict(classifier, split.test_rows(fold))
         return classifier.name, fold, *outcome_counts(predictions).first()
 
-    split.prepare(folds)
-    rows = map_concurrently(split.spark, measure, product(classifiers, folds), CONCURRENT_MODELS)
+    rows = split.run_fits(measure, list(product(folds, classifiers)))
     return local_frame(split.spark, rows, "model_name string, fold int, tp long, fp long, fn long, tn long")

@@ -20,6 +20,7 @@ from larder.schemas import DEMAND_COLUMNS, SCHEMAS
 
 _HEADER = r"(?s)\A\x{FEFF}?+(.*?)(?:\r?\n|\z)"
 _LINE_END = r"\r?\n"
+_PADDED_COMMA = r"(?:(?<![ \t])[ \t]++)?,[ \t]*+"
 
 # A file above this size is cut into blocks of lines, which are parsed across the cluster.
 LARGE_FILE_BYTES = 512 * 1024
@@ -110,12 +111,12 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     cells = (
         _numbered_lines(files, "file_id", "raw_names")
         .where(_n_fields(F.col("text")) == F.size("raw_names"))
-        .select("*", F.posexplode(F.split("text", ",")).alias("index", "field"))
+        .select("*", F.posexplode(_fields(F.col("text"))).alias("index", "field"))
         .select(
             "file_id",
             (F.col("index") + 1).alias("field_no"),
             F.get("raw_names", "index").alias("raw_name"),
-            F.when(F.col("line_no") > 1, trim_padding(F.col("field"))).alias("cell"),
+            F.when(F.col("line_no") > 1, F.col("field")).alias("cell"),
         )
     )
     cell = F.col("cell")
@@ -173,7 +174,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     source = ["file_id", "file_name", "received_at"]
     lines = _numbered_lines(
         files, *source, "status", F.size("names").alias("n_names"), indexes.alias("indexes")
-    ).withColumn("fields", F.when(F.col("status") == "ok", F.split("text", ",")))
+    ).withColumn("fields", F.when(F.col("status") == "ok", _fields(F.col("text"))))
 
     cells, values = {}, {}
     reason = (
@@ -183,7 +184,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     for number, column in enumerate(SCHEMAS["demand"]):
         cell = f"{column.name}_text"
-        cells[cell] = trim_padding(F.get("fields", F.col("indexes")[number]))
+        cells[cell] = F.get("fields", F.get("indexes", number))
         values[column.name] = parse_number(F.col(cell), column.dataType)
         is_unreadable = F.col(column.name).isNull() & ~is_missing_word(F.col(cell))
         reason = reason.when(is_unreadable, f"bad_{column.name}")
@@ -219,5 +220,18 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", "line_no", "reason", "text")
 
 
+def rejection_summary(parsed: DataFrame) -> DataFrame:
+    """Per file and ``reason``, the data lines that were lost and the first line to look at."""
+    return quarantined_lines(parsed).groupBy("file_id", "file_name", "reason").agg(
+        F.count_if(F.col("line_no") > 1).alias("n_lines"), F.min("line_no").alias("first_line_no")
+    )
+
+
+def _fields(line: Column) -> Column:
+    """A line's fields without their padding. Few lines have any, and the others skip the search for it."""
+    is_padded = line.contains(" ") | line.contains("\t")
+    return F.when(is_padded, F.split(trim_padding(line), _PADDED_COMMA)).otherwise(F.split(line, ","))
+
+
 def _n_fields(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1

@@ -7,19 +7,38 @@ from larder.functions.numeric import is_missing
 from larder.functions.text import names_where
 from larder.schemas import CENTER_ATTRIBUTES, LABEL, MEAL_ATTRIBUTES
 
+_ATTRIBUTES = (*MEAL_ATTRIBUTES, *CENTER_ATTRIBUTES)
 _PAIR = ["center_id", "meal_id"]
 _PAIR_WEEK = [*_PAIR, "week"]
 
 
-def attribute_conflicts(requests: DataFrame, meals: DataFrame, centers: DataFrame) -> DataFrame:
-    """Each request with an unknown id or a typed attribute that contradicts its dimension, once."""
-    compared = requests
+def _with_known_attributes(requests: DataFrame, meals: DataFrame, centers: DataFrame) -> DataFrame:
+    """Append the dimensions' columns for each request's meal and centre, as ``known_<column>``."""
     for dimension, key in ((meals, "meal_id"), (centers, "center_id")):
         known = dimension.toDF(*(f"known_{name}" for name in dimension.columns))
-        compared = compared.join(known, F.col(key) == F.col(f"known_{key}"), "left")
+        requests = requests.join(known, F.col(key) == F.col(f"known_{key}"), "left")
+    return requests
+
+
+def complete_attributes(requests: DataFrame, meals: DataFrame, centers: DataFrame) -> DataFrame:
+    """Look up the attributes that a request leaves out; ``looked_up`` names those that were found.
+
+    The form's defaults describe some other meal and centre, so this belongs before ``prepare_requests``.
+    """
+    compared = _with_known_attributes(requests, meals, centers)
+    is_found = {
+        name: is_missing(compared.schema[name]) & ~is_missing(compared.schema[f"known_{name}"])
+        for name in _ATTRIBUTES
+    }
+    filled = {name: F.when(is_found[name], F.col(f"known_{name}")).otherwise(F.col(name)) for name in _ATTRIBUTES}
+    return compared.withColumns({**filled, "looked_up": names_where(is_found)}).select(*requests.columns, "looked_up")
+
 
+def attribute_conflicts(requests: DataFrame, meals: DataFrame, centers: DataFrame) -> DataFrame:
+    """Each request with an unknown id or a typed attribute that contradicts its dimension, once."""
+    compared = _with_known_attributes(requests, meals, centers)
     differences = {}
-    for name in (*MEAL_ATTRIBUTES, *CENTER_ATTRIBUTES):
+    for name in _ATTRIBUTES:
         either_missing = is_missing(compared.schema[name]) | is_missing(compared.schema[f"known_{name}"])
         differences[name] = ~either_missing & (F.col(name) != F.col(f"known_{name}"))
 

@@ -35,7 +35,7 @@ def score_requests(
     model_path: str,
     requests_path: str,
     output: str,
-    form: RequestForm = RequestForm(),
+    form: RequestForm,
     input_format: str = "parquet",
 ) -> DataFrame:
     """Validate and score all requests with the saved model, replacing an earlier run's output.

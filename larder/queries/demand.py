@@ -134,6 +134,19 @@ def price_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_prices(demand, labels.median_threshold(demand))
 
 
+def price_grid_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waste risk by base and checkout price in steps of £25: the price sample's picture, from every row."""
+    return exploration.price_grid(labels.label_at_median(read_table(spark, data_dir, "demand")))
+
+
+PRICE_GRID_WASTE_SQL = f"""
+WITH {sql.LABELED}
+SELECT floor(base_price / 25) * 25 AS base_price_from, floor(checkout_price / 25) * 25 AS checkout_price_from,
+       count(*) AS n_rows, avg(waste_label) AS high_waste_share
+FROM labeled WHERE isfinite(base_price) AND isfinite(checkout_price) GROUP BY ALL
+"""
+
+
 def riskiest_meals_per_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each centre, the five meals most often high-waste: where to cut stock first."""
     demand, meals = (read_table(spark, data_dir, name) for name in ("demand", "meal_info"))

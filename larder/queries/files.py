@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.deliveries import audit_files, header_fields, infer_column_types
+from larder.operators.deliveries import audit_files, header_fields, infer_column_types, parse_files, rejection_summary
 from larder.operators.joins import enrich
 from larder.plans.ingest import ingest_files
 from larder.queries import shared_sql as sql
@@ -66,6 +66,33 @@ def ingest_demand_files(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_DEMAND_FILES_SQL = f"WITH {sql.ACCEPTED_LINES} SELECT * EXCLUDE (received_at) FROM accepted_lines"
 
 
+def rejected_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to tell each sender: why lines of a file would be rejected, how many, and where the first is."""
+    return rejection_summary(parse_files(read_table(spark, data_dir, "demand_files")))
+
+
+REJECTED_LINES_BY_FILE_SQL = f"""
+WITH {sql.ACCEPTED_LINES},
+faults AS (
+    SELECT file_id, line_no,
+           'bad_' || arg_min(name, list_position([{sql.DEMAND_NAMES}], name)) FILTER (NOT readable) AS bad_field,
+           bool_or(name = 'id' AND value IS NULL) AS lacks_id
+    FROM bound_cells GROUP BY ALL),
+verdicts AS (
+    SELECT file_id, line_no,
+           CASE WHEN status IS DISTINCT FROM 'ok' THEN coalesce(status, 'empty')
+                WHEN ragged THEN 'wrong_field_count'
+                WHEN bad_field IS NOT NULL THEN bad_field
+                WHEN lacks_id THEN 'missing_id' END AS reason
+    FROM (SELECT file_id, 1 AS line_no FROM demand_files
+          UNION SELECT file_id, line_no FROM file_lines WHERE line <> '')
+    LEFT JOIN file_status USING (file_id)
+    LEFT JOIN body USING (file_id, line_no) LEFT JOIN faults USING (file_id, line_no))
+SELECT file_id, file_name, reason, count(*) FILTER (line_no > 1) AS n_lines, min(line_no) AS first_line_no
+FROM verdicts JOIN demand_files USING (file_id) WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+
 def load_csv_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export demand and its dimensions as CSV, then read only those files by header name and join them."""
     folder = scratch_path(spark, "csv-inputs")

@@ -87,18 +87,39 @@ def request_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 _KNOWN_AREA = _NAN_AS_NULL.format(name="op_area")
+_REQUESTS_WITH_DIMENSIONS = f"""
+(SELECT * REPLACE ({_KNOWN_AREA}), op_area AS typed_area FROM score_requests) r
+LEFT JOIN meal_info m ON r.meal_id = m.meal_id
+LEFT JOIN (SELECT * REPLACE ({_KNOWN_AREA}) FROM center_info) c ON r.center_id = c.center_id"""
 _MEAL_CONFLICTS = sql.for_each(MEAL_ATTRIBUTES, "CASE WHEN r.{name} <> m.{name} THEN '{name}' END", ", ")
 _CENTER_CONFLICTS = sql.for_each(CENTER_ATTRIBUTES, "CASE WHEN r.{name} <> c.{name} THEN '{name}' END", ", ")
 REQUEST_ATTRIBUTE_CONFLICTS_SQL = f"""
 SELECT DISTINCT request_id, m.meal_id IS NULL AS unknown_meal, c.center_id IS NULL AS unknown_center,
        list_sort([name FOR name IN [{_MEAL_CONFLICTS}, {_CENTER_CONFLICTS}] IF name IS NOT NULL]) AS conflicts
-FROM (SELECT * REPLACE ({_KNOWN_AREA}) FROM score_requests) r
-LEFT JOIN meal_info m ON r.meal_id = m.meal_id
-LEFT JOIN (SELECT * REPLACE ({_KNOWN_AREA}) FROM center_info) c ON r.center_id = c.center_id
+FROM {_REQUESTS_WITH_DIMENSIONS}
 WHERE unknown_meal OR unknown_center OR len(conflicts) > 0
 """
 
 
+def complete_request_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's meal and centre attributes, with those it leaves out looked up in the dimensions."""
+    attributes = (*MEAL_ATTRIBUTES, *CENTER_ATTRIBUTES)
+    requests = _requests(spark, data_dir).select("request_id", "center_id", "meal_id", *attributes).distinct()
+    return request_evidence.complete_attributes(requests, *read_dimensions(spark, data_dir))
+
+
+_MEAL_GAPS = sql.for_each(MEAL_ATTRIBUTES, "if(r.{name} IS NULL AND m.{name} IS NOT NULL, '{name}', NULL)", ", ")
+_CENTER_GAPS = sql.for_each(CENTER_ATTRIBUTES, "if(r.{name} IS NULL AND c.{name} IS NOT NULL, '{name}', NULL)", ", ")
+COMPLETE_REQUEST_ATTRIBUTES_SQL = f"""
+SELECT DISTINCT request_id, r.center_id, r.meal_id,
+       coalesce(r.category, m.category) AS category, coalesce(r.cuisine, m.cuisine) AS cuisine,
+       coalesce(r.city_code, c.city_code) AS city_code, coalesce(r.region_code, c.region_code) AS region_code,
+       coalesce(r.center_type, c.center_type) AS center_type, coalesce(r.op_area, c.op_area, typed_area) AS op_area,
+       list_sort([name FOR name IN [{_MEAL_GAPS}, {_CENTER_GAPS}] IF name IS NOT NULL]) AS looked_up
+FROM {_REQUESTS_WITH_DIMENSIONS}
+"""
+
+
 def request_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the earlier demand of its meal and centre, as evidence on its risk class."""
     labeled = label_at_median(read_table(spark, data_dir, "demand"))

@@ -1,4 +1,4 @@
-"""Queries that judge and present the scores in the log."""
+"""Queries that measure and present the scores in the log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

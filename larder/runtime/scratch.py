@@ -25,8 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/larder/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. One application's paths lie together, to be cleared after it ends."""
+    return f"{shared_folder(spark)}/larder-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
