@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.numeric import is_finite
 from larder.ml.prediction import predict_proba
-from larder.operators.features import usable_rows
+from larder.operators.features import usable_requests
 from larder.operators.presentation import risk_class
 from larder.operators.quantiles import quantiles
 from larder.operators.request_form import RANGES
-from larder.schemas import INPUT_COLUMNS, PROMOTION_FLAGS
+from larder.schemas import PROMOTION_FLAGS
 
 SCENARIOS = ("as_is", "discount", "email", "homepage")
 LAST_WEEK = RANGES["week"][1]
@@ -29,9 +29,7 @@ def compare_remedies(model: PipelineModel, requests: DataFrame, price_factor: fl
         "homepage_featured": F.when(scenario == "homepage", 1),
     }
     variants = (
-        usable_rows(requests)
-        .select("request_id", *INPUT_COLUMNS)
-        .dropDuplicates(["request_id"])
+        usable_requests(requests)
         .select("*", F.posexplode(F.lit(list(SCENARIOS))).alias("preference", "scenario"))
         .withColumns({name: remedy.otherwise(F.col(name)) for name, remedy in remedies.items()})
     )

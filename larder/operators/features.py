@@ -30,6 +30,11 @@ def usable_rows(df: DataFrame) -> DataFrame:
     return with_discount(df).where(is_usable())
 
 
+def usable_requests(requests: DataFrame) -> DataFrame:
+    """The id and inputs of each usable request, once. Later steps by ``request_id`` need no further shuffle."""
+    return usable_rows(requests).select("request_id", *INPUT_COLUMNS).dropDuplicates(["request_id"])
+
+
 def select_features(labeled: DataFrame) -> DataFrame:
     """``id``, the features, the label and ``is_usable``. Orders would give the label away, and are left out."""
     return flag_usable(labeled).select("id", *FEATURE_COLUMNS, LABEL, "is_usable")

@@ -4,6 +4,8 @@ The joins carry no hints. Spark broadcasts a dimension while its files are under
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles and splits hot keys adaptively.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,25 @@ def enrich(demand: DataFrame, meals: DataFrame, centers: DataFrame) -> DataFrame
     return attach(attach(demand, meals, "meal_id"), centers, "center_id")
 
 
-def orphan_keys(demand: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The values of ``key``, null included, that the dimension lacks, with the demand they carry."""
-    per_key = demand.groupBy(key).agg(
-        F.count("*").alias("n_rows"),
-        F.sum("num_orders").alias("total_orders"),
-        F.min("week").alias("first_week"),
-        F.max("week").alias("last_week"),
-    )
-    return per_key.join(dimension, key, "left_anti").select(
-        F.lit(key).alias("key_column"), F.col(key).alias("key_value"), *per_key.columns[1:]
+def orphan_keys(demand: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The key values, null included, that their dimension lacks, with the demand that they carry.
+
+    ``dimensions`` maps each key column to its table. One scan of demand serves them all.
+    """
+    orphans = []
+    for key, dimension in dimensions.items():
+        demand = demand.join(dimension.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
+        record = F.struct(F.lit(key).alias("key_column"), F.col(key).alias("key_value"))
+        orphans.append(F.when(F.col(f"_has_{key}").isNull(), record))
+    return (
+        demand.where(F.coalesce(*orphans).isNotNull())
+        .withColumn("_orphan", F.explode(F.array(*orphans)))
+        .where(F.col("_orphan").isNotNull())
+        .groupBy("_orphan.key_column", "_orphan.key_value")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("num_orders").alias("total_orders"),
+            F.min("week").alias("first_week"),
+            F.max("week").alias("last_week"),
+        )
     )

@@ -1,14 +1,13 @@
 """Data quality: shapes, missing values, duplicates and summary statistics. Nothing is changed."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from larder.functions.numeric import finite_or_null, is_missing
-from larder.operators.quantiles import quantiles
+from larder.operators.quantiles import column_quantiles
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
@@ -98,16 +97,7 @@ def describe(df: DataFrame) -> DataFrame:
     summary = aggregate_per_column(df, aggregates)
 
     if numbers:
-        summary = summary.join(_column_quartiles(df, list(numbers)), "column_name", "left")
+        summary = summary.join(column_quantiles(df, list(numbers), QUARTILES), "column_name", "left")
     else:
         summary = summary.withColumns(dict.fromkeys(QUARTILES, nothing))
     return summary.select("column_name", "n_missing", "n_values", *STATISTICS)
-
-
-def _column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Stack single-column scans, so that a column is not read again once its quartiles are known."""
-    scans = (
-        df.select(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("value"))
-        for name in columns
-    )
-    return quantiles(reduce(DataFrame.union, scans), "value", QUARTILES, by=["column_name"])

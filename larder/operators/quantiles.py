@@ -8,10 +8,11 @@ left. Only bin counts are shuffled, and a group has a bounded number of bins how
 Whole numbers up to about 4,000 have a bin each, so order counts normally take one scan.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numeric import finite_or_null
@@ -63,17 +64,36 @@ def quantiles(
             a value.
     """
     counts = counts or {}
-    wanted = list(fractions.values())
-    keys = [*by, "_bin"]
     rows = _binned_rows(df, column, by, weight, counts)
+    return _narrow_down(partial(_only_groups, rows, by), fractions, by, list(counts))
 
-    bins = checkpointed(_mark_open(_count_bins(rows, keys, counts), by, wanted))
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles of several columns, a row per ``column_name``. A column is read only until they are known."""
+
+    def scan(open_bins: Sequence[Row]) -> DataFrame:
+        names = sorted({row["column_name"] for row in open_bins}) or list(columns)
+        values = df.select(*(F.col(name).cast("double") for name in names)).unpivot([], names, "column_name", "value")
+        return _binned_rows(values, "value", ["column_name"], None, {})
+
+    return _narrow_down(scan, fractions, ["column_name"], [])
+
+
+def _narrow_down(
+    scan: Callable[[Sequence[Row]], DataFrame], fractions: Mapping[str, float], by: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Split open bins until there are none, then read the quantiles off the histogram.
+
+    ``scan`` gives the binned rows. When it is passed the open bins, it may leave out other groups.
+    """
+    wanted, keys = list(fractions.values()), [*by, "_bin"]
+    bins = checkpointed(_mark_open(_count_bins(scan([]), keys, counts), by, wanted))
     while listed := bins.where("_open").select(*keys).take(_MAX_LISTED_BINS + 1):
         open_bins = bins.where("_open")
         if len(listed) <= _MAX_LISTED_BINS:
-            inside = _rows_inside(_only_groups(rows, by, listed), open_bins, len(listed), keys)
+            inside = _rows_inside(scan(listed), open_bins, len(listed), keys)
         else:
-            inside = _rows_inside(rows, open_bins, open_bins.count(), keys)
+            inside = _rows_inside(scan([]), open_bins, open_bins.count(), keys)
         parts = _count_bins(inside, [*keys, "_parent", "_part"], counts).drop("_parent", "_part")
         closed = bins.where(~F.col("_open")).drop("_open")
         bins = checkpointed(_mark_open(closed.unionByName(parts), by, wanted))
@@ -82,9 +102,8 @@ def quantiles(
         F.percentile("_least", wanted, F.col("_n")).alias("_quantiles"),
         *(F.sum(name).alias(name) for name in counts),
     )
-    return summary.select(
-        *by, *counts, *(F.col("_quantiles")[index].alias(name) for index, name in enumerate(fractions))
-    )
+    named = (F.col("_quantiles")[index].alias(name) for index, name in enumerate(fractions))
+    return summary.select(*by, *counts, *named)
 
 
 def _binned_rows(
@@ -125,11 +144,11 @@ def _mark_open(bins: DataFrame, by: Sequence[str], fractions: Sequence[float]) -
     return ranked.withColumn("_open", is_open).drop("_end", "_total")
 
 
-def _only_groups(rows: DataFrame, by: Sequence[str], groups: Sequence[Mapping]) -> DataFrame:
-    """Spell out the groups still open, so that the scan can skip the files and columns of the others."""
+def _only_groups(rows: DataFrame, by: Sequence[str], open_bins: Sequence[Row]) -> DataFrame:
+    """Spell out the groups still open, so that the scan can skip files that hold none of them."""
     for key in by:
-        values = {group[key] for group in groups}
-        if None not in values:
+        values = {row[key] for row in open_bins}
+        if values and None not in values:
             rows = rows.where(F.col(key).isin(*values))
     return rows
 

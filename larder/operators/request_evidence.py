@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.numeric import is_missing
 from larder.functions.text import names_where
+from larder.runtime.scratch import checkpointed
+from larder.runtime.small_data import broadcast_if_small
 from larder.schemas import CENTER_ATTRIBUTES, LABEL, MEAL_ATTRIBUTES
 
 _ATTRIBUTES = (*MEAL_ATTRIBUTES, *CENTER_ATTRIBUTES)
@@ -81,11 +83,11 @@ def demand_history(requests: DataFrame, labeled: DataFrame) -> DataFrame:
         "mean_orders": F.try_divide(orders, with_orders),
         "high_waste_share": F.try_divide(high_waste, offerings),
     }
-    history = weekly.withColumns(summaries).where("is_requested").select(*_PAIR_WEEK, *summaries)
+    history = checkpointed(weekly.withColumns(summaries).where("is_requested").select(*_PAIR_WEEK, *summaries))
     return (
         requests.select("request_id", *_PAIR_WEEK)
         .distinct()
-        .join(history, _PAIR_WEEK, "left")
+        .join(broadcast_if_small(history, history.count()), _PAIR_WEEK, "left")
         .select("request_id", *summaries)
         .fillna({"n_offerings": 0})
     )

@@ -30,6 +30,9 @@ _MAX_CLASSES = 100
 _BUCKETS_PER_DRAW = 20
 _MAX_BUCKETS = 1_000_000
 
+# The number of tickets below a given value has a deviation of at most √n / 2. This allows for eight.
+_BAND_MARGIN = 4
+
 
 def with_tickets(df: DataFrame, seed: int = SEED) -> DataFrame:
     """The same rows, each with its ticket. Identical rows get different tickets."""
@@ -142,10 +145,11 @@ def stratified_folds(
     folds = fold_sizes({value: size - held_out[value] for value, size in class_sizes.items()}, k)
     first_ranks = [
         (value, fold, n_before + 1)
-        for value in class_sizes
-        for fold, n_before in enumerate(accumulate(folds[value][:-1], initial=held_out[value]))
+        for value, size in class_sizes.items()
+        for fold, n_before in enumerate(accumulate(folds[value], initial=held_out[value]))
+        if n_before < size
     ]
-    first_rows = _rows_at_ranks(rows, label, key, first_ranks, sum(class_sizes.values()))
+    first_rows = _rows_at_ranks(rows, label, key, first_ranks, class_sizes) if first_ranks else []
 
     def position(ticket: Column, tie_break: Column) -> Column:
         return F.struct(ticket.cast("long").alias(TICKET), tie_break.cast(df.schema[key].dataType).alias(key))
@@ -166,30 +170,33 @@ def stratified_split(
     return dealt.select(*df.columns, split_name.alias("split_name"))
 
 
-def _rows_at_ranks(rows: DataFrame, label: str, key: str, ranks: list[tuple], n_rows: int) -> list[Row]:
-    """For each ``(label, fold, rank)``, the row with that rank in its class, if the class has that many.
+def _rows_at_ranks(
+    rows: DataFrame, label: str, key: str, ranks: list[tuple], class_sizes: Mapping[int, int]
+) -> list[Row]:
+    """For each ``(label, fold, rank)``, the row with that rank in its class's ticket order.
 
-    Tickets are counted in about √n buckets of about √n rows, and only the buckets holding a wanted rank
-    are sorted.
+    Tickets are uniform, so that row almost surely lies in a known band of a few times √n tickets. The
+    rows below the band are counted, and only the band is sorted. It is widened if it should miss.
     """
+
+    def likely_ticket(value: int, rank: int) -> int:
+        return max(0, min(rank * 2**64 // class_sizes[value], 2**64 - 1)) - 2**63
+
     label_type = rows.schema[label].dataType.simpleString()
-    wanted = local_frame(rows.sparkSession, ranks, f"`{label}` {label_type}, fold int, _rank long")
-    bucket_bits = max(1, n_rows.bit_length() // 2)
-    bucketed = rows.select(label, key, TICKET, F.shiftright(TICKET, 64 - bucket_bits).alias("_bucket"))
-
-    n_through = F.sum("count").over(Window.partitionBy(label).orderBy("_bucket"))
-    holding = (
-        bucketed.groupBy(label, "_bucket")
-        .count()
-        .withColumn("_before", n_through - F.col("count"))
-        .join(wanted, label)
-        .withColumn("_rank", F.col("_rank") - F.col("_before"))
-        .where(F.col("_rank").between(1, F.col("count")))
-    )
-    in_bucket = Window.partitionBy(label, "fold").orderBy(TICKET, key)
-    found = (
-        bucketed.join(broadcast_if_small(holding, len(ranks)), [label, "_bucket"])
-        .withColumn("_found", F.row_number().over(in_bucket) == F.col("_rank"))
-        .where("_found")
-    )
-    return collect_bounded(found.select(label, "fold", TICKET, key), len(ranks), "fold boundaries")
+    schema = f"`{label}` {label_type}, fold int, _low long, _high long, _rank long"
+    ticket, in_band = F.col(TICKET), Window.partitionBy(label, "fold").orderBy(TICKET, key)
+    margin = math.ceil(_BAND_MARGIN * math.sqrt(max(class_sizes.values())))
+    while True:
+        bands = [(v, fold, likely_ticket(v, rank - margin), likely_ticket(v, rank + margin)) for v, fold, rank in ranks]
+        n_below = rows.agg(*(F.count_if((F.col(label) == v) & (ticket < low)) for v, _, low, _ in bands)).first()
+        wanted = [(*band, rank - below) for band, (*_, rank), below in zip(bands, ranks, n_below)]
+        found = (
+            rows.join(broadcast_if_small(local_frame(rows.sparkSession, wanted, schema), len(wanted)), label)
+            .where(ticket.between(F.col("_low"), F.col("_high")))
+            .withColumn("_found", F.row_number().over(in_band) == F.col("_rank"))
+            .where("_found")
+        )
+        first_rows = collect_bounded(found.select(label, "fold", TICKET, key), len(ranks), "fold boundaries")
+        if len(first_rows) == len(ranks):
+            return first_rows
+        margin *= 8

@@ -40,7 +40,7 @@ def sum_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def original_versions(demand: DataFrame) -> DataFrame:
     """Each offering once, as a version that is older than any update."""
-    return demand.dropDuplicates(["id"]).withColumns(
+    return demand.distinct().withColumns(
         {"update_id": F.lit(None).cast("long"), "changed_at": F.lit(None).cast("timestamp")}
     )
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from larder.operators.deliveries import accepted_lines, parse_files, quarantined_lines
 from larder.operators.versions import DELIVERY_ORDER, latest_per_key
+from larder.runtime.scratch import checkpointed
+from larder.runtime.small_data import broadcast_if_small
 from larder.schemas import DEMAND_COLUMNS, PARSED_LINE
 from larder.sources import filesystem
 from larder.sources.stored import VersionedFolder
@@ -20,9 +22,11 @@ class DemandArchive(VersionedFolder):
     def load(self, files: DataFrame) -> None:
         """Parse and store the files that have no receipt yet. Loading the same files again adds nothing."""
         if self.exists():
-            files = files.join(self._read("header").select("file_id"), "file_id", "left_anti")
-            if files.isEmpty():
+            new_ids = checkpointed(files.select("file_id").join(self._read("header"), "file_id", "left_anti"))
+            n_new = new_ids.count()
+            if not n_new:
                 return
+            files = files.join(broadcast_if_small(new_ids, n_new), "file_id", "left_semi")
         version = self.next_version()
         with self.new_part(version, version) as path:
             parse_files(files).write.partitionBy("outcome").parquet(path)

@@ -9,7 +9,7 @@ from larder.ml.classifiers import Classifier, scoring_forest
 from larder.ml.persistence import load_model, save_model
 from larder.ml.prediction import predict_proba
 from larder.ml.training import TrainingSet
-from larder.operators.features import usable_rows
+from larder.operators.features import usable_requests
 from larder.operators.joins import enrich
 from larder.operators.labels import labeled_demand, median_threshold, waste_label
 from larder.operators.presentation import recommend_action, risk_class
@@ -25,11 +25,6 @@ def train_scoring_model(star: Star, classifier: Classifier | None = None) -> Pip
     return TrainingSet.of_all(labeled_demand(*star)).fit(classifier or scoring_forest())
 
 
-def usable_requests(requests: DataFrame) -> DataFrame:
-    """The id and inputs of each request that a model can take, once."""
-    return usable_rows(requests).select("request_id", *INPUT_COLUMNS).distinct()
-
-
 def score_requests(
     spark: SparkSession,
     model_path: str,

@@ -105,7 +105,7 @@ DUPLICATE_COUNTS_SQL = " UNION ALL ".join(
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meal and centre keys in demand that the dimensions lack, and how much demand they carry."""
     demand, meals, centers = read_star(spark, data_dir)
-    return orphan_keys(demand, meals, "meal_id").union(orphan_keys(demand, centers, "center_id"))
+    return orphan_keys(demand, {"meal_id": meals, "center_id": centers})
 
 
 UNMATCHED_KEYS_SQL = sql.for_each(

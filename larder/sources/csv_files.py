@@ -73,7 +73,7 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     A file is identified by its path and content: reading it again gives the same ``file_id``, and a
     corrected file sent under the same name gets a new one.
     """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     return files.select(
         F.xxhash64("path", "content").alias("file_id"),
         F.col("path").alias("file_name"),

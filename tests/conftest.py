@@ -25,7 +25,8 @@ def spark():
         # Far from UTC, so that a result that depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("larder-tests", "local[*]", settings)
+    # Tasks get several attempts, as they do on a cluster.
+    session = build_session("larder-tests", "local[*, 4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

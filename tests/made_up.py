@@ -108,7 +108,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return usual if rng.random() < 0.8 else rng.choice(unusual)
 
     # The last two sort one way by code point and the other way by UTF-16 unit.
-    texts = ["Soup", "soup", "Soup ", " Soup", "", "NA", "#1", 'a "b", c\\', "two\nlines", "__unknown", None]
+    texts = ["Soup", "soup", "Soup ", " Soup", "", "NA", "#1", 'a "b", c\\', "two\nlines", "dos\r\nand\rmac", None]
     texts += ["Cre\N{COMBINING CIRCUMFLEX ACCENT}pe", "Crêpe", "\N{FULLWIDTH TILDE}", "\N{STEAMING BOWL}"]
     meals = [(997 + n, text, texts[-1 - n % 7]) for n, text in enumerate(texts)]
     areas = [0.7, 1.0, 2.25, 4.0, 15.0, 0.05, 3.3, 8.0, NAN, INF, None]

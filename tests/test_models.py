@@ -1,5 +1,7 @@
 """Classifiers against brute-force versions and on held-out rows."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -128,6 +130,18 @@ def test_a_forest_in_blocks_votes_like_one_and_its_first_block_is_the_smaller_fo
     assert_same_table(predict(first_trees(model, 5), test), predict(rearranged.fit(random_forest(5, 4, 5)), test))
 
 
+def test_a_forest_is_the_same_when_cached_partitions_are_lost_while_it_grows(spark, split):
+    train, forest = split.training_set(), random_forest(5, 6)
+    undisturbed = train.fit(forest)
+
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(train.fit, forest)
+        while not wait([fitting], timeout=0.2).done:
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                spark._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+    assert_same_table(predict(fitting.result(), split.test_rows()), predict(undisturbed, split.test_rows()))
+
+
 def test_one_class_and_no_categories_still_give_models(split):
     no_categories = {name: F.when(F.lit(False), F.col(name)) for name in CATEGORICAL_FEATURES}
     train = TrainingSet(split.rows.where("waste_label = 0").withColumns(no_categories))

@@ -25,11 +25,12 @@ SHUFFLE_BUDGET = {
     "risk_class_and_action": 1,
     "null_counts_by_center": 1,
     "form_rule_coverage": 1,
+    "unmatched_keys": 1,
+    "request_demand_history": 1,
     "classification_report": 2,
     "riskiest_meals_per_center": 2,
     "cutoff_sweep": 3,
     "model_disagreement": 4,
-    "request_demand_history": 5,
 }
 
 

@@ -37,7 +37,10 @@ def test_folds_differ_by_at_most_one_row(sizes, k):
         assert max(counts) - min(counts) <= 1
 
 
-def test_folds_are_consecutive_stretches_of_the_ticket_order(frame):
+@pytest.mark.parametrize("band_misses_at_first", [False, True])
+def test_folds_are_consecutive_stretches_of_the_ticket_order(frame, monkeypatch, band_misses_at_first):
+    if band_misses_at_first:
+        monkeypatch.setattr(sampling, "_BAND_MARGIN", 0.01)
     rows = [(number % 90, int(number % 90 >= 50)) for number in range(101)]
     dealt = sampling.stratified_folds(frame("id long, waste_label int", rows)).collect()
 

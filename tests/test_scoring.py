@@ -60,8 +60,9 @@ def test_a_reloaded_model_scores_the_same_and_survives_a_failed_save(spark, mode
 
 
 def test_scoring_without_a_model_says_to_train_first(spark, learnable_dir, tmp_path):
+    requests_path = table_path(learnable_dir, "score_requests")
     with pytest.raises(ModelNotFoundError, match="Train first"):
-        score_requests(spark, f"{tmp_path}/model", table_path(learnable_dir, "score_requests"), f"{tmp_path}/out")
+        score_requests(spark, f"{tmp_path}/model", requests_path, f"{tmp_path}/out", RequestForm())
 
 
 def test_the_scoring_job_scores_valid_requests_and_sets_the_others_apart(
