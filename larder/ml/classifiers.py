@@ -7,6 +7,7 @@ which differs from fold to fold.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.ml import Estimator
@@ -21,6 +22,9 @@ _SHALLOW_DEPTH = 12
 _MIN_DEEP_BLOCKS = 8
 _MAX_LEAVES_PER_BLOCK = 2_000_000
 
+# Makes the estimator for a whole model, or for some of a forest's trees.
+Block = Callable[[], Estimator]
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -28,22 +32,22 @@ class Classifier:
 
     Attributes:
         name: The model's name in reports.
-        blocks: Gives the estimators for a number of training rows. Their probabilities are averaged.
+        blocks: Gives the blocks for a number of training rows. Their probabilities are averaged.
         rows_per_task: The fewest training rows that are worth a task of their own.
     """
 
     name: str
-    blocks: Callable[[int], list[Estimator]]
+    blocks: Callable[[int], list[Block]]
     rows_per_task: int
 
 
 def logistic_regression(c: float = 1.0, max_iter: int = 1000) -> Classifier:
     """Minimises ``c`` times the summed log-loss plus half the squared weights, intercept unpenalised."""
 
-    def blocks(n_rows: int) -> list[Estimator]:
+    def blocks(n_rows: int) -> list[Block]:
         # Spark ML averages the loss, so the penalty is divided by the number of rows to match.
         penalty = 1 / (c * n_rows)
-        return [LogisticRegression(labelCol=LABEL, regParam=penalty, standardization=False, maxIter=max_iter)]
+        return [partial(LogisticRegression, labelCol=LABEL, regParam=penalty, standardization=False, maxIter=max_iter)]
 
     return Classifier("Logistic Regression", blocks, rows_per_task=100_000)
 
@@ -51,8 +55,8 @@ def logistic_regression(c: float = 1.0, max_iter: int = 1000) -> Classifier:
 def decision_tree(max_depth: int = 10, min_leaf: int = 10, max_bins: int = 64, seed: int = SEED) -> Classifier:
     """A Gini tree. Numeric features are cut at up to ``max_bins - 1`` quantiles."""
 
-    def blocks(n_rows: int) -> list[Estimator]:
-        return [DecisionTreeClassifier(**_tree_settings(max_depth, min_leaf, max_bins, seed))]
+    def blocks(n_rows: int) -> list[Block]:
+        return [partial(DecisionTreeClassifier, **_tree_settings(max_depth, min_leaf, max_bins, seed))]
 
     return Classifier("Decision Tree", blocks, rows_per_task=20_000)
 
@@ -73,10 +77,11 @@ def random_forest(
             scored as a forest of their own.
     """
 
-    def blocks(n_rows: int) -> list[Estimator]:
+    def blocks(n_rows: int) -> list[Block]:
         ends = sorted({0, *smaller_sizes, *_block_ends(n_trees, max_depth, n_rows // min_leaf)})
         return [
-            RandomForestClassifier(
+            partial(
+                RandomForestClassifier,
                 numTrees=end - start,
                 featureSubsetStrategy="sqrt",
                 **_tree_settings(max_depth, min_leaf, max_bins, seed + (start << 32)),

@@ -18,7 +18,7 @@ from larder.operators.encoding import Scaling, Vocabulary, feature_names
 from larder.operators.features import model_rows
 from larder.operators.sampling import TICKET, with_tickets
 from larder.runtime.concurrency import map_concurrently
-from larder.runtime.scratch import written
+from larder.runtime.scratch import persisted, written
 from larder.runtime.small_data import collect_bounded
 from larder.schemas import LABEL, PROMOTION_FLAGS
 
@@ -27,6 +27,7 @@ Result = TypeVar("Result")
 # Fits run side by side while a single one leaves cores idle, but never more than this many: each holds
 # a copy of its training rows on the cluster, and its growing model in the application.
 MAX_CONCURRENT_FITS = 8
+_QUEUED_TASKS_PER_CORE = 2
 _fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 # A model holds something for every slot of the encoded vector, so their number has to be model-sized.
@@ -36,9 +37,10 @@ MAX_SLOTS = 1_000_000
 # rarer than this. Such slots are declared binary. The others are not, as binary slots train slower.
 _RARE_SHARE = 0.002
 
+# Growing trees takes about 2 kB per row, so this many rows make a partition of about 250 MB.
+_MAX_ROWS_PER_TASK = 125_000
+_MAX_TASKS = 200_000
 _TASKS_FOR_SMALL_DATA = 8
-_MAX_ROWS_PER_TASK = 500_000
-_MAX_TASKS = 100_000
 
 # Neighbouring rows then fall into the same tree nodes, whose counters stay in the processor's cache.
 _SIMILAR_ROWS_TOGETHER = (*PROMOTION_FLAGS, "meal_id", "center_id")
@@ -76,8 +78,9 @@ class TrainingSet:
     @property
     def concurrency(self) -> int:
         """How many fits on rows of this size are worth running at once."""
+        n_cores = self.spark.sparkContext.defaultParallelism
         tasks_per_fit = math.ceil(self.n_rows / _MAX_ROWS_PER_TASK)
-        return min(math.ceil(self.spark.sparkContext.defaultParallelism / tasks_per_fit), MAX_CONCURRENT_FITS)
+        return min(math.ceil(_QUEUED_TASKS_PER_CORE * n_cores / tasks_per_fit), MAX_CONCURRENT_FITS)
 
     def fit(self, classifier: Classifier) -> PipelineModel:
         """Preprocessing and fitted classifier as one model of stock Spark ML stages."""
@@ -93,13 +96,15 @@ class TrainingSet:
             return predict(self.fit(classifier), rows)
 
         keys = ["id", TICKET]
-        encoded = PipelineModel(self.preprocessing).transform(rows)
+        encoded = PipelineModel(self.preprocessing).transform(rows).select(*keys, FEATURES)
 
         def vote(block: Model) -> tuple[DataFrame, int]:
-            votes = block.transform(encoded).select(*keys, block_probability(block).alias("p_block"))
-            return written(votes, "votes"), n_votes(block)
+            # Every task unpacks the block's trees, so the tasks are kept as few as in training.
+            scored = block.transform(encoded.coalesce(self._n_tasks(classifier)))
+            return written(scored.select(*keys, block_probability(block).alias("p_block")), "votes"), n_votes(block)
 
-        tables, weights = zip(*self._fit_blocks(classifier, vote))
+        with persisted(encoded):
+            tables, weights = zip(*self._fit_blocks(classifier, vote))
         ballots = (table.withColumn("block", F.lit(number)) for number, table in enumerate(tables))
         per_block = [F.max(F.when(F.col("block") == n, F.col("p_block"))) for n in range(len(tables))]
         p_high = mean_probability(per_block, weights).alias("p_high")
@@ -108,32 +113,33 @@ class TrainingSet:
             *rows.columns, "p_high", predicted_class(F.col("p_high")).alias("prediction")
         )
 
+    def _n_tasks(self, classifier: Classifier) -> int:
+        """The partitions to train on. They shape the random draws, so they must not depend on the cluster."""
+        n_blocks = len(classifier.blocks(self.n_rows))
+        for_speed = min(self.n_rows / classifier.rows_per_task, _TASKS_FOR_SMALL_DATA / n_blocks)
+        for_memory = min(self.n_rows / _MAX_ROWS_PER_TASK, _MAX_TASKS)
+        return math.ceil(max(for_speed, for_memory))
+
     def _fit_blocks(self, classifier: Classifier, finish: Callable[[Model], Result]) -> list[Result]:
         """Fit each block on the encoded rows and pass it to ``finish``.
 
         Spark ML draws bootstrap weights by partition and position. Placing and ordering the rows by
-        ticket makes a fit depend on their content alone, also where a lost partition is computed again.
+        their content makes a fit repeatable, also where a lost partition is computed again.
         """
-        estimators = classifier.blocks(self.n_rows)
-        for_speed = min(self.n_rows / classifier.rows_per_task, _TASKS_FOR_SMALL_DATA / len(estimators))
-        for_memory = min(self.n_rows / _MAX_ROWS_PER_TASK, _MAX_TASKS)
-        placed = self.rows.repartition(math.ceil(max(for_speed, for_memory)), TICKET)
+        placed = self.rows.repartition(self._n_tasks(classifier), TICKET)
         encoded = (
             PipelineModel(self.preprocessing)
             .transform(placed.sortWithinPartitions(*_SIMILAR_ROWS_TOGETHER, TICKET, "id"))
             .select(FEATURES, LABEL)
             .withMetadata(FEATURES, self._slot_metadata)
-            .persist()
         )
 
-        def fit_block(estimator: Estimator) -> Result:
+        def fit_block(new_estimator: Callable[[], Estimator]) -> Result:
             with _fit_slots:
-                return finish(estimator.fit(encoded))
+                return finish(new_estimator().fit(encoded))
 
-        try:
-            return map_concurrently(self.spark, fit_block, estimators, self.concurrency)
-        finally:
-            encoded.unpersist()
+        with persisted(encoded):
+            return map_concurrently(self.spark, fit_block, classifier.blocks(self.n_rows), self.concurrency)
 
 
 def fit_pipelines(train: TrainingSet, classifiers: Sequence[Classifier]) -> dict[str, PipelineModel]:

@@ -11,6 +11,7 @@ from bisect import bisect_right
 from collections.abc import Mapping
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,21 @@ _MAX_BUCKETS = 1_000_000
 _BAND_MARGIN = 4
 
 
+class _FoldStart(NamedTuple):
+    """Where a fold begins in one class: the rank, from 1, of its first ticket among the class's."""
+
+    label: int
+    fold: int
+    rank: int
+    class_size: int
+
+    def band(self, margin: float) -> tuple[int, int]:
+        """The lowest and highest ticket expected within ``margin`` times √n ranks of this one."""
+        reach = math.ceil(margin * math.sqrt(self.class_size))
+        ends = ((self.rank + side * reach) * 2**64 // self.class_size for side in (-1, 1))
+        return tuple(max(0, min(end, 2**64 - 1)) - 2**63 for end in ends)
+
+
 def with_tickets(df: DataFrame, seed: int = SEED) -> DataFrame:
     """The same rows, each with its ticket. Identical rows get different tickets."""
     ticket = F.xxhash64(F.lit(seed), *df.columns, "_copy")
@@ -143,13 +159,13 @@ def stratified_folds(
 
     held_out = held_out_sizes(class_sizes, test_size)
     folds = fold_sizes({value: size - held_out[value] for value, size in class_sizes.items()}, k)
-    first_ranks = [
-        (value, fold, n_before + 1)
+    starts = [
+        _FoldStart(value, fold, n_before + 1, size)
         for value, size in class_sizes.items()
         for fold, n_before in enumerate(accumulate(folds[value], initial=held_out[value]))
         if n_before < size
     ]
-    first_rows = _rows_at_ranks(rows, label, key, first_ranks, class_sizes) if first_ranks else []
+    first_rows = _first_rows(rows, label, key, starts, _BAND_MARGIN) if starts else []
 
     def position(ticket: Column, tie_break: Column) -> Column:
         return F.struct(ticket.cast("long").alias(TICKET), tie_break.cast(df.schema[key].dataType).alias(key))
@@ -170,33 +186,26 @@ def stratified_split(
     return dealt.select(*df.columns, split_name.alias("split_name"))
 
 
-def _rows_at_ranks(
-    rows: DataFrame, label: str, key: str, ranks: list[tuple], class_sizes: Mapping[int, int]
-) -> list[Row]:
-    """For each ``(label, fold, rank)``, the row with that rank in its class's ticket order.
+def _first_rows(rows: DataFrame, label: str, key: str, starts: list[_FoldStart], margin: float) -> list[Row]:
+    """The label, ``fold``, ticket and key of the row at each start.
 
-    Tickets are uniform, so that row almost surely lies in a known band of a few times √n tickets. The
-    rows below the band are counted, and only the band is sorted. It is widened if it should miss.
+    Tickets are uniform, so that row almost surely lies in a known, narrow band of them. The rows below
+    the band are counted, and only the band is sorted. It is widened if it should miss.
     """
-
-    def likely_ticket(value: int, rank: int) -> int:
-        return max(0, min(rank * 2**64 // class_sizes[value], 2**64 - 1)) - 2**63
-
-    label_type = rows.schema[label].dataType.simpleString()
-    schema = f"`{label}` {label_type}, fold int, _low long, _high long, _rank long"
-    ticket, in_band = F.col(TICKET), Window.partitionBy(label, "fold").orderBy(TICKET, key)
-    margin = math.ceil(_BAND_MARGIN * math.sqrt(max(class_sizes.values())))
-    while True:
-        bands = [(v, fold, likely_ticket(v, rank - margin), likely_ticket(v, rank + margin)) for v, fold, rank in ranks]
-        n_below = rows.agg(*(F.count_if((F.col(label) == v) & (ticket < low)) for v, _, low, _ in bands)).first()
-        wanted = [(*band, rank - below) for band, (*_, rank), below in zip(bands, ranks, n_below)]
-        found = (
-            rows.join(broadcast_if_small(local_frame(rows.sparkSession, wanted, schema), len(wanted)), label)
-            .where(ticket.between(F.col("_low"), F.col("_high")))
-            .withColumn("_found", F.row_number().over(in_band) == F.col("_rank"))
-            .where("_found")
-        )
-        first_rows = collect_bounded(found.select(label, "fold", TICKET, key), len(ranks), "fold boundaries")
-        if len(first_rows) == len(ranks):
-            return first_rows
-        margin *= 8
+    bands = {start: start.band(margin) for start in starts}
+    is_below = ((F.col(label) == start.label) & (F.col(TICKET) < low) for start, (low, _) in bands.items())
+    n_below = rows.agg(*map(F.count_if, is_below)).first()
+    wanted = local_frame(
+        rows.sparkSession,
+        [(start.label, start.fold, start.rank - below, *bands[start]) for start, below in zip(starts, n_below)],
+        f"`{label}` {rows.schema[label].dataType.simpleString()}, fold int, _rank long, _low long, _high long",
+    )
+    rank_in_band = F.row_number().over(Window.partitionBy(label, "fold").orderBy(TICKET, key))
+    found = (
+        rows.join(broadcast_if_small(wanted, len(starts)), label)
+        .where(F.col(TICKET).between(F.col("_low"), F.col("_high")))
+        .withColumn("_found", rank_in_band == F.col("_rank"))
+        .where("_found")
+    )
+    first_rows = collect_bounded(found.select(label, "fold", TICKET, key), len(starts), "fold boundaries")
+    return first_rows if len(first_rows) == len(starts) else _first_rows(rows, label, key, starts, 8 * margin)

@@ -1,7 +1,9 @@
-"""Intermediate results in shared storage, where they outlive any executor."""
+"""Keeping intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +42,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the length of the block. Its lineage stays, so lost partitions are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -116,12 +116,16 @@ def _text_of(name: str) -> Column:
 
 
 def _typed(field: StructField) -> Column:
-    text = _text_of(field.name)
-    if isinstance(field.dataType, StringType):
+    text, kind = _text_of(field.name), field.dataType
+    if isinstance(kind, StringType):
         return F.when(~is_missing_word(text), text).alias(field.name)
-    complaint = F.concat(F.lit(f"{field.name} should be {field.dataType.simpleString()}, but is: "), text)
-    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(complaint))
-    return F.when(~is_missing_word(trim_padding(text)), value).alias(field.name)
+
+    value = F.nanvl(text.try_cast(kind), F.lit(None)) if isinstance(kind, DoubleType) else text.try_cast(kind)
+    # Some tools write 12 as 12.0 once a column of whole numbers has a gap.
+    whole_value = F.regexp_replace(text, r"\.0+\s*\z", "").try_cast(kind)
+    complaint = F.concat(F.lit(f"{field.name} should be {kind.simpleString()}, but is: "), text)
+    otherwise = F.when(~is_missing_word(trim_padding(text)), F.coalesce(whole_value, F.raise_error(complaint)))
+    return F.coalesce(value, otherwise).alias(field.name)
 
 
 def _infer_schema(texts: DataFrame) -> StructType:

@@ -8,9 +8,10 @@ from larder.operators.joins import attach
 from larder.operators.labels import median_threshold, waste_label
 from larder.operators.versions import DELIVERY_ORDER, UPDATE_ORDER, addressed_updates
 from larder.plans.labeling import stored_threshold, threshold_table
+from larder.runtime.scratch import persisted
 from larder.schemas import LABEL
 from larder.sources.stored import KeyedTable, StoredTable, VersionedFolder, publish_tables
-from larder.streaming.runner import first_arrivals, persisted, run_stream
+from larder.streaming.runner import first_arrivals, run_stream
 
 
 def follow_files(files: DataFrame, folder: str, interval: str | None = None) -> DataFrame:

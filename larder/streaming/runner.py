@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.runtime.scratch import persisted
+
 # No row counts as too late, so state has no end. RocksDB keeps it on disk instead of on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,17 +36,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where(F.col("_first_batch") == F.col("_last_batch")).select(*stream.columns)
 
 
-@contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` computed in full and cached for the length of the block."""
-    df.persist()
-    try:
-        df.write.format("noop").mode("append").save()
-        yield df
-    finally:
-        df.unpersist()
-
-
 def run_stream(
     stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> None:
@@ -55,8 +46,9 @@ def run_stream(
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        # Computing the batch commits its state, which must happen even if every table has it already.
         with persisted(batch):
+            # Computing the batch commits its state, which must happen even if every table has it already.
+            batch.write.format("noop").mode("append").save()
             store_batch(batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -1,11 +1,13 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import SCHEMAS
 
@@ -20,6 +22,14 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def run_side_by_side(
+    spark: SparkSession, data_dir: str, queries: Iterable[Callable[[SparkSession, str], DataFrame]]
+) -> dict[str, Future]:
+    """Each query's Arrow table, or its error, by name. Queries on tiny tables mostly wait, so they overlap well."""
+    with ThreadPoolExecutor(4) as pool:
+        return {query.__name__: pool.submit(lambda run=query: run(spark, data_dir).toArrow()) for query in queries}
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     if isinstance(table, DataFrame):

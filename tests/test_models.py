@@ -22,7 +22,7 @@ from larder.queries import models
 from larder.schemas import CATEGORICAL_FEATURES
 from larder.sources.tables import read_star
 from tests import brute_force
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +35,23 @@ def split(spark, learnable_dir) -> Split:
     return Split.of(labeled_demand(*read_star(spark, learnable_dir)))
 
 
-def checked_holdout(result, rows: pd.DataFrame) -> pd.DataFrame:
+@pytest.fixture(scope="module")
+def result_of(spark, learnable_dir):
+    """Gives the result of a model query on the learnable tables."""
+    queries = (
+        models.random_forest_holdout,
+        models.logistic_regression_holdout,
+        models.logistic_coefficients,
+        models.forest_feature_importance,
+        models.decision_tree_holdout,
+        models.decision_tree_rules,
+    )
+    results = run_side_by_side(spark, learnable_dir, queries)
+    return lambda query: results[query.__name__].result().to_pandas()
+
+
+def checked_holdout(result: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     """Check what all hold-out results have in common, and attach each row's features."""
-    result = result.toPandas()
     assert sorted(zip(result.id, result.waste_label)) == sorted(zip(rows.id, rows.waste_label))
     assert result.is_test.sum() == (len(rows) + 4) // 5
     assert result.p_high.between(0, 1).all()
@@ -59,16 +73,16 @@ def test_the_vector_is_learnt_from_the_training_rows_alone(split, rows):
     np.testing.assert_allclose(np.stack(encoded.x), expected, atol=1e-9)
 
 
-def test_logistic_probabilities_are_those_of_the_exact_optimum(spark, learnable_dir, rows):
-    result = checked_holdout(models.logistic_regression_holdout(spark, learnable_dir), rows)
+def test_logistic_probabilities_are_those_of_the_exact_optimum(result_of, rows):
+    result = checked_holdout(result_of(models.logistic_regression_holdout), rows)
     train = result[~result.is_test]
     weights = brute_force.logistic_optimum(brute_force.encode(train, train), train.waste_label)
     exact = brute_force.sigmoid(brute_force.encode(result, train).assign(intercept=1.0) @ weights)
     assert np.abs(result.p_high - exact).max() < 0.005
 
 
-def test_logistic_coefficients_minimise_the_objective(spark, learnable_dir, rows):
-    found = models.logistic_coefficients(spark, learnable_dir).toPandas().set_index("feature")
+def test_logistic_coefficients_minimise_the_objective(result_of, rows):
+    found = result_of(models.logistic_coefficients).set_index("feature")
     features = brute_force.encode(rows, rows)
     best = brute_force.logistic_optimum(features, rows.waste_label)
 
@@ -78,15 +92,15 @@ def test_logistic_coefficients_minimise_the_objective(spark, learnable_dir, rows
     assert reached == pytest.approx(brute_force.logistic_objective(features, rows.waste_label, best), rel=1e-4)
 
 
-def test_a_tree_gives_the_share_of_high_waste_in_each_leaf(spark, learnable_dir, rows):
-    result = checked_holdout(models.decision_tree_holdout(spark, learnable_dir), rows)
+def test_a_tree_gives_the_share_of_high_waste_in_each_leaf(result_of, rows):
+    result = checked_holdout(result_of(models.decision_tree_holdout), rows)
     leaves = result[~result.is_test].groupby("p_high").waste_label.agg(["mean", "size"])
     np.testing.assert_allclose(leaves.index, leaves["mean"])
     assert leaves["size"].min() >= 10
 
 
-def test_following_the_rules_by_hand_gives_their_counts(spark, learnable_dir, rows):
-    rules = sorted(models.decision_tree_rules(spark, learnable_dir).collect())
+def test_following_the_rules_by_hand_gives_their_counts(result_of, rows):
+    rules = sorted(result_of(models.decision_tree_rules).itertuples(index=False))
     features = brute_force.encode(rows, rows, standardize=False)
 
     reaching = {1: pd.Series(True, rows.index)}
@@ -100,8 +114,8 @@ def test_following_the_rules_by_hand_gives_their_counts(spark, learnable_dir, ro
     assert len(rules) > 3 and not reaching
 
 
-def test_the_deep_forest_generalises(spark, learnable_dir, rows):
-    checked_holdout(models.random_forest_holdout(spark, learnable_dir), rows)
+def test_the_deep_forest_generalises(result_of, rows):
+    checked_holdout(result_of(models.random_forest_holdout), rows)
 
 
 def test_a_deep_forest_that_may_cut_anywhere_learns_its_training_rows_by_heart(split):
@@ -111,11 +125,11 @@ def test_a_deep_forest_that_may_cut_anywhere_learns_its_training_rows_by_heart(s
 
 
 def test_default_settings(spark):
-    blocks = random_forest().blocks(10**6)
+    blocks = [block() for block in random_forest().blocks(10**5)]
     assert sum(block.getNumTrees() for block in blocks) == 100
     assert len({block.getSeed() for block in blocks}) == len(blocks)
     assert {(block.getMaxDepth(), block.getMinInstancesPerNode()) for block in blocks} == {(30, 1)}
-    (forest,) = scoring_forest().blocks(10**9)
+    (forest,) = (block() for block in scoring_forest().blocks(10**9))
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (100, 10, 5)
     assert ForestGrid() == ForestGrid((100, 150), (10, 12), 5)
 
@@ -155,8 +169,8 @@ def test_training_without_usable_rows_says_so(spark, empty_dir):
         models.decision_tree_rules(spark, empty_dir)
 
 
-def test_the_price_matters_most_to_the_forest(spark, learnable_dir, rows):
-    top = models.forest_feature_importance(spark, learnable_dir).toPandas()
+def test_the_price_matters_most_to_the_forest(result_of, rows):
+    top = result_of(models.forest_feature_importance)
     assert list(top.place) == list(range(1, 21))
     assert top.importance.is_monotonic_decreasing and top.importance.sum() <= 1
     assert top.feature.is_unique and set(top.feature) <= set(brute_force.encode(rows, rows).columns)

@@ -5,8 +5,7 @@ import sys
 import pytest
 
 from larder.cli import named_queries
-from larder.runtime.concurrency import map_concurrently
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, run_side_by_side, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -23,19 +22,9 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    """Each query's rows, or the error that it raised. The queries are small, so they run side by side."""
-
-    def run(name):
-        try:
-            return QUERIES[name](spark, data_dir).toArrow()
-        except Exception as error:
-            return error
-
-    return dict(zip(STATEMENTS, map_concurrently(spark, run, STATEMENTS, 4)))
+    return run_side_by_side(spark, data_dir, (QUERIES[name] for name in STATEMENTS))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(results, data_dir, name):
-    if isinstance(results[name], Exception):
-        raise results[name]
-    assert_same_table(results[name], run_sql(data_dir, STATEMENTS[name]))
+    assert_same_table(results[name].result(), run_sql(data_dir, STATEMENTS[name]))

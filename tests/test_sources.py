@@ -20,7 +20,7 @@ MEALS = SCHEMAS["meal_info"]
 
 def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "a [1].csv").write_text('meal_id,category,cuisine\n1,"Pies, ""hot""\nor cold",NA\n')
-    (tmp_path / "b.csv").write_text("Cuisine,Note, Meal ID ,Category\r\n Coastal ,x, 2 ,\r\n", "utf-8-sig")
+    (tmp_path / "b.csv").write_text("Cuisine,Note, Meal ID ,Category\r\n Coastal ,x, 2.0 ,\r\n", "utf-8-sig")
     assert rows_of(read_csv(spark, str(tmp_path), MEALS)) == [
         (1, 'Pies, "hot"\nor cold', None),
         (2, None, " Coastal "),
