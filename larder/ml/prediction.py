@@ -1,6 +1,5 @@
 """Applying a fitted model. Nothing here shuffles, so it works on streams as well as tables."""
 
-from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml import PipelineModel
@@ -28,13 +27,6 @@ def block_probability(block: ProbabilisticClassificationModel) -> Column:
     return F.coalesce(F.get(vector_to_array(block.getProbabilityCol()), 1), F.lit(0.0))
 
 
-def mean_probability(probabilities: Sequence[Column], votes: Sequence[int]) -> Column:
-    """The blocks' probabilities averaged by their votes, in a fixed order so that equal rows score equally."""
-    if len(probabilities) == 1:
-        return probabilities[0]
-    return sum(probability * count for probability, count in zip(probabilities, votes)) / sum(votes)
-
-
 def first_trees(model: PipelineModel, n_trees: int) -> PipelineModel:
     """The forest made of a larger forest's first ``n_trees`` trees. A block must end there."""
     blocks = blocks_of(model)
@@ -45,7 +37,10 @@ def first_trees(model: PipelineModel, n_trees: int) -> PipelineModel:
 def predict_proba(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Append ``p_low`` and ``p_high`` to rows holding the thirteen inputs. Unusable rows get nulls."""
     blocks = blocks_of(model)
-    p_high = mean_probability([block_probability(block) for block in blocks], list(map(n_votes, blocks)))
+    if len(blocks) == 1:
+        p_high = block_probability(blocks[0])
+    else:
+        p_high = sum(block_probability(block) * n_votes(block) for block in blocks) / sum(map(n_votes, blocks))
     scored = model.transform(with_discount(df)).withColumn("p_high", F.when(is_usable(), p_high))
     return scored.select(*df.columns, (1 - F.col("p_high")).alias("p_low"), "p_high")
 

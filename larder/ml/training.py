@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.waste import predicted_class
 from larder.ml.classifiers import Classifier
-from larder.ml.prediction import block_probability, mean_probability, n_votes, predict
+from larder.ml.prediction import block_probability, n_votes, predict
 from larder.ml.preprocessing import FEATURES, preprocessing_stages
 from larder.operators.encoding import Scaling, Vocabulary, feature_names
 from larder.operators.features import model_rows
@@ -42,6 +42,9 @@ _MAX_ROWS_PER_TASK = 125_000
 _MAX_TASKS = 200_000
 _TASKS_FOR_SMALL_DATA = 8
 
+# Votes are added up as whole numbers, so that the order of adding cannot make equal rows score differently.
+_PARTS_OF_A_VOTE = 2**40
+
 # Neighbouring rows then fall into the same tree nodes, whose counters stay in the processor's cache.
 _SIMILAR_ROWS_TOGETHER = (*PROMOTION_FLAGS, "meal_id", "center_id")
 
@@ -98,17 +101,16 @@ class TrainingSet:
         keys = ["id", TICKET]
         encoded = PipelineModel(self.preprocessing).transform(rows).select(*keys, FEATURES)
 
-        def vote(block: Model) -> tuple[DataFrame, int]:
+        def vote(block: Model) -> DataFrame:
             # Every task unpacks the block's trees, so the tasks are kept as few as in training.
             scored = block.transform(encoded.coalesce(self._n_tasks(classifier)))
-            return written(scored.select(*keys, block_probability(block).alias("p_block")), "votes"), n_votes(block)
+            cast = F.lit(n_votes(block) * _PARTS_OF_A_VOTE)
+            for_high = F.rint(block_probability(block) * cast).cast("long")
+            return written(scored.select(*keys, for_high.alias("for_high"), cast.alias("cast")), "votes")
 
         with persisted(encoded):
-            tables, weights = zip(*self._fit_blocks(classifier, vote))
-        ballots = (table.withColumn("block", F.lit(number)) for number, table in enumerate(tables))
-        per_block = [F.max(F.when(F.col("block") == n, F.col("p_block"))) for n in range(len(tables))]
-        p_high = mean_probability(per_block, weights).alias("p_high")
-        scores = reduce(DataFrame.union, ballots).groupBy(*keys).agg(p_high)
+            votes = reduce(DataFrame.union, self._fit_blocks(classifier, vote))
+        scores = votes.groupBy(*keys).agg((F.sum("for_high") / F.sum("cast")).alias("p_high"))
         return rows.join(scores, keys).select(
             *rows.columns, "p_high", predicted_class(F.col("p_high")).alias("prediction")
         )

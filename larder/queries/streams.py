@@ -17,7 +17,8 @@ from larder.streaming.requests import follow_scores, follow_violations
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load demand files as they arrive into a typed table that holds each offering once."""
-    offerings = follow_files(replay_table(spark, data_dir, "demand_files"), scratch_path(spark, "files"))
+    folder = scratch_path(spark, "files")
+    offerings = follow_files(replay_table(spark, data_dir, "demand_files", folder), folder)
     return offerings.select(*DEMAND_COLUMNS, "file_id")
 
 
@@ -30,7 +31,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, file_id DE
 
 def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the corrections, keeping the latest version of every corrected or late offering."""
-    return follow_updates(replay_table(spark, data_dir, "demand_updates"), scratch_path(spark, "updates"))
+    folder = scratch_path(spark, "updates")
+    return follow_updates(replay_table(spark, data_dir, "demand_updates", folder), folder)
 
 
 STREAM_MERGE_UPDATES_SQL = f"""
@@ -43,8 +45,8 @@ JOIN (SELECT id, count(DISTINCT update_id) AS n_versions FROM demand_updates GRO
 def stream_weekly_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label arriving demand against a frozen threshold, keeping weekly counts per cuisine current."""
     history, meals = (read_table(spark, data_dir, name) for name in ("demand", "meal_info"))
-    arriving = replay_table(spark, data_dir, "demand")
-    return follow_weekly_waste(arriving, history, meals, scratch_path(spark, "weekly-waste"))
+    folder = scratch_path(spark, "weekly-waste")
+    return follow_weekly_waste(replay_table(spark, data_dir, "demand", folder), history, meals, folder)
 
 
 STREAM_WEEKLY_WASTE_SQL = f"""
@@ -57,7 +59,8 @@ FROM (SELECT DISTINCT * FROM labeled) GROUP BY ALL
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch models for decay: daily accuracy and F1 from the stream of logged scores."""
-    return follow_metrics(replay_table(spark, data_dir, "score_log"), scratch_path(spark, "metrics"))
+    folder = scratch_path(spark, "metrics")
+    return follow_metrics(replay_table(spark, data_dir, "score_log", folder), folder)
 
 
 STREAM_MODEL_METRICS_SQL = f"""
@@ -71,8 +74,8 @@ FROM (SELECT model_name, make_timestamp(epoch_us(scored_at))::DATE AS score_date
 def stream_request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch requests for bad input: set invalid ones aside and count broken form rules per day."""
     form = RequestForm.from_dimensions(*read_dimensions(spark, data_dir))
-    requests = replay_table(spark, data_dir, "score_requests")
-    return follow_violations(requests, form, scratch_path(spark, "violations"))
+    folder = scratch_path(spark, "violations")
+    return follow_violations(replay_table(spark, data_dir, "score_requests", folder), form, folder)
 
 
 STREAM_REQUEST_VIOLATIONS_SQL = f"""
@@ -87,4 +90,4 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest, then score requests with the saved model as they arrive, each once."""
     folder = scratch_path(spark, "live-scores")
     save_model(spark, train_scoring_model(read_star(spark, data_dir)), f"{folder}/model")
-    return follow_scores(replay_table(spark, data_dir, "score_requests"), f"{folder}/model", folder)
+    return follow_scores(replay_table(spark, data_dir, "score_requests", folder), f"{folder}/model", folder)

@@ -14,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -21,4 +22,7 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -98,10 +98,16 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class StoredTable(VersionedFolder):
-    """A table that can be replaced or appended to."""
+    """A table that can be replaced or appended to.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Args:
+        max_parts: Beyond this many, parts are compacted. ``None`` leaves them apart, which is needed if
+            versions can be appended out of order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int | None = 16):
         super().__init__(spark, path)
+        self.max_parts = max_parts
         self._known_schema = None
 
     def read(self) -> DataFrame:
@@ -123,6 +129,20 @@ class StoredTable(VersionedFolder):
             return
         self._write(rows, version, version)
 
+        if self.max_parts and len(parts := self.live_parts()) > self.max_parts:
+            # An old part is rewritten only once the newer ones outweigh it.
+            sizes = [filesystem.size_in_bytes(self.spark, part.path) for part in parts]
+            outweighed = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
+            self._compact(parts[next(outweighed, -2) :])
+
+    def compact(self) -> None:
+        """Rewrite the table as a single part, which any Parquet reader can read as it is."""
+        self._compact(self.live_parts())
+
+    def _compact(self, parts: Sequence[Part]) -> None:
+        if len(parts) > 1:
+            self._write(self._combine(parts), parts[0].first, parts[-1].last)
+
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         with self.new_part(first, last) as path:
             rows.write.parquet(path)
@@ -139,25 +159,17 @@ class StoredTable(VersionedFolder):
 class KeyedTable(StoredTable):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Reading merges
-    the parts, and they are compacted when there are more than ``max_parts``.
+    An upsert writes only its own rows, so its cost follows the batch and not the table. The parts are
+    merged when they are read or compacted.
 
     Args:
         merge: Reduces rows to one per key. It must give the same result when applied in steps.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.merge = merge
-        self.max_parts = max_parts
 
     @classmethod
     def keeping_latest(
@@ -179,20 +191,6 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge rows into the table. A ``version`` that is already stored is skipped."""
         self.append(self.merge(rows), version)
-        parts = self.live_parts()
-        if len(parts) > self.max_parts:
-            # An old part is rewritten only once the newer ones outweigh it.
-            sizes = [filesystem.size_in_bytes(self.spark, part.path) for part in parts]
-            outweighed = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
-            self._compact(parts[next(outweighed, -2) :])
-
-    def compact(self) -> None:
-        """Rewrite the table as a single part, which any Parquet reader can read as it is."""
-        self._compact(self.live_parts())
-
-    def _compact(self, parts: Sequence[Part]) -> None:
-        if len(parts) > 1:
-            self._write(self._combine(parts), parts[0].first, parts[-1].last)
 
     def _combine(self, parts: Sequence[Part]) -> DataFrame:
         """Merge parts. If the changes to the oldest are few, its untouched rows skip the shuffle."""

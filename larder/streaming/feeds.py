@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.runtime.scratch import scratch_path
 from larder.schemas import SCHEMAS
+from larder.sources.stored import VersionedFolder
 from larder.sources.tables import read_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
@@ -18,16 +18,19 @@ def watch_folder(
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int = 2) -> DataFrame:
-    """A whole stored table as a stream of about ``n_batches`` micro-batches, to backfill a streaming job.
+def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int = 2) -> DataFrame:
+    """A whole stored table as a stream of about ``n_batches`` micro-batches, to backfill the job in ``folder``.
 
     A table of enough files is read where it lies. A file is the smallest batch, so a table of fewer is
-    first copied into that many.
+    first copied into that many. The copy stays with the job, and a restart reads the same files.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(table.inputFiles()) < max(n_batches, 2):
-        path = scratch_path(spark, f"{name}-replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
+        copy = VersionedFolder(spark, f"{folder}/replayed")
+        if not copy.exists():
+            with copy.replacement() as new_path:
+                table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(new_path)
+        path = copy.live_parts()[-1].path
         table = spark.read.schema(table.schema).parquet(path)
     files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
     return watch_folder(spark, path, name, min(files_per_batch, MAX_FILES_PER_BATCH))

@@ -1,12 +1,14 @@
 """Loading delivered files: the quarantine, repeated runs, folders and large files."""
 
+import random
+
 from larder.operators import deliveries
 from larder.plans.ingest import DemandArchive, ingest_files
 from larder.queries import files as file_queries
 from larder.sources.csv_files import read_delivered_files
 from larder.sources.tables import read_table
-from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.made_up import BOM, HEADER
+from tests.comparison import assert_same_table, rows_of, run_side_by_side, run_sql
+from tests.made_up import BOM, HEADER, as_csv, at, write_tables
 
 
 def test_everything_that_is_not_accepted_is_quarantined_with_a_reason(spark, tmp_path):
@@ -58,3 +60,28 @@ def test_files_cut_into_blocks_give_the_same_lines(spark, awkward_dir, monkeypat
     accepted = deliveries.accepted_lines(deliveries.parse_files(files)).drop("received_at")
     assert_same_table(accepted, run_sql(awkward_dir, file_queries.INGEST_DEMAND_FILES_SQL))
     assert_same_table(deliveries.infer_column_types(files), run_sql(awkward_dir, file_queries.INFER_FILE_TYPES_SQL))
+
+
+def test_randomly_damaged_files_are_read_as_their_sql_says(spark, tmp_path):
+    # The damage is made up for the test: stray characters put in at random, over or beside what was there.
+    rng = random.Random(2)
+    strays = [*" \t,\r\n-.0\"#\0", "", "\r\n", " , ", "NA", BOM, "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
+    files = []
+    for number in range(600):
+        content = as_csv([(rng.randrange(50), 2, 10, 1000, 9.5, None, 0, 1, 7) for _ in range(5)])
+        for _ in range(rng.randrange(6)):
+            place = rng.choice([0, len(HEADER), len(content), *rng.sample(range(len(content)), 9)])
+            content = content[:place] + rng.choice(strays) + content[place + rng.randrange(2) :]
+        files.append((number, "damaged.csv", at(rng.randrange(3)), content))
+    folder = write_tables(tmp_path, {"demand_files": files})
+
+    statements = {
+        file_queries.normalize_headers: file_queries.NORMALIZE_HEADERS_SQL,
+        file_queries.infer_file_types: file_queries.INFER_FILE_TYPES_SQL,
+        file_queries.audit_demand_files: file_queries.AUDIT_DEMAND_FILES_SQL,
+        file_queries.ingest_demand_files: file_queries.INGEST_DEMAND_FILES_SQL,
+        file_queries.rejected_lines_by_file: file_queries.REJECTED_LINES_BY_FILE_SQL,
+    }
+    results = run_side_by_side(spark, folder, statements)
+    for query, statement in statements.items():
+        assert_same_table(results[query.__name__].result(), run_sql(folder, statement))

@@ -82,9 +82,10 @@ def test_weekly_waste_keeps_its_first_threshold(spark, interrupted, tables, awkw
     assert_same_table(weekly, run_sql(awkward_dir, streams.STREAM_WEEKLY_WASTE_SQL))
 
 
-def test_model_metrics(interrupted, tables, awkward_dir):
+def test_model_metrics(interrupted, tables, awkward_dir, tmp_path):
     metrics, _ = interrupted("score_log", tables["score_log"], follow_metrics, "metrics")
     assert_same_table(metrics, run_sql(awkward_dir, streams.STREAM_MODEL_METRICS_SQL))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
 
 
 def test_request_violations(spark, interrupted, tables, awkward_dir):
@@ -110,12 +111,13 @@ def test_scores_equal_those_of_the_same_model_in_batch(spark, interrupted, learn
 
 
 @pytest.mark.parametrize("n_files", [1, 5])
-def test_a_replayed_table_arrives_whole_and_in_several_batches(spark, tables, tmp_path, n_files):
+def test_a_replayed_table_arrives_once_and_in_several_batches(spark, tables, tmp_path, n_files):
     rows = tables["score_log"]
     for number in range(n_files):
         made_up.write_table(tmp_path / "score_log.parquet" / f"{number}.parquet", "score_log", rows[number::n_files])
 
-    sizes = []
-    stream = replay_table(spark, str(tmp_path), "score_log")
-    run_stream(stream, str(tmp_path / "job"), lambda batch, _: sizes.append(batch.count()))
+    sizes, folder = [], str(tmp_path / "job")
+    for _ in range(2):
+        stream = replay_table(spark, str(tmp_path), "score_log", folder)
+        run_stream(stream, folder, lambda batch, number: sizes.append(batch.count()))
     assert len(sizes) > 1 and sum(sizes) == len(rows)
