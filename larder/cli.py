@@ -190,8 +190,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand, show the first rows of its result, and return the exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(named_queries().items()):
-            print(f"{name:30} {query.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:30} {query.__doc__}" for name, query in sorted(named_queries().items())))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -44,7 +44,7 @@ def preprocessing_stages(scaling: Scaling | None, one_hot_features: Sequence[str
 def _number(name: str, scaling: Scaling | None) -> str:
     """The SQL expression of a numeric slot. Twelve decimals hide floating-point noise in two places.
 
-    Equal discounts on different prices then stay on one side of any cut, and a mean no longer depends
+    Equal discounts on different prices then stay on one side of any cut, and a mean hardly ever depends
     on the order in which its partial sums arrived.
     """
     value = f"rint({name} * 1e12) / 1e12" if name == "discount_ratio" else f"double({name})"

@@ -15,7 +15,7 @@ from larder.functions.text import (
     parse_number,
     trim_padding,
 )
-from larder.runtime.scratch import checkpointed
+from larder.runtime.scratch import written
 from larder.schemas import DEMAND_COLUMNS, SCHEMAS
 
 _HEADER = r"(?s)\A\x{FEFF}?+(.*?)(?:\r?\n|\z)"
@@ -140,7 +140,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     is_empty = F.col("status") == "empty"
     body = F.filter(F.split("content", _LINE_END), lambda line, index: (index > 0) & (line != ""))
     ragged = F.filter("body", lambda line: _n_fields(line) != F.size("names"))
-    summaries = checkpointed(
+    described = (
         _with_header(files)
         .withColumn("body", F.when(is_empty, F.array()).otherwise(body))
         .select(
@@ -151,6 +151,7 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.when(~is_empty, F.unhex(F.sha2("content", 256))).alias("digest"),
         )
     )
+    summaries = written(described, "file-summaries")
     sent_again = (
         summaries.groupBy("digest")
         .agg(F.min("file_id").alias("original"), F.count("*").alias("n_sent"))

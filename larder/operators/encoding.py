@@ -136,9 +136,7 @@ def one_hot_encode(df: DataFrame, vocabulary: Vocabulary, keep: Sequence[str]) -
     )
 
 
-def assemble_features(
-    df: DataFrame, scaling: Scaling, vocabulary: Vocabulary, keep: Sequence[str]
-) -> DataFrame:
+def assemble_features(df: DataFrame, scaling: Scaling, vocabulary: Vocabulary, keep: Sequence[str]) -> DataFrame:
     """Each row as a sparse vector of ``width``, ``slots`` and ``slot_values``.
 
     The scaled features come first and are always listed. Each known categorical value adds a 1.

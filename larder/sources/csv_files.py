@@ -31,7 +31,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that ``read_csv`` reads back without loss."""
+    """Write a new folder of CSV files in the dialect that ``read_csv`` reads."""
     df.write.options(**_DIALECT).csv(path)
 
 
@@ -99,16 +99,17 @@ def _paths_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
 
 def _read_layout(spark: SparkSession, paths: list[str], header: str, schema: StructType | None) -> DataFrame:
     """The wanted columns, as text, of files that share a header."""
-    names = normalize_names(next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)])))
+    (raw_names,) = csv.reader([header.removeprefix(_BYTE_ORDER_MARK)])
+    names = normalize_names(raw_names)
     wanted = schema.names if schema else names
     if absent := [name for name in wanted if name not in names]:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}.")
 
     # Allowing for line breaks inside quotes makes a file unsplittable, so do it only if it can hold text.
     only_numbers = schema and len(names) == len(schema) and StringType() not in (f.dataType for f in schema)
-    positional = StructType([StructField(f"_{index}", StringType()) for index in range(len(names))])
-    texts = spark.read.options(**_DIALECT, multiLine=not only_numbers).schema(positional).csv(paths)
-    return texts.select(*(F.col(f"_{names.index(name)}").alias(name) for name in wanted))
+    all_text = StructType([StructField(name, StringType()) for name in raw_names])
+    texts = spark.read.options(**_DIALECT, multiLine=not only_numbers).schema(all_text).csv(paths)
+    return texts.toDF(*names).select(*map(_text_of, wanted))
 
 
 def _text_of(name: str) -> Column:

@@ -9,7 +9,7 @@ readers see either the state before a write or the state after it. A folder take
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -74,7 +74,7 @@ class VersionedFolder:
         yield path
         filesystem.create_marker(self.spark, f"{path}/{_MARKER}")
 
-    def replacement(self):
+    def replacement(self) -> AbstractContextManager[str]:
         """``new_part`` for a part that replaces everything before it."""
         return self.new_part(0, self.next_version())
 
