@@ -170,6 +170,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     - 'header': the file's receipt. It has a ``reason`` if the whole file is refused.
     - 'accepted': a line with demand's nine typed columns.
     - 'rejected': a line with its ``text`` and a ``reason``. Every line of a refused file is one.
+
+    Store or cache the result before filtering it. Spark would copy the parsing into the filter.
     """
     indexes = F.array(*((F.array_position("names", name) - 1).cast("int") for name in DEMAND_COLUMNS))
     source = ["file_id", "file_name", "received_at"]
@@ -223,9 +225,13 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 def rejection_summary(parsed: DataFrame) -> DataFrame:
     """Per file and ``reason``, the data lines that were lost and the first line to look at."""
-    return quarantined_lines(parsed).groupBy("file_id", "file_name", "reason").agg(
-        F.count_if(F.col("line_no") > 1).alias("n_lines"), F.min("line_no").alias("first_line_no")
+    line_no = F.col("line_no")
+    reasons = parsed.groupBy("file_id", "file_name", "reason").agg(
+        F.count_if(line_no > 1).alias("n_lines"),
+        F.min(F.when(F.col("reason").isNotNull(), line_no)).alias("first_line_no"),
     )
+    # A filter on an aggregate stays above the parsing, which one on ``reason`` would not.
+    return reasons.where(F.col("first_line_no").isNotNull())
 
 
 def _fields(line: Column) -> Column:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from larder.runtime.scratch import persisted
 
 # No row counts as too late, so state has no end. RocksDB keeps it on disk instead of on the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -44,16 +45,19 @@ def run_stream(
     Without an ``interval`` the run ends once everything available has been stored. With one, such as
     '1 minute', it runs until it is stopped.
     """
+    spark = stream.sparkSession
 
     def process(batch: DataFrame, number: int) -> None:
         with persisted(batch):
             # Computing the batch commits its state, which must happen even if every table has it already.
             batch.write.format("noop").mode("append").save()
-            store_batch(batch, number)
+            # Streams turn adaptive execution off. Storing is batch work, and writes far fewer files with it.
+            with _settings(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+                store_batch(batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _settings(spark, {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -62,13 +66,16 @@ def run_stream(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
