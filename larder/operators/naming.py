@@ -1,4 +1,4 @@
-"""Normalising column names."""
+"""Normalising column names, and finding free ones."""
 
 from collections import Counter
 from collections.abc import Iterable
@@ -18,3 +18,12 @@ def normalize_names(names: Iterable[str]) -> list[str]:
 def normalize_columns(df: DataFrame) -> DataFrame:
     """The same table under normalised column names: ' Meal ID ' becomes ``meal_id``."""
     return df.toDF(*normalize_names(df.columns))
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the table's, whatever their case."""
+    taken = {name.lower() for name in df.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

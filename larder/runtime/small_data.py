@@ -3,17 +3,58 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 32 * 2**20
 
+_SLOT_BYTES = 8
 
-def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a join side whose counted size allows it; a larger one is joined through a shuffle."""
-    return F.broadcast(df) if n_rows <= BROADCAST_ROW_LIMIT else df
+
+def fits_broadcast(n_rows: int, n_bytes: int) -> bool:
+    """Whether a table of this size may be sent to every executor."""
+    return n_rows <= BROADCAST_ROW_LIMIT and n_bytes <= BROADCAST_BYTE_LIMIT
+
+
+def is_small(df: DataFrame, n_rows: int | None = None) -> bool:
+    """Whether the rows and bytes of ``df`` allow a broadcast.
+
+    This scans ``df``, unless ``n_rows`` is given and all columns have a fixed width.
+    """
+    payloads = _payloads(df, df.schema)
+    extra = 0
+    if payloads or n_rows is None:
+        n_rows, extra = df.agg(F.count("*"), F.sum(sum(payloads, F.lit(0)))).first()
+    return fits_broadcast(n_rows, n_rows * _SLOT_BYTES * (len(df.columns) + 1) + (extra or 0))
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Broadcast a join side whose measured size allows it; a larger one is joined through a shuffle."""
+    return F.broadcast(df) if is_small(df, n_rows) else df
+
+
+def _payloads(record: DataFrame | Column, schema: StructType) -> list[Column]:
+    sizes = (_payload(record[field.name], field.dataType) for field in schema)
+    return [F.coalesce(size.cast("long"), F.lit(0)) for size in sizes if size is not None]
+
+
+def _payload(value: Column, kind: DataType) -> Column | None:
+    """The bytes that a value takes beyond its fixed slot; None for a type that takes none."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.octet_length(value)
+    if isinstance(kind, StructType):
+        return sum(_payloads(value, kind), F.lit(_SLOT_BYTES * len(kind)))
+    if isinstance(kind, ArrayType):
+
+        def add(total: Column, item: Column) -> Column:
+            size = _payload(item, kind.elementType)
+            return total + _SLOT_BYTES + (0 if size is None else F.coalesce(size, F.lit(0)))
+
+        return F.aggregate(value, F.lit(0).cast("long"), add)
+    return None
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
