@@ -103,5 +103,6 @@ def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 42) -> DataFra
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``shuffle_into_shards`` as a new folder per shard, each file a stretch of its slots."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write sharded rows as a new folder per shard, whose files hold the slots in the order of their names."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
