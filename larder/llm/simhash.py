@@ -7,7 +7,9 @@ only fingerprints are shuffled.
 """
 
 import math
-from itertools import combinations, islice, pairwise, repeat
+import re
+from collections.abc import Iterable, Iterator
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +29,30 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 
 _BITS = 64
-_SHINGLES_AT_ONCE = 2**15
+
+# Up to 64 kB of a text and the rest of the word that they end in. Its words can be counted in 16 bits.
+_PIECE = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of a text, a piece at a time. Each piece begins with the last words of the one before."""
+    words, has_shingles = [], False
+    for piece in _PIECE.finditer(text):
+        words += piece[0].lower().split()
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+            words, has_shingles = words[len(words) - width + 1 :], True
+    if words and not has_shingles:
+        yield [b" ".join(words)]
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
-    votes = np.zeros(_BITS, np.int64)
-    for _ in range(0, len(words), _SHINGLES_AT_ONCE):
-        some = np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(words) - width + 1).view(np.int64).item()
+    votes, n_shingles = np.zeros(_BITS, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    return np.packbits(2 * votes > n_shingles).view(np.int64).item()
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
