@@ -102,7 +102,7 @@ def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 42) -> DataFra
     )
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write sharded rows as a new folder per shard, whose files hold the slots in the order of their names."""
-    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+def write_shards(df: DataFrame, path: str, n_shards: int, seed: int = 42) -> None:
+    """Shuffle rows into a new folder per shard. Each receiver writes one file, and their numbers follow the slots."""
+    in_order = shuffle_into_shards(df, n_shards, seed).sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
