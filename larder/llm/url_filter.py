@@ -128,7 +128,9 @@ def _allow_probability(scored: DataFrame) -> Column:
     return F.round(0.5 + 0.5 * F.tanh(log_odds / 2), 9)
 
 
-def _judgements(pages: DataFrame, rules: Sequence[UrlRule], min_probability: float, max_order: int, min_count: int):
+def _judgements(
+    pages: DataFrame, rules: Sequence[UrlRule], min_probability: float, max_order: int, min_count: int
+) -> DataFrame:
     """One row per distinct ``url``, null as empty, with its ``uses`` and a struct of its ``judgement``."""
     if max_order < 0 or min_count < 1:
         raise ValueError("Expected a max_order of at least 0 and a min_count of at least 1.")
@@ -151,9 +153,8 @@ def _judgements(pages: DataFrame, rules: Sequence[UrlRule], min_probability: flo
     scored = written(urls.join(means, "number"), "url-scores")
     p_allow = _allow_probability(scored)
     verdict = F.coalesce("rule.verdict", F.when(p_allow >= min_probability, ALLOW).otherwise(BLOCK))
-    judgement = F.struct(
-        "host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"), "log_ratio", p_allow.alias("p_allow")
-    )
+    rule = F.col("rule.name").alias("rule")
+    judgement = F.struct("host", "path", rule, verdict.alias("verdict"), "log_ratio", p_allow.alias("p_allow"))
     return scored.select("url", "uses", judgement.alias("judgement"))
 
 
