@@ -7,6 +7,7 @@ Parquet to the shared folder and read again by the next stage, so a lost executo
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,20 +56,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of the data folder ``sf_dir``."""
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents`` of the data folder ``sf_dir``."""
+    return _apply(spark, sf_dir, STAGES)
+
+
 def main() -> None:
+    """Run the pipeline, with the last stage writing its shards straight to the output folder."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data", help="folder holding documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
     arguments = parser.parse_args()
-    write_shards(run(build_session("corpus-pipeline"), arguments.data), arguments.output)
+    write_shards(_apply(build_session("corpus-pipeline"), arguments.data, STAGES[:-1]), arguments.output, N_SHARDS)
 
 
 if __name__ == "__main__":
