@@ -16,6 +16,7 @@ from larder.functions.text import (
     trim_padding,
 )
 from larder.runtime.scratch import written
+from larder.runtime.skew import lookup
 from larder.schemas import DEMAND_COLUMNS, SCHEMAS
 
 _HEADER = r"(?s)\A\x{FEFF}?+(.*?)(?:\r?\n|\z)"
@@ -153,21 +154,27 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
     summaries = written(described, "file-summaries")
     sent_again = (
-        summaries.groupBy("digest")
+        summaries.dropna(subset="digest")
+        .groupBy("digest")
         .agg(F.min("file_id").alias("original"), F.count("*").alias("n_sent"))
         .where(F.col("n_sent") > 1)
     )
-    return summaries.join(sent_again, "digest", "left").select(
+    return lookup(summaries, written(sent_again, "sent-again"), ["digest"], "n_sent", "left").select(
         "file_id", "status", "n_lines", "n_ragged", F.nullif("original", "file_id").alias("copy_of")
     )
 
 
+def with_checksum(files: DataFrame) -> DataFrame:
+    """The files with their ``sha256``. It is null for a table of files, whose ids are unique without it."""
+    return files if "sha256" in files.columns else files.withColumn("sha256", F.lit(None).cast("string"))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Parse every file in one pass, into a row per header and per later non-empty line.
 
     ``outcome`` says what each row is:
 
-    - 'header': the file's receipt. It has a ``reason`` if the whole file is refused.
+    - 'header': the file's receipt, with its ``sha256`` if known. It has a ``reason`` if the whole file is refused.
     - 'accepted': a line with demand's nine typed columns.
     - 'rejected': a line with its ``text`` and a ``reason``. Every line of a refused file is one.
 
@@ -176,7 +183,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     indexes = F.array(*((F.array_position("names", name) - 1).cast("int") for name in DEMAND_COLUMNS))
     source = ["file_id", "file_name", "received_at"]
     lines = _numbered_lines(
-        files, *source, "status", F.size("names").alias("n_names"), indexes.alias("indexes")
+        with_checksum(files), *source, "sha256", "status", F.size("names").alias("n_names"), indexes.alias("indexes")
     ).withColumn("fields", F.when(F.col("status") == "ok", _fields(F.col("text"))))
 
     cells, values = {}, {}
@@ -206,6 +213,7 @@ def parse_files(files: DataFrame) -> DataFrame:
             *(F.when(is_accepted, F.col(name)).alias(name) for name in DEMAND_COLUMNS),
             F.when(~is_accepted, F.col("text")).alias("text"),
             "reason",
+            F.when(F.col("line_no") == 1, F.col("sha256")).alias("sha256"),
             "outcome",
         )
     )

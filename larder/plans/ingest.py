@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.deliveries import accepted_lines, parse_files, quarantined_lines
+from larder.operators.deliveries import accepted_lines, parse_files, quarantined_lines, with_checksum
 from larder.operators.versions import DELIVERY_ORDER, latest_per_key
 from larder.runtime.scratch import checkpointed
 from larder.runtime.small_data import broadcast_if_small
@@ -22,11 +22,12 @@ class DemandArchive(VersionedFolder):
     def load(self, files: DataFrame) -> None:
         """Parse and store the files that have no receipt yet. Loading the same files again adds nothing."""
         if self.exists():
-            new_ids = checkpointed(files.select("file_id").join(self._read("header"), "file_id", "left_anti"))
-            n_new = new_ids.count()
-            if not n_new:
+            receipt = F.struct("file_id", "file_name", "sha256").alias("_receipt")
+            files = with_checksum(files).select("*", receipt)
+            new = checkpointed(files.select("_receipt").join(self._read("header").select(receipt), "_receipt", "anti"))
+            if new.isEmpty():
                 return
-            files = files.join(broadcast_if_small(new_ids, n_new), "file_id", "left_semi")
+            files = files.join(broadcast_if_small(new), "_receipt", "left_semi")
         version = self.next_version()
         with self.new_part(version, version) as path:
             parse_files(files).write.partitionBy("outcome").parquet(path)

@@ -67,6 +67,7 @@ PARSED_LINE = _schema(
     **_OFFERING,
     text=StringType(),
     reason=StringType(),
+    sha256=StringType(),
 )
 
 DEMAND_COLUMNS = tuple(_OFFERING)

@@ -6,14 +6,13 @@ from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from larder.functions.text import is_missing_word, trim_padding
 from larder.operators.naming import normalize_names
 from larder.runtime.concurrency import map_concurrently
-from larder.runtime.small_data import collect_bounded
 from larder.schemas import SCHEMAS
 from larder.sources import filesystem
 from larder.sources.tables import STAR_TABLES, Star
@@ -29,18 +28,25 @@ _DIALECT = {
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# With splits and opening costs of a terabyte, every file is one task.
+_ONE_TASK_PER_FILE = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t")
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files in the dialect that ``read_csv`` reads."""
     df.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a CSV file or a folder of them, with normalised names and missing-value words as null.
 
     With a ``schema``, every file must have its columns, and other columns are ignored; a value that
     does not fit its type fails the job. Without one, all columns are read, as the narrowest of
-    bigint, double and string that holds their values.
+    bigint, double and string that holds their values. A line with more or fewer fields than its header
+    fails the job with the file's name, whichever columns are used.
+
+    A file whose quoted text may hold ``line_breaks`` can only be read by one task. Rule them out to have large
+    files split.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV input at {path}.")
@@ -48,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     if not paths_by_header:
         raise ValueError(f"{path} holds no CSV file with a header.")
 
-    layouts = [_read_layout(spark, paths, header, schema) for header, paths in paths_by_header.items()]
+    layouts = [_read_layout(spark, paths, header, schema, line_breaks) for header, paths in paths_by_header.items()]
     texts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
     return texts.select(*map(_typed, schema or _infer_schema(texts)))
 
@@ -70,34 +76,51 @@ def read_star_csv(spark: SparkSession, demand_path: str, meals_path: str, center
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files under a folder, in the shape of the ``demand_files`` table.
 
-    A file is identified by its path and content: reading it again gives the same ``file_id``, and a
-    corrected file sent under the same name gets a new one.
+    A file is identified by its path within the folder and the ``sha256`` of its content. Reading it again, by any
+    route to the folder, gives the same ``file_id``; a corrected file sent under the same name gets a new one.
     """
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    return files.select(
-        F.xxhash64("path", "content").alias("file_id"),
-        F.col("path").alias("file_name"),
+    folder_of_file = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{0,{filesystem.depth(spark, folder)}}}/"
+    file_name = F.regexp_replace("path", folder_of_file, "")
+    return files.withColumns({"file_name": file_name, "sha256": F.sha2("content", 256)}).select(
+        F.xxhash64("file_name", "sha256").alias("file_id"),
+        "file_name",
         F.col("modificationTime").alias("received_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "sha256",
     )
 
 
+def _over_first_lines(spark: SparkSession, path: str, summary: Column):
+    """An aggregate over the ``file_path`` and ``value`` of each file's first line that is not blank.
+
+    The limit stops every task after one line, and the observation sees those lines before all but one are dropped.
+    """
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **_ONE_TASK_PER_FILE}.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    lines = session.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    observation = Observation()
+    first_lines = lines.select("_metadata.file_path", "value").observe(observation, summary.alias("summary"))
+    first_lines.limit(1).write.format("noop").mode("append").save()
+    return observation.get["summary"]
+
+
 def _paths_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Group the files by their first line. Spark's reader would apply one file's header to them all."""
-    lines = spark.read.text(path)
-    headers = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
-    )
+    headers = _over_first_lines(spark, path, F.collect_set("value"))
+    if len(headers) <= 1:
+        return dict.fromkeys(headers, [path])
     paths = defaultdict(list)
-    for file_path, header in collect_bounded(headers, len(lines.inputFiles()), "files"):
+    for header, file_path in sorted(_over_first_lines(spark, path, F.collect_set(F.array("value", "file_path")))):
         paths[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file_path)))
-    return dict.fromkeys(paths, [path]) if len(paths) == 1 else dict(sorted(paths.items()))
+    return paths
 
 
-def _read_layout(spark: SparkSession, paths: list[str], header: str, schema: StructType | None) -> DataFrame:
+def _read_layout(
+    spark: SparkSession, paths: list[str], header: str, schema: StructType | None, line_breaks: bool
+) -> DataFrame:
     """The wanted columns, as text, of files that share a header."""
     (raw_names,) = csv.reader([header.removeprefix(_BYTE_ORDER_MARK)])
     names = normalize_names(raw_names)
@@ -105,10 +128,11 @@ def _read_layout(spark: SparkSession, paths: list[str], header: str, schema: Str
     if absent := [name for name in wanted if name not in names]:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}.")
 
-    # Allowing for line breaks inside quotes makes a file unsplittable, so do it only if it can hold text.
+    # Spark counts a line's fields only if it parses them all. A file of numbers alone holds no quoted line break.
     only_numbers = schema and len(names) == len(schema) and StringType() not in (f.dataType for f in schema)
+    strict = {"mode": "FAILFAST", "columnPruning": False, "multiLine": line_breaks and not only_numbers}
     all_text = StructType([StructField(name, StringType()) for name in raw_names])
-    texts = spark.read.options(**_DIALECT, multiLine=not only_numbers).schema(all_text).csv(paths)
+    texts = spark.read.options(**_DIALECT, **strict).schema(all_text).csv(paths)
     return texts.toDF(*names).select(*map(_text_of, wanted))
 
 

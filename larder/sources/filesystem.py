@@ -19,7 +19,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, hadoop_path = _resolve(spark, folder)
     if not filesystem.exists(hadoop_path):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(hadoop_path)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(hadoop_path))
+    if not len(paths):
+        return []
+    # The paths come over as one string, "{first,second}", since every call into the JVM costs a round trip.
+    prefix = paths[0].toString().removesuffix(paths[0].getName())
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return listing[1:-1].removeprefix(prefix).split(f",{prefix}")
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to ``path``."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).depth()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -1,6 +1,9 @@
 """Loading delivered files: the quarantine, repeated runs, folders and large files."""
 
 import random
+import shutil
+
+from pyspark.sql import functions as F
 
 from larder.operators import deliveries
 from larder.plans.ingest import DemandArchive, ingest_files
@@ -52,6 +55,21 @@ def test_only_new_or_changed_files_add_rows(spark, tmp_path):
     assert archive.quarantined().count() == 1
 
 
+def test_files_are_known_by_name_and_content_and_not_by_route_or_id_alone(spark, tmp_path):
+    inbox, moved, folder = tmp_path / "inbox", tmp_path / "other place" / "in+box", str(tmp_path / "archive")
+    (inbox / "week 1").mkdir(parents=True)
+    (inbox / "week 1" / "a.csv").write_text(f"{HEADER}\n1,2,3,4,5,6,0,0,9\n")
+    shutil.copytree(inbox, moved)
+    for route in (inbox, moved, f"file://{inbox}/"):
+        files = read_delivered_files(spark, str(route))
+        assert files.first().file_name == "week 1/a.csv"
+        assert ingest_files(files, folder).count() == 1
+
+    (moved / "week 1" / "a.csv").write_text(f"{HEADER}\n1,2,3,4,5,6,0,0,11\n")
+    colliding = read_delivered_files(spark, str(moved)).withColumn("file_id", F.lit(files.first().file_id))
+    assert ingest_files(colliding, folder).count() == 2
+
+
 def test_files_cut_into_blocks_give_the_same_lines(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 150)
     monkeypatch.setattr(deliveries, "LINES_PER_BLOCK", 2)
