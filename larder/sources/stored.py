@@ -7,6 +7,7 @@ readers see either the state before a write or the state after it. A folder take
 """
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.versions import latest_per_key, sum_per_key
 from larder.runtime.concurrency import map_concurrently
-from larder.runtime.small_data import BROADCAST_ROW_LIMIT
+from larder.runtime.small_data import is_small
 from larder.sources import filesystem
 
 _PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]{32}")
@@ -100,6 +101,9 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class StoredTable(VersionedFolder):
     """A table that can be replaced or appended to.
 
+    A writer lists the folder once and then keeps track of the live parts itself, so the cost of an append does not
+    grow with the number of earlier ones.
+
     Args:
         max_parts: Beyond this many, parts are compacted. ``None`` leaves them apart, which is needed if
             versions can be appended out of order.
@@ -109,6 +113,8 @@ class StoredTable(VersionedFolder):
         super().__init__(spark, path)
         self.max_parts = max_parts
         self._known_schema = None
+        self._known_parts: list[Part] | None = None
+        self._lock = threading.RLock()
 
     def read(self) -> DataFrame:
         """The rows committed so far."""
@@ -123,13 +129,14 @@ class StoredTable(VersionedFolder):
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. A ``version`` that is already stored is skipped, which makes retries harmless."""
+        parts = self._own_parts()
         if version is None:
-            version = self.next_version()
-        elif any(part.first <= version <= part.last for part in self.live_parts()):
+            version = parts[-1].last + 1 if parts else 0
+        elif any(part.first <= version <= part.last for part in parts):
             return
         self._write(rows, version, version)
 
-        if self.max_parts and len(parts := self.live_parts()) > self.max_parts:
+        if self.max_parts and len(parts := self._own_parts()) > self.max_parts:
             # An old part is rewritten only once the newer ones outweigh it.
             sizes = [filesystem.size_in_bytes(self.spark, part.path) for part in parts]
             outweighed = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
@@ -143,10 +150,18 @@ class StoredTable(VersionedFolder):
         if len(parts) > 1:
             self._write(self._combine(parts), parts[0].first, parts[-1].last)
 
+    def _own_parts(self) -> list[Part]:
+        with self._lock:
+            if self._known_parts is None:
+                self._known_parts = self.live_parts()
+            return self._known_parts
+
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         with self.new_part(first, last) as path:
             rows.write.parquet(path)
-        self._known_schema = rows.schema
+        with self._lock:
+            others = [part for part in self._own_parts() if not first <= part.first <= last]
+            self._known_parts, self._known_schema = sorted([*others, Part(first, last, path)]), rows.schema
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         reader = self.spark.read.schema(self._known_schema) if self._known_schema else self.spark.read
@@ -199,7 +214,7 @@ class KeyedTable(StoredTable):
             return base
         changes = self._scan(parts[1:])
         base_size, *change_sizes = (filesystem.size_in_bytes(self.spark, part.path) for part in parts)
-        if 2 * sum(change_sizes) > base_size or changes.count() > BROADCAST_ROW_LIMIT:
+        if 2 * sum(change_sizes) > base_size or not is_small(changes.select(*self.keys)):
             return self.merge(base.unionByName(changes))
 
         changed = F.broadcast(changes.select(*(F.col(key).alias(f"_changed_{key}") for key in self.keys)))

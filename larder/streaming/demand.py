@@ -42,7 +42,7 @@ def follow_updates(updates: DataFrame, folder: str, interval: str | None = None)
         quarantine.append(batch.where(F.col("id").isNull()), number)
         offerings.upsert(addressed_updates(batch).withColumn("n_versions", F.lit(1)), number)
 
-    run_stream(first_arrivals(updates), folder, store, interval)
+    run_stream(first_arrivals(updates, "update_id"), folder, store, interval)
     return offerings.read()
 
 
@@ -70,5 +70,5 @@ def follow_weekly_waste(
         )
         weekly.upsert(contributions, number)
 
-    run_stream(first_arrivals(demand.select("id", "week", "meal_id", "num_orders")), folder, store, interval)
+    run_stream(first_arrivals(demand.select("id", "week", "meal_id", "num_orders"), "id"), folder, store, interval)
     return weekly.read()

@@ -5,17 +5,21 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import SCHEMAS
+from larder.sources import filesystem
 from larder.sources.stored import VersionedFolder
 from larder.sources.tables import read_table, table_path
 
-MAX_FILES_PER_BATCH = 10_000
+# A batch is cached while it is stored, so its size follows the cluster's.
+BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def watch_folder(spark: SparkSession, folder: str, name: str, max_batch_bytes: float = math.inf) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream of the table ``name``.
+
+    A batch holds at most 64 MB per core and at most ``max_batch_bytes``, unless a single file is larger.
+    """
+    batch_bytes = math.ceil(min(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, max_batch_bytes))
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int = 2) -> DataFrame:
@@ -31,6 +35,4 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_b
             with copy.replacement() as new_path:
                 table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(new_path)
         path = copy.live_parts()[-1].path
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
-    return watch_folder(spark, path, name, min(files_per_batch, MAX_FILES_PER_BATCH))
+    return watch_folder(spark, path, name, filesystem.size_in_bytes(spark, path) / n_batches)

@@ -31,5 +31,5 @@ def follow_metrics(log: DataFrame, folder: str, interval: str | None = None) ->
     def store(batch: DataFrame, number: int) -> None:
         metrics.upsert(outcome_counts(batch, _MODEL_DAY, actual="actual"), number)
 
-    run_stream(first_arrivals(judged), folder, store, interval)
+    run_stream(first_arrivals(judged, "score_id"), folder, store, interval)
     return metrics.read()

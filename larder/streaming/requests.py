@@ -25,7 +25,7 @@ def follow_scores(requests: DataFrame, model_path: str, folder: str, interval: s
         scored = risk_class(predict_proba(model, flagged.where("is_usable")))
         scores.append(scored.select("request_id", "submitted_at", "p_high", "risk_class"), number)
 
-    run_stream(first_arrivals(requests), folder, store, interval)
+    run_stream(first_arrivals(requests, "request_id"), folder, store, interval)
     return scores.read()
 
 
@@ -45,5 +45,5 @@ def follow_violations(
         dated = batch.withColumn("request_date", utc_date(F.col("submitted_at")))
         counts.upsert(violation_counts(dated, form, ["request_date"]), number)
 
-    run_stream(first_arrivals(requests), folder, store, interval)
+    run_stream(first_arrivals(requests, "request_id"), folder, store, interval)
     return counts.read()

@@ -21,20 +21,18 @@ _STATE_DEFAULTS = {
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# The copies of one id are first shared among up to this many tasks.
+_N_SALTS = 256
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first holds it, however late its copies come.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines copies before
-    the shuffle. It records the first and last batch in which a row was seen, by the batch's timestamp,
-    which Spark keeps the same on a replay; the row is new while the two agree.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in the micro-batch that first holds it, however late its copies come.
+
+    The state holds keys only. Dropping copies by key at once would send all copies of a hot key to one task,
+    so they are first dropped among the rows from the same few input partitions.
     """
-    seen = (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch"))
-    )
-    return seen.where(F.col("_first_batch") == F.col("_last_batch")).select(*stream.columns)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _N_SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
 
 
 def run_stream(
@@ -56,7 +54,7 @@ def run_stream(
                 store_batch(batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
     with _settings(spark, {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from larder.runtime.scratch import shared_folder
 from larder.runtime.small_data import collect_bounded
 from larder.schemas import SCHEMAS
+from larder.sources import csv_files, filesystem
 from larder.sources.csv_files import read_csv
 from larder.sources.inputs import read_input
 from larder.sources.stored import KeyedTable, StoredTable, publish_tables, read_published
 from tests.comparison import rows_of
+from tests.made_up import HEADER
 
 MEALS = SCHEMAS["meal_info"]
 
@@ -47,6 +49,28 @@ def test_csv_problems_are_reported_clearly(spark, tmp_path):
         read_csv(spark, str(tmp_path / "typo.csv"), MEALS).collect()
 
 
+@pytest.mark.parametrize("schema", [SCHEMAS["demand"], None])
+@pytest.mark.parametrize("line", ["2,1,55,1885,136,83,152,29,0,0,177", "2,1,55"])
+def test_a_ragged_line_fails_with_its_file_name_even_if_one_column_is_read(spark, tmp_path, schema, line):
+    # The decimal commas and the cut line are made up for the test.
+    (tmp_path / "ragged.csv").write_text(f"{HEADER}\n1,1,55,1885,136.83,152.29,0,0,177\n{line}\n")
+    with pytest.raises(Exception, match=r"(?s)ragged\.csv.*MALFORMED"):
+        read_csv(spark, str(tmp_path), schema).select("id").collect()
+
+
+def test_finding_headers_takes_one_line_of_each_file(spark, tmp_path):
+    for number in range(12):
+        (tmp_path / f"{number}.csv").write_text("\n" * (number % 2) + "meal_id\n" + "1\n" * 5000)
+    assert csv_files._over_first_lines(spark, str(tmp_path), F.collect_list("value")) == ["meal_id"] * 12
+
+
+def test_a_large_file_with_text_is_split_once_line_breaks_are_ruled_out(spark, tmp_path):
+    (tmp_path / "meals.csv").write_text("meal_id,category,cuisine\n" + f'1,"{"Pies, " * 200}",Coastal\n' * 8000)
+    table = read_csv(spark, str(tmp_path), MEALS, line_breaks=False)
+    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id(), "cuisine").count().collect()]
+    assert len(sizes) > 1 and sum(sizes) == 8000
+
+
 def test_parquet_inputs_are_bound_by_normalised_name(spark, frame, tmp_path):
     path = str(tmp_path / "meals")
     frame("Cuisine string, `Meal ID` int, Category string", [("Coastal", 1, "Pies")]).write.parquet(path)
@@ -90,6 +114,16 @@ def test_a_version_is_appended_once_and_other_files_are_left_alone(spark, tmp_pa
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_writer_lists_its_folder_only_once(spark, tmp_path, monkeypatch):
+    listed, list_names = [], filesystem.list_names
+    monkeypatch.setattr(filesystem, "list_names", lambda *args: listed.append(args) or list_names(*args))
+    table = StoredTable(spark, str(tmp_path), max_parts=2)
+    for version in range(6):
+        table.append(spark.range(version, version + 1), version)
+    assert len(listed) == 1
+    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == list(zip(range(6)))
+
+
 def test_totals_survive_compaction_and_replayed_versions(spark, frame, tmp_path):
     table = KeyedTable.adding_up(spark, str(tmp_path), ["key"])
     table.max_parts = 2

@@ -64,12 +64,16 @@ def test_files(interrupted, tables, awkward_dir):
     assert places and len(places) == len(set(places))
 
 
-def test_updates(interrupted, tables, awkward_dir):
+def test_updates(spark, interrupted, tables, awkward_dir, tmp_path):
     offerings, quarantine = interrupted("demand_updates", tables["demand_updates"], follow_updates, "offerings")
     assert_same_table(offerings, run_sql(awkward_dir, streams.STREAM_MERGE_UPDATES_SQL))
     without_id = run_sql(awkward_dir, "SELECT DISTINCT * FROM demand_updates WHERE id IS NULL")
     assert_same_table(quarantine.read(), without_id)
 
+    for operator in (0, 1):
+        state = spark.read.load(f"{tmp_path}/job/checkpoint", format="statestore", operatorId=operator)
+        assert set(state.select("key.*").columns) <= {"update_id", "_salt"}
+
 
 def test_weekly_waste_keeps_its_first_threshold(spark, interrupted, tables, awkward_dir):
     demand, meals = (read_table(spark, awkward_dir, name) for name in ("demand", "meal_info"))
