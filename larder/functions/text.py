@@ -49,14 +49,14 @@ def fixed_decimals(value: Column, digits: int) -> Column:
     """A finite double as ``f"{value:.2f}"`` would show it, else null.
 
     ``format_number`` rounds by the exact binary value, halves to even, which ``format_string`` does not.
-    It stops at 17 significant digits, so a large value is first made an exact decimal. Beyond 2^63 the
-    digits after those show as zeros.
+    It stops at 17 significant digits, so a large value is first expanded to all of its own. One too large for a
+    decimal is a whole number, and needs no rounding.
     """
-    whole = value.try_cast("long")
-    exact = whole.cast("decimal(19, 0)") + (value - whole).cast("decimal(14, 13)")
-    is_large = (F.abs(value) >= 1e12) & (F.abs(value) < 2.0**63)
-    ordinary = F.replace(F.format_number(finite_or_null(value), digits), F.lit(","))
-    return F.when(is_large, F.bround(exact, digits).cast("string")).otherwise(ordinary)
+    value = finite_or_null(value.cast("double"))
+    expansion = F.java_method(F.lit("scala.math.BigDecimal"), F.lit("exact"), value)
+    rounded = F.bround(expansion.try_cast("decimal(36, 13)"), digits).cast("string")
+    large = F.coalesce(rounded, F.concat(expansion, F.lit(f"{0:.{digits}f}"[1:])))
+    return F.when(F.abs(value) >= 1e12, large).otherwise(F.replace(F.format_number(value, digits), F.lit(",")))
 
 
 def percentage(share: Column) -> Column:

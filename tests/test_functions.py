@@ -35,7 +35,7 @@ def test_fixed_decimals_rounds_by_the_exact_binary_value(evaluate, digits):
     rng = random.Random(digits)
     values = [n / 1000 for n in range(-1500, 1500, 5)] + [n / 8 for n in range(950, 980)]
     values += [rng.uniform(-1, 1) * 10.0**power for power in range(-6, 19) for _ in range(20)]
-    values += [-0.0, 999.995, 0.999, 1e15 + 0.125, 2.0**53 + 2]
+    values += [-0.0, 999.995, 0.999, 1e15 + 0.125, 2.0**53 + 2, 2.0**63, -(2.0**63), 1e23, 2e23, -1.7e308]
     assert evaluate(fixed_decimals(F.col("a"), digits), "double", values) == [f"{v:.{digits}f}" for v in values]
 
 
