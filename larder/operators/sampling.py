@@ -6,17 +6,16 @@ repartitioning and task retries. Splits and folds are consecutive stretches of i
 """
 
 import math
-import random
-from bisect import bisect_right
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from larder.runtime.scratch import written
+from larder.runtime.scratch import checkpointed, written
 from larder.runtime.small_data import broadcast_if_small, collect_bounded, local_frame
 from larder.schemas import LABEL
 
@@ -24,12 +23,10 @@ SEED = 42
 TEST_SIZE = 0.2
 N_FOLDS = 3
 SAMPLE_SIZE = 5000
+MAX_CLASSES = 100
 TICKET = "ticket"
 
 _COPIES_PER_CHUNK = 10_000
-_MAX_CLASSES = 100
-_BUCKETS_PER_DRAW = 20
-_MAX_BUCKETS = 1_000_000
 
 # The number of tickets below a given value has a deviation of at most √n / 2. This allows for eight.
 _BAND_MARGIN = 4
@@ -82,46 +79,68 @@ def _number_copies(df: DataFrame) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly ``n`` rows drawn without replacement, or all rows if there are fewer.
 
-    Rows are hashed into buckets, and the buckets counted. That gives every row, and every copy of it, a
-    position, of which ``n`` are drawn. Only the buckets holding a drawn position are shuffled.
+    Rows are known by an 8-byte digest, and every copy of a digest draws its own ticket. The lowest ``n`` tickets
+    win, and only about twice that many are looked at. Whole rows are shuffled only if their digest has won.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *df.columns), min(_BUCKETS_PER_DRAW * max(n, 1), _MAX_BUCKETS))
-    bucketed = df.withColumn("_bucket", bucket)
-    buckets, sizes = bucketed.groupBy("_bucket").count().toArrow().sort_by("_bucket").to_pydict().values()
-    *starts, n_rows = accumulate(sizes, initial=0)
+    n_rows = df.count()
     if n_rows <= n:
         return df
+    known = df.withColumn("_digest", F.xxhash64(*df.columns))
+    copies = _number_copies(known.select("_digest")).withColumn("_draw", F.xxhash64(F.lit(seed), "_digest", "_copy"))
 
-    draws = []
-    for position in random.Random(seed).sample(range(n_rows), n):
-        index = bisect_right(starts, position) - 1
-        draws.append((buckets[index], position - starts[index]))
-    drawn = broadcast_if_small(local_frame(df.sparkSession, draws, "_bucket long, _offset long"), n)
+    def lowest(n_expected: int) -> DataFrame:
+        highest = min(n_expected * 2**64 // n_rows, 2**64 - 1) - 2**63
+        found = checkpointed(copies.where(F.col("_draw") <= highest).orderBy("_draw", "_digest", "_copy").limit(n))
+        return found if n_expected >= n_rows or found.count() == n else lowest(8 * n_expected)
 
-    end = F.sum("_copies").over(Window.partitionBy("_bucket").orderBy(*df.columns))
+    drawn = broadcast_if_small(lowest(2 * n + 50), n)
+
+    # Different rows may share a digest. They then share out its copy numbers in their own order.
+    last_copy = F.sum("_copies").over(Window.partitionBy("_digest").orderBy(*df.columns))
     return (
-        bucketed.join(drawn, "_bucket", "left_semi")
-        .groupBy(*bucketed.columns)
+        known.join(drawn, "_digest", "left_semi")
+        .groupBy(*known.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_end", end)
-        .join(drawn, "_bucket")
-        .where(F.col("_offset").between(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
+        .withColumn("_last", last_copy)
+        .join(drawn, "_digest")
+        .where(F.col("_copy").between(F.col("_last") - F.col("_copies") + 1, F.col("_last")))
         .select(*df.columns)
     )
 
 
+def stratified_sample(
+    df: DataFrame, n: int, label: str = LABEL, seed: int = SEED, max_classes: int = MAX_CLASSES
+) -> DataFrame:
+    """Like ``sample_rows``, with each class keeping its share of the rows as nearly as can be."""
+    class_sizes = _class_sizes(df, label, max_classes)
+    if sum(class_sizes.values()) <= n:
+        return df
+    quotas = _apportion(n, class_sizes)
+    return reduce(DataFrame.union, (sample_rows(df.where(F.col(label) == c), quotas[c], seed) for c in sorted(quotas)))
+
+
+def _class_sizes(df: DataFrame, label: str, max_classes: int) -> dict[int, int]:
+    class_sizes = dict(collect_bounded(df.groupBy(label).count(), max_classes, "classes"))
+    if None in class_sizes:
+        raise ValueError(f"Cannot stratify by {label}: it has null values.")
+    return class_sizes
+
+
+def _apportion(n: int, class_sizes: Mapping[int, int]) -> dict[int, int]:
+    n_rows = sum(class_sizes.values())
+    sizes = {label: size * n // n_rows for label, size in class_sizes.items()}
+    by_remainder = sorted(class_sizes, key=lambda label: (-(class_sizes[label] * n % n_rows), label))
+    for label in by_remainder[: n - sum(sizes.values())]:
+        sizes[label] += 1
+    return sizes
+
+
 def held_out_sizes(class_sizes: Mapping[int, int], test_size: float) -> dict[int, int]:
     """Share ``test_size`` of all rows, rounded up, among the classes by largest remainder.
 
     A tie goes to the lower label.
     """
-    n_rows = sum(class_sizes.values())
-    n_test = math.ceil(Fraction(str(test_size)) * n_rows)
-    sizes = {label: size * n_test // n_rows for label, size in class_sizes.items()}
-    by_remainder = sorted(class_sizes, key=lambda label: (-(class_sizes[label] * n_test % n_rows), label))
-    for label in by_remainder[: n_test - sum(sizes.values())]:
-        sizes[label] += 1
-    return sizes
+    return _apportion(math.ceil(Fraction(str(test_size)) * sum(class_sizes.values())), class_sizes)
 
 
 def fold_sizes(class_sizes: Mapping[int, int], k: int) -> dict[int, list[int]]:
@@ -143,20 +162,19 @@ def stratified_folds(
     k: int = N_FOLDS,
     test_size: float = TEST_SIZE,
     seed: int = SEED,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Append ``ticket`` and ``fold``: null for held-out rows, else 0 to ``k - 1``.
 
     The held-out set and the folds have exact sizes and keep the balance of the classes. No class is
     sorted: only the rows at which a fold begins are looked up, and all others compare their ticket
-    with those. ``key`` settles ties between tickets.
+    with those. ``key`` settles ties between tickets. The plan grows with the classes, so more than
+    ``max_classes`` are taken for a wrong ``label`` and refused.
     """
     if k < 1 or not 0 <= test_size <= 1:
         raise ValueError("k must be at least 1, and test_size between 0 and 1.")
     rows = written(with_tickets(df, seed), "tickets")
-    class_sizes = dict(collect_bounded(rows.groupBy(label).count(), _MAX_CLASSES, "classes"))
-    if None in class_sizes:
-        raise ValueError(f"Cannot stratify by {label}: it has null values.")
-
+    class_sizes = _class_sizes(rows, label, max_classes)
     held_out = held_out_sizes(class_sizes, test_size)
     folds = fold_sizes({value: size - held_out[value] for value, size in class_sizes.items()}, k)
     starts = [

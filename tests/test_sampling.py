@@ -94,6 +94,18 @@ def test_a_sample_is_exact_and_even(spark):
     assert sum(drawn) / len(drawn) == pytest.approx(20_000, rel=0.04)
 
 
+def test_rows_that_share_a_digest_are_drawn_no_more_often_than_they_occur(frame):
+    # Spark's hash skips nulls, so these two rows hash alike.
+    drawn = Counter(rows_of(sampling.sample_rows(frame("a int, b int", [(1, None)] * 30 + [(None, 1)] * 10), 39)))
+    assert drawn in ({(1, None): 29, (None, 1): 10}, {(1, None): 30, (None, 1): 9})
+
+
+def test_a_stratified_sample_keeps_the_balance_of_the_classes(spark):
+    table = spark.range(1000).withColumn("waste_label", (F.col("id") < 305).cast("int"))
+    drawn = rows_of(sampling.stratified_sample(table, 101))
+    assert len(set(drawn)) == 101 and sum(label for _, label in drawn) == 31
+
+
 def test_the_price_sample_of_a_small_table_is_the_table(spark, awkward_dir):
     labeled = run_sql(awkward_dir, demand.BUILD_LABELED_DEMAND_SQL)
     expected = labeled.select(["id", "base_price", "checkout_price", "waste_label"])
