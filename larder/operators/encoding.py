@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions.numeric import finite_or_null
 from larder.operators.profiling import numeric_columns
 from larder.runtime.scratch import checkpointed
-from larder.runtime.small_data import broadcast_if_small, local_frame
+from larder.runtime.small_data import broadcast_if_small, collect_bounded, is_small, local_frame
 from larder.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
@@ -113,6 +113,14 @@ def value_counts(df: DataFrame, columns: Sequence[str], earliest: Sequence[str]
     ).where(F.col("value").isNotNull())
 
 
+def one_hot_features(train: DataFrame, limit: int, columns: Sequence[str] = CATEGORICAL_FEATURES) -> dict[str, int]:
+    """The one-hot ``feature_names`` in slot order, with their rows, for a model that has to hold them all."""
+    numeric = numeric_columns(train.select(*columns))
+    counts = collect_bounded(value_counts(train, columns), limit, "categories (see max_slots)")
+    counts.sort(key=lambda row: (columns.index(row[0]), float(row[1]) if row[0] in numeric else 0, row[1]))
+    return {f"{name}_{value}": n_rows for name, value, n_rows in counts}
+
+
 def standard_scale(df: DataFrame, scaling: Scaling, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns followed by a ``z_<feature>`` column for each scaled feature."""
     return df.select(*keep, *(scaling.z_score(name).alias(f"z_{name}") for name in scaling.columns))
@@ -142,13 +150,15 @@ def assemble_features(df: DataFrame, scaling: Scaling, vocabulary: Vocabulary, k
     The scaled features come first and are always listed. Each known categorical value adds a 1.
     """
     n_numeric = len(scaling.columns)
+    # The columns' tables are in memory together, so it is their combined size that must allow a broadcast.
+    may_broadcast = is_small(vocabulary.table)
     hot_slots = []
     for name, first_slot in vocabulary.first_slots(n_numeric).items():
         slots = vocabulary.table.where(F.col("column_name") == name).select(
             F.col("value").try_cast(df.schema[name].dataType).alias(name),
             (F.col("position") + first_slot).alias(f"_slot_{name}"),
         )
-        df = df.join(broadcast_if_small(slots, vocabulary.sizes[name]), name, "left")
+        df = df.join(F.broadcast(slots) if may_broadcast else slots, name, "left")
         hot_slots.append(F.coalesce(f"_slot_{name}", F.lit(-1)))
 
     z_scores = F.array(*map(scaling.z_score, scaling.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.numeric import is_missing
 from larder.functions.text import names_where
 from larder.runtime.scratch import checkpointed
-from larder.runtime.small_data import broadcast_if_small
+from larder.runtime.skew import lookup
 from larder.schemas import CENTER_ATTRIBUTES, LABEL, MEAL_ATTRIBUTES
 
 _ATTRIBUTES = (*MEAL_ATTRIBUTES, *CENTER_ATTRIBUTES)
@@ -66,7 +66,7 @@ def demand_history(requests: DataFrame, labeled: DataFrame) -> DataFrame:
         .dropna(subset=_PAIR_WEEK)
         .groupBy(*_PAIR_WEEK)
         .agg(
-            F.bool_or("is_request").alias("is_requested"),
+            F.count("is_request").alias("n_requests"),
             F.count(LABEL).alias("offerings"),
             F.sum(LABEL).alias("high_waste"),
             F.count("num_orders").alias("with_orders"),
@@ -83,11 +83,7 @@ def demand_history(requests: DataFrame, labeled: DataFrame) -> DataFrame:
         "mean_orders": F.try_divide(orders, with_orders),
         "high_waste_share": F.try_divide(high_waste, offerings),
     }
-    history = checkpointed(weekly.withColumns(summaries).where("is_requested").select(*_PAIR_WEEK, *summaries))
-    return (
-        requests.select("request_id", *_PAIR_WEEK)
-        .distinct()
-        .join(broadcast_if_small(history, history.count()), _PAIR_WEEK, "left")
-        .select("request_id", *summaries)
-        .fillna({"n_offerings": 0})
-    )
+    requested = weekly.withColumns(summaries).where(F.col("n_requests") > 0)
+    history = checkpointed(requested.select(*_PAIR_WEEK, "n_requests", *summaries))
+    answered = lookup(requests.select("request_id", *_PAIR_WEEK).distinct(), history, _PAIR_WEEK, "n_requests", "left")
+    return answered.select("request_id", *summaries).fillna({"n_offerings": 0})

@@ -10,7 +10,7 @@ from larder.functions.numeric import is_missing
 from larder.functions.text import names_where
 from larder.operators.features import with_discount
 from larder.operators.profiling import aggregate_per_column
-from larder.runtime.small_data import collect_bounded
+from larder.runtime.small_data import broadcast_if_small
 
 # The form's inclusive limits for its numeric inputs.
 RANGES = {
@@ -40,36 +40,19 @@ NUMERIC_DEFAULTS = {
     "region_code": 34,
 }
 
-# The choices that the form offers for its text inputs when they are not taken from the dimensions.
-STANDARD_CHOICES = {
-    "category": (
-        "Beverages",
-        "Biryani",
-        "Desert",
-        "Extras",
-        "Fish",
-        "Other Snacks",
-        "Pasta",
-        "Pizza",
-        "Rice Bowl",
-        "Salad",
-        "Sandwich",
-        "Seafood",
-        "Soup",
-        "Starters",
-    ),
-    "cuisine": ("Continental", "Indian", "Italian", "Thai"),
-    "center_type": ("TYPE_A", "TYPE_B", "TYPE_C"),
-}
-
-_MAX_CHOICES = 100_000
+# Up to this many choices are checked as a list in the plan, and more by a join.
+_MAX_LISTED_CHOICES = 10_000
+_TEXT_INPUTS = ("category", "cuisine", "center_type")
 
 
 @dataclass(frozen=True)
 class RequestForm:
-    """What a scoring request may contain, and what stands in for the inputs that it leaves out."""
+    """What a scoring request may contain, and what stands in for the inputs that it leaves out.
+
+    The ``choices`` of a text input are a list, or a table of one column of distinct values.
+    """
 
-    choices: Mapping[str, Sequence[str]] = field(default_factory=STANDARD_CHOICES.copy)
+    choices: Mapping[str, Sequence[str] | DataFrame]
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=RANGES.copy)
     numeric_defaults: Mapping[str, float] = field(default_factory=NUMERIC_DEFAULTS.copy)
 
@@ -79,27 +62,39 @@ class RequestForm:
         offered = meals.unpivot([], ["category", "cuisine"], "input", "choice").union(
             centers.unpivot([], ["center_type"], "input", "choice")
         )
-        choices = {name: [] for name in STANDARD_CHOICES}
-        for name, choice in sorted(collect_bounded(offered.dropna().distinct(), _MAX_CHOICES, "choices")):
-            choices[name].append(choice)
-        return cls(choices)
+        offered = offered.dropna().distinct()
+        listed = offered.take(_MAX_LISTED_CHOICES + 1)
+        if len(listed) > _MAX_LISTED_CHOICES:
+            return cls({name: offered.where(F.col("input") == name).select("choice") for name in _TEXT_INPUTS})
+        return cls({name: sorted(choice for of, choice in listed if of == name) for name in _TEXT_INPUTS})
 
     @property
     def defaults(self) -> dict[str, float | str | None]:
         """Each input's default. That of a text input is its first choice, if it has any."""
-        first_choices = {name: next(iter(values), None) for name, values in self.choices.items()}
-        return {**self.numeric_defaults, **first_choices}
+        return {**self.numeric_defaults, **{name: _first_choice(values) for name, values in self.choices.items()}}
 
-    def violations(self) -> dict[str, Column]:
-        """For each input, whether it breaks its rule. Null and NaN always do."""
+    def check(self, requests: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """The requests with any working columns, and whether each input breaks its rule. Null and NaN always do."""
         rules = {name: F.col(name).between(*limits) for name, limits in self.ranges.items()}
-        rules |= {name: F.col(name).isin(list(values)) for name, values in self.choices.items()}
-        return {name: ~F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
+        for name, values in self.choices.items():
+            if isinstance(values, DataFrame):
+                rules[name] = F.col(name) == F.col(f"_offered_{name}")
+                requests = requests.join(broadcast_if_small(values.toDF(f"_offered_{name}")), rules[name], "left")
+            else:
+                rules[name] = F.col(name).isin(list(values))
+        return requests, {name: ~F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
+
+
+def _first_choice(values: Sequence[str] | DataFrame) -> str | None:
+    if isinstance(values, DataFrame):
+        return values.agg(F.min(values.columns[0])).first()[0]
+    return next(iter(values), None)
 
 
 def validate_requests(requests: DataFrame, form: RequestForm) -> DataFrame:
     """Append ``violations``, the inputs that break their rule, and ``is_valid``. No request is dropped."""
-    checked = requests.withColumn("violations", names_where(form.violations()))
+    joined, violations = form.check(requests)
+    checked = joined.withColumn("violations", names_where(violations)).drop(*joined.columns[len(requests.columns) :])
     return checked.withColumn("is_valid", F.size("violations") == 0)
 
 
@@ -116,17 +111,18 @@ def prepare_requests(requests: DataFrame, form: RequestForm) -> DataFrame:
 
 def violation_counts(requests: DataFrame, form: RequestForm, by: Sequence[str] = ()) -> DataFrame:
     """For each group and input, the group's ``n_requests`` and the ``n_violations`` of that input's rule."""
+    joined, violations = form.check(requests)
     aggregates = {
         name: {"n_requests": F.count("*"), "n_violations": F.count_if(is_broken)}
-        for name, is_broken in form.violations().items()
+        for name, is_broken in violations.items()
     }
-    return aggregate_per_column(requests, aggregates, by)
+    return aggregate_per_column(joined, aggregates, by)
 
 
-def range_coverage(df: DataFrame, form: RequestForm) -> DataFrame:
+def range_coverage(df: DataFrame, ranges: Mapping[str, tuple[float, float]] = RANGES) -> DataFrame:
     """For each numeric input, the rows that are missing and those below, inside and above its range."""
     aggregates = {}
-    for name, (least, greatest) in form.ranges.items():
+    for name, (least, greatest) in ranges.items():
         value, missing = F.col(name), is_missing(df.schema[name])
         aggregates[name] = {
             "n_missing": F.count_if(missing),

@@ -138,7 +138,7 @@ GROUP BY request_id
 def form_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much real demand the request form's limits would refuse, rule by rule."""
     demand, centers = (read_table(spark, data_dir, name) for name in ("demand", "center_info"))
-    return request_form.range_coverage(attach(demand, centers, "center_id"), RequestForm())
+    return request_form.range_coverage(attach(demand, centers, "center_id"))
 
 
 FORM_RULE_COVERAGE_SQL = f"""

@@ -1,6 +1,8 @@
 """Joins and numberings that stay balanced when one key holds much of a table."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,16 +19,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, ho
     """Join ``rows`` to a ``table`` that has one row per key, with ``how`` 'inner' or 'left'.
 
     The table's column ``uses`` says about how many rows have each key, and is left out of the result. A small
-    table is broadcast. Of a large one only the hot keys are, and their rows stay out of the shuffle.
-    Both sides may be read more than once, so they should be cheap to read.
+    table is broadcast. Of a large one only the hot keys are, and their rows stay out of the shuffle, as do
+    rows with a null key. Both sides may be read more than once, so they should be cheap to read.
     """
     keys = list(keys)
     if is_small(table):
         return rows.join(F.broadcast(table.drop(uses)), keys, how)
     is_hot = F.col(uses) > (table.agg(F.sum(uses)).first()[0] or 0) / _HOT_ONE_IN
     hot = broadcast_if_small(table.where(is_hot).drop(uses))
-    cold = rows.join(hot.select(keys), keys, "left_anti").join(table.where(~is_hot).drop(uses), keys, how)
-    return rows.join(hot, keys).union(cold)
+    has_key = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+    cold = rows.where(has_key).join(hot.select(keys), keys, "left_anti")
+    joined = rows.join(hot, keys).union(cold.join(table.where(~is_hot).drop(uses), keys, how))
+    return joined.union(rows.where(~has_key).join(hot, keys, how)) if how == "left" else joined
 
 
 def with_row_tags(df: DataFrame, key: str, content: Sequence[str], name: str) -> DataFrame:

@@ -16,6 +16,9 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HEADER = ",".join(DEMAND_COLUMNS)
 
+# Choices for a request form that none of the tables below uses.
+OTHER_CHOICES = {"category": ["Beverages", "Tarts"], "cuisine": ["Highland"], "center_type": ["HUB"]}
+
 
 def at(hours: float) -> datetime:
     """An instant, counted in hours from midnight UTC on an arbitrary day."""
