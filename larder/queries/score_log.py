@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import metrics, presentation, score_log
+from larder.operators import metrics, presentation, ranking, score_log
 from larder.queries import shared_sql as sql
 from larder.sources.tables import read_dimensions, read_table
 
@@ -181,3 +181,23 @@ SELECT score_id, unnest(['Low Waste', 'High Waste']) AS class_name, model_name,
        unnest([1 - logged_p, logged_p]) AS probability
 FROM probabilities
 """
+
+
+def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each logged model ranks high-waste cases above the others: exact ROC area and average precision."""
+    judged = score_log.judged_scores(_log(spark, data_dir), *_MODEL, "logged_p")
+    return ranking.ranking_quality(judged, _MODEL, "logged_p", "actual")
+
+
+MODEL_RANKING_QUALITY_SQL = f"""
+WITH {sql.JUDGED},
+ranked AS (
+    SELECT model_name, actual,
+           (rank() OVER upwards + count(*) OVER upwards) / 2 AS mid_rank,
+           avg(actual) OVER (PARTITION BY model_name ORDER BY logged_p DESC) AS high_share
+    FROM judged WINDOW upwards AS (PARTITION BY model_name ORDER BY logged_p))
+SELECT model_name, count(*) FILTER (actual = 1) AS n_high, count(*) FILTER (actual = 0) AS n_low,
+       (sum(mid_rank * actual) - n_high * (n_high + 1) / 2) / nullif(n_high * n_low, 0) AS roc_auc,
+       avg(high_share) FILTER (actual = 1) AS average_precision
+FROM ranked GROUP BY model_name
+"""
