@@ -4,7 +4,6 @@ A recipe is needed, rather than an estimator, because settings depend on the num
 which differs from fold to fold.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,11 +15,15 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from larder.operators.sampling import SEED
 from larder.schemas import LABEL
 
-# Beyond this depth a tree's size follows the data instead of the depth limit. Spark ML steers a fit,
-# and ships its model, from a single thread, so such forests are grown as several independent blocks.
+# Trees cut a numeric feature at up to this many quantiles, less one.
+MAX_BINS = 128
+
+# Beyond this depth a tree's size follows its rows instead of the depth limit, and Spark ML grows trees in the
+# application. Such forests are therefore fitted on a bounded number of rows. They are also grown as several
+# independent blocks, because a single thread steers each fit.
 _SHALLOW_DEPTH = 12
-_MIN_DEEP_BLOCKS = 8
-_MAX_LEAVES_PER_BLOCK = 2_000_000
+_DEEP_BLOCKS = 8
+MAX_FIT_ROWS = 400_000
 
 # Makes the estimator for a whole model, or for some of a forest's trees.
 Block = Callable[[], Estimator]
@@ -33,12 +36,15 @@ class Classifier:
     Attributes:
         name: The model's name in reports.
         blocks: Gives the blocks for a number of training rows. Their probabilities are averaged.
-        rows_per_task: The fewest training rows that are worth a task of their own.
+        min_tasks: The fewest partitions that a block is fitted on.
+        max_fit_rows: The most rows that the fit sees, drawn from the training rows with their class balance.
+            ``None`` fits on all of them.
     """
 
     name: str
     blocks: Callable[[int], list[Block]]
-    rows_per_task: int
+    min_tasks: int
+    max_fit_rows: int | None = None
 
 
 def logistic_regression(c: float = 1.0, max_iter: int = 1000) -> Classifier:
@@ -49,25 +55,26 @@ def logistic_regression(c: float = 1.0, max_iter: int = 1000) -> Classifier:
         penalty = 1 / (c * n_rows)
         return [partial(LogisticRegression, labelCol=LABEL, regParam=penalty, standardization=False, maxIter=max_iter)]
 
-    return Classifier("Logistic Regression", blocks, rows_per_task=100_000)
+    return Classifier("Logistic Regression", blocks, min_tasks=4)
 
 
-def decision_tree(max_depth: int = 10, min_leaf: int = 10, max_bins: int = 64, seed: int = SEED) -> Classifier:
+def decision_tree(max_depth: int = 10, min_leaf: int = 10, max_bins: int = MAX_BINS, seed: int = SEED) -> Classifier:
     """A Gini tree. Numeric features are cut at up to ``max_bins - 1`` quantiles."""
 
     def blocks(n_rows: int) -> list[Block]:
         return [partial(DecisionTreeClassifier, **_tree_settings(max_depth, min_leaf, max_bins, seed))]
 
-    return Classifier("Decision Tree", blocks, rows_per_task=20_000)
+    return Classifier("Decision Tree", blocks, min_tasks=8)
 
 
 def random_forest(
     n_trees: int = 100,
     max_depth: int = 30,
     min_leaf: int = 1,
-    max_bins: int = 32,
+    max_bins: int = MAX_BINS,
     seed: int = SEED,
     smaller_sizes: Sequence[int] = (),
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> Classifier:
     """Gini trees on bootstrap samples; each split draws square-root-many encoded features.
 
@@ -75,10 +82,14 @@ def random_forest(
         max_depth: At most 30, the deepest that Spark ML grows.
         smaller_sizes: Tree counts at which a block must end, so that the first trees can also be
             scored as a forest of their own.
+        max_fit_rows: Bounds the rows, and so the size, of a forest deeper than 12. Shallower forests are bounded
+            by their depth, and see every training row.
     """
+    is_deep = max_depth > _SHALLOW_DEPTH
+    n_blocks = _DEEP_BLOCKS if is_deep else 1
+    ends = sorted({*smaller_sizes, *(n_trees * block // n_blocks for block in range(n_blocks + 1))})
 
     def blocks(n_rows: int) -> list[Block]:
-        ends = sorted({0, *smaller_sizes, *_block_ends(n_trees, max_depth, n_rows // min_leaf)})
         return [
             partial(
                 RandomForestClassifier,
@@ -90,7 +101,9 @@ def random_forest(
             for start, end in pairwise(ends)
         ]
 
-    return Classifier("Random Forest", blocks, rows_per_task=4_000)
+    if is_deep:
+        return Classifier("Random Forest", blocks, min_tasks=2, max_fit_rows=max_fit_rows)
+    return Classifier("Random Forest", blocks, min_tasks=8)
 
 
 def scoring_forest() -> Classifier:
@@ -98,9 +111,10 @@ def scoring_forest() -> Classifier:
     return random_forest(n_trees=100, max_depth=10, min_leaf=5)
 
 
-def untuned_classifiers() -> list[Classifier]:
+def untuned_classifiers(max_bins: int = MAX_BINS, max_fit_rows: int = MAX_FIT_ROWS) -> list[Classifier]:
     """The three models that training compares."""
-    return [logistic_regression(), decision_tree(), random_forest()]
+    forest = random_forest(max_bins=max_bins, max_fit_rows=max_fit_rows)
+    return [logistic_regression(), decision_tree(max_bins=max_bins), forest]
 
 
 def _tree_settings(max_depth: int, min_leaf: int, max_bins: int, seed: int) -> dict:
@@ -118,14 +132,6 @@ def _tree_settings(max_depth: int, min_leaf: int, max_bins: int, seed: int) -> d
     }
 
 
-def _block_ends(n_trees: int, max_depth: int, max_leaves: int) -> list[int]:
-    if max_depth <= _SHALLOW_DEPTH:
-        return [n_trees]
-    n_leaves = n_trees * min(max_leaves, 2**max_depth)
-    n_blocks = min(n_trees, max(_MIN_DEEP_BLOCKS, math.ceil(n_leaves / _MAX_LEAVES_PER_BLOCK)))
-    return [n_trees * block // n_blocks for block in range(1, n_blocks + 1)]
-
-
 def _output_columns(first_tree: int) -> dict[str, str]:
     """The first block keeps Spark ML's usual column names."""
     suffix = f"_from_{first_tree}" if first_tree else ""

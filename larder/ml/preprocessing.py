@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.operators.encoding import Scaling
 from larder.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -58,3 +60,17 @@ def slots_of(model: PipelineModel) -> list[Slot]:
     for name in CATEGORICAL_FEATURES:
         slots += [Slot(name, feature) for feature in one_hot if feature.startswith(f"{name}_")]
     return slots
+
+
+def encoded_inputs(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A row per input row and source ``column_name``, with the ``feature`` that it sets and to what ``value``.
+
+    A category's feature is null if it is null, and names no slot if the model has not seen it.
+    """
+    entries = [(name, F.lit(name), F.col(f"_number_{name}")) for name in NUMERIC_FEATURES]
+    entries += [(name, F.get("_categories", index), F.lit(1.0)) for index, name in enumerate(CATEGORICAL_FEATURES)]
+    records = [
+        F.struct(F.lit(name).alias("column_name"), feature.alias("feature"), value.alias("value"))
+        for name, feature, value in entries
+    ]
+    return model.stages[0].transform(df).select(*keep, F.inline(F.array(*records)))

@@ -14,6 +14,7 @@ from larder.schemas import PROMOTION_FLAGS
 
 SCENARIOS = ("as_is", "discount", "email", "homepage")
 LAST_WEEK = RANGES["week"][1]
+MAX_GRID_ROWS = 100_000_000
 
 
 def compare_remedies(model: PipelineModel, requests: DataFrame, price_factor: float = 0.9) -> DataFrame:
@@ -48,13 +49,21 @@ def usual_prices(demand: DataFrame, meals: DataFrame) -> DataFrame:
 
 
 def planning_grid(
-    model: PipelineModel, demand: DataFrame, meals: DataFrame, centers: DataFrame, week: int = LAST_WEEK
+    model: PipelineModel,
+    demand: DataFrame,
+    meals: DataFrame,
+    centers: DataFrame,
+    week: int = LAST_WEEK,
+    max_rows: int = MAX_GRID_ROWS,
 ) -> DataFrame:
     """The risk of every meal at every centre, unpromoted and at its usual price.
 
     The grid's size follows the two dimensions and not demand. Centres are hashed into groups and each
-    meal is offered to each group, so that building and scoring it is spread over the cluster.
+    meal is offered to each group, so that building and scoring it is spread over the cluster. A grid that
+    could exceed ``max_rows`` is refused before any of it is built.
     """
+    if (n_pairs := meals.count() * centers.count()) > max_rows:
+        raise ValueError(f"The planning grid would have up to {n_pairs:,} rows, but max_rows is {max_rows:,}.")
     n_groups = demand.sparkSession.sparkContext.defaultParallelism
     sites = centers.where(is_finite(F.col("op_area"))).withColumn("group", F.pmod(F.hash("center_id"), n_groups))
     menu = usual_prices(demand, meals).withColumn("group", F.explode(F.lit(list(range(n_groups)))))

@@ -1,28 +1,24 @@
 """Fitting classifiers, together with the preprocessing learnt from the same rows."""
 
+import logging
 import math
 import threading
-from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from larder.functions.waste import predicted_class
-from larder.ml.classifiers import Classifier
-from larder.ml.prediction import block_probability, n_votes, predict
+from larder.ml.classifiers import Block, Classifier
+from larder.ml.prediction import predict
 from larder.ml.preprocessing import FEATURES, preprocessing_stages
-from larder.operators.encoding import Scaling, Vocabulary, feature_names
+from larder.operators.encoding import Scaling, one_hot_features
 from larder.operators.features import model_rows
-from larder.operators.sampling import TICKET, with_tickets
+from larder.operators.sampling import TICKET, stratified_sample, with_tickets
 from larder.runtime.concurrency import map_concurrently
 from larder.runtime.scratch import persisted, written
-from larder.runtime.small_data import collect_bounded
 from larder.schemas import LABEL, PROMOTION_FLAGS
 
-Result = TypeVar("Result")
+logger = logging.getLogger(__name__)
 
 # Fits run side by side while a single one leaves cores idle, but never more than this many: each holds
 # a copy of its training rows on the cluster, and its growing model in the application.
@@ -30,7 +26,7 @@ MAX_CONCURRENT_FITS = 8
 _QUEUED_TASKS_PER_CORE = 2
 _fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
-# A model holds something for every slot of the encoded vector, so their number has to be model-sized.
+# A model holds something for every slot of the encoded vector, so by default their number has to be model-sized.
 MAX_SLOTS = 1_000_000
 
 # Trees find the cut points of a numeric slot in a sample of 10,000 rows, which could miss a category
@@ -39,11 +35,6 @@ _RARE_SHARE = 0.002
 
 # Growing trees takes about 2 kB per row, so this many rows make a partition of about 250 MB.
 _MAX_ROWS_PER_TASK = 125_000
-_MAX_TASKS = 200_000
-_TASKS_FOR_SMALL_DATA = 8
-
-# Votes are added up as whole numbers, so that the order of adding cannot make equal rows score differently.
-_PARTS_OF_A_VOTE = 2**40
 
 # Neighbouring rows then fall into the same tree nodes, whose counters stay in the processor's cache.
 _SIMILAR_ROWS_TOGETHER = (*PROMOTION_FLAGS, "meal_id", "center_id")
@@ -55,80 +46,51 @@ class TrainingSet:
     Args:
         rows: Usable, labelled rows with their tickets. They are read several times, so should be stored.
         standardize: False leaves numeric features in their own units, to which trees are indifferent.
+        max_slots: The most categories, of all columns together, that the application should hold.
     """
 
-    def __init__(self, rows: DataFrame, standardize: bool = True):
+    def __init__(self, rows: DataFrame, standardize: bool = True, max_slots: int = MAX_SLOTS):
         self.spark = rows.sparkSession
         self.rows = rows
-        scaling, vocabulary = map_concurrently(self.spark, lambda kind: kind.fit(rows), (Scaling, Vocabulary), 2)
+        steps = (lambda: Scaling.fit(rows), lambda: one_hot_features(rows, max_slots))
+        scaling, one_hot = map_concurrently(self.spark, lambda learn: learn(), steps, len(steps))
         if not scaling.n_rows:
             raise ValueError("There are no usable rows to train on.")
         self.n_rows = scaling.n_rows
+        self.preprocessing = preprocessing_stages(scaling if standardize else None, list(one_hot))
 
-        slots = sorted(collect_bounded(feature_names(scaling, vocabulary), MAX_SLOTS, "encoded features"))
-        one_hot = slots[len(scaling.columns) :]
-        self.preprocessing = preprocessing_stages(
-            scaling if standardize else None, [slot["feature"] for slot in one_hot]
-        )
-        rare = [{"idx": slot["slot"]} for slot in one_hot if slot["n_rows"] < _RARE_SHARE * self.n_rows]
-        self._slot_metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": {"binary": rare} if rare else {}}}
+        slot_rows = [self.n_rows] * len(scaling.columns) + list(one_hot.values())
+        rare = [{"idx": slot} for slot, n_rows in enumerate(slot_rows) if n_rows < _RARE_SHARE * self.n_rows]
+        self._slot_metadata = {"ml_attr": {"num_attrs": len(slot_rows), "attrs": {"binary": rare} if rare else {}}}
 
     @classmethod
-    def of_all(cls, labeled: DataFrame, standardize: bool = True) -> "TrainingSet":
+    def of_all(cls, labeled: DataFrame, standardize: bool = True, max_slots: int = MAX_SLOTS) -> "TrainingSet":
         """All usable rows of labelled demand, with nothing held out."""
-        return cls(written(with_tickets(model_rows(labeled)), "training-rows"), standardize)
+        return cls(written(with_tickets(model_rows(labeled)), "training-rows"), standardize, max_slots)
 
     @property
     def concurrency(self) -> int:
         """How many fits on rows of this size are worth running at once."""
-        n_cores = self.spark.sparkContext.defaultParallelism
-        tasks_per_fit = math.ceil(self.n_rows / _MAX_ROWS_PER_TASK)
-        return min(math.ceil(_QUEUED_TASKS_PER_CORE * n_cores / tasks_per_fit), MAX_CONCURRENT_FITS)
-
-    def fit(self, classifier: Classifier) -> PipelineModel:
-        """Preprocessing and fitted classifier as one model of stock Spark ML stages."""
-        return PipelineModel([*self.preprocessing, *self._fit_blocks(classifier, lambda block: block)])
-
-    def fit_predict(self, classifier: Classifier, rows: DataFrame) -> DataFrame:
-        """``predict(self.fit(classifier), rows)`` for rows with tickets, without keeping the model.
-
-        A deep forest grows with its data. Each of its blocks therefore writes its votes and is then
-        let go, so that the whole forest is never held in one place or sent to one task.
-        """
-        if len(classifier.blocks(self.n_rows)) == 1:
-            return predict(self.fit(classifier), rows)
-
-        keys = ["id", TICKET]
-        encoded = PipelineModel(self.preprocessing).transform(rows).select(*keys, FEATURES)
-
-        def vote(block: Model) -> DataFrame:
-            # Every task unpacks the block's trees, so the tasks are kept as few as in training.
-            scored = block.transform(encoded.coalesce(self._n_tasks(classifier)))
-            cast = F.lit(n_votes(block) * _PARTS_OF_A_VOTE)
-            for_high = F.rint(block_probability(block) * cast).cast("long")
-            return written(scored.select(*keys, for_high.alias("for_high"), cast.alias("cast")), "votes")
+        return _concurrency(self.rows, self.n_rows)
 
-        with persisted(encoded):
-            votes = reduce(DataFrame.union, self._fit_blocks(classifier, vote))
-        scores = votes.groupBy(*keys).agg((F.sum("for_high") / F.sum("cast")).alias("p_high"))
-        return rows.join(scores, keys).select(
-            *rows.columns, "p_high", predicted_class(F.col("p_high")).alias("prediction")
-        )
+    def n_fitted(self, classifier: Classifier) -> int:
+        """How many of the rows a fit of this classifier sees."""
+        return min(self.n_rows, classifier.max_fit_rows or self.n_rows)
 
-    def _n_tasks(self, classifier: Classifier) -> int:
-        """The partitions to train on. They shape the random draws, so they must not depend on the cluster."""
-        n_blocks = len(classifier.blocks(self.n_rows))
-        for_speed = min(self.n_rows / classifier.rows_per_task, _TASKS_FOR_SMALL_DATA / n_blocks)
-        for_memory = min(self.n_rows / _MAX_ROWS_PER_TASK, _MAX_TASKS)
-        return math.ceil(max(for_speed, for_memory))
+    def n_tasks(self, classifier: Classifier) -> int:
+        """The partitions to fit on. They shape the random draws, so they must not depend on the cluster."""
+        return _n_partitions(self.n_fitted(classifier), classifier)
 
-    def _fit_blocks(self, classifier: Classifier, finish: Callable[[Model], Result]) -> list[Result]:
-        """Fit each block on the encoded rows and pass it to ``finish``.
+    def fit(self, classifier: Classifier) -> PipelineModel:
+        """Preprocessing and fitted classifier as one model of stock Spark ML stages.
 
         Spark ML draws bootstrap weights by partition and position. Placing and ordering the rows by
         their content makes a fit repeatable, also where a lost partition is computed again.
         """
-        placed = self.rows.repartition(self._n_tasks(classifier), TICKET)
+        n_fitted = self.n_fitted(classifier)
+        logger.info("Fitting %s on %d of %d training rows.", classifier.name, n_fitted, self.n_rows)
+        rows = self.rows if n_fitted == self.n_rows else stratified_sample(self.rows, n_fitted)
+        placed = rows.repartition(self.n_tasks(classifier), TICKET)
         encoded = (
             PipelineModel(self.preprocessing)
             .transform(placed.sortWithinPartitions(*_SIMILAR_ROWS_TOGETHER, TICKET, "id"))
@@ -136,12 +98,31 @@ class TrainingSet:
             .withMetadata(FEATURES, self._slot_metadata)
         )
 
-        def fit_block(new_estimator: Callable[[], Estimator]) -> Result:
+        def fit_block(new_estimator: Block) -> Model:
             with _fit_slots:
-                return finish(new_estimator().fit(encoded))
+                return new_estimator().fit(encoded)
 
         with persisted(encoded):
-            return map_concurrently(self.spark, fit_block, classifier.blocks(self.n_rows), self.concurrency)
+            blocks = map_concurrently(self.spark, fit_block, classifier.blocks(n_fitted), _concurrency(rows, n_fitted))
+        return PipelineModel([*self.preprocessing, *blocks])
+
+    def fit_predict(self, classifier: Classifier, rows: DataFrame) -> DataFrame:
+        """Fit, then predict rows about as many as the training rows, in one pass without a shuffle."""
+        return predict(self.fit(classifier), self.packed(classifier, rows))
+
+    def packed(self, classifier: Classifier, rows: DataFrame) -> DataFrame:
+        """Such rows in few enough partitions to be worth scoring, since every task unpacks the whole model."""
+        return rows.coalesce(_n_partitions(self.n_rows, classifier))
+
+
+def _n_partitions(n_rows: int, classifier: Classifier) -> int:
+    return max(classifier.min_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+
+
+def _concurrency(rows: DataFrame, n_rows: int) -> int:
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks_per_fit = math.ceil(n_rows / _MAX_ROWS_PER_TASK)
+    return min(math.ceil(_QUEUED_TASKS_PER_CORE * n_cores / tasks_per_fit), MAX_CONCURRENT_FITS)
 
 
 def fit_pipelines(train: TrainingSet, classifiers: Sequence[Classifier]) -> dict[str, PipelineModel]:

@@ -1,16 +1,18 @@
 """Measuring classifiers on rows that they were not trained on."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 from typing import TypeVar
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.ml.classifiers import Classifier
-from larder.ml.training import MAX_CONCURRENT_FITS, TrainingSet
+from larder.ml.prediction import predict
+from larder.ml.training import MAX_CONCURRENT_FITS, MAX_SLOTS, TrainingSet
 from larder.operators.features import model_rows
-from larder.operators.metrics import f1, outcome_counts
+from larder.operators.metrics import REPORT_DIGITS, compare_models, cv_summary, f1, outcome_counts
 from larder.operators.sampling import N_FOLDS, SEED, TEST_SIZE, stratified_folds
 from larder.runtime.concurrency import map_concurrently
 from larder.runtime.small_data import local_frame
@@ -20,26 +22,36 @@ Result = TypeVar("Result")
 # Stands for the held-out rows wherever a fold is asked for.
 HELD_OUT = None
 
+_OUTCOMES = "model_name string, fold int, tp long, fp long, fn long, tn long"
+
 
 class Split:
     """Usable rows, dealt into a held-out set and the cross-validation folds of the training rows.
 
     Args:
         rows: The result of ``stratified_folds``, stored.
+        max_slots: Passed on to each ``TrainingSet``.
     """
 
-    def __init__(self, rows: DataFrame, n_folds: int = N_FOLDS):
+    def __init__(self, rows: DataFrame, n_folds: int = N_FOLDS, max_slots: int = MAX_SLOTS):
         self.spark = rows.sparkSession
         self.rows = rows
         self.folds = range(n_folds)
+        self._max_slots = max_slots
         self._training_sets: dict[int | None, TrainingSet] = {}
 
     @classmethod
     def of(
-        cls, labeled: DataFrame, test_size: float = TEST_SIZE, n_folds: int = N_FOLDS, seed: int = SEED
+        cls,
+        labeled: DataFrame,
+        test_size: float = TEST_SIZE,
+        n_folds: int = N_FOLDS,
+        seed: int = SEED,
+        max_slots: int = MAX_SLOTS,
     ) -> "Split":
         """Split the usable rows of labelled demand."""
-        return cls(stratified_folds(model_rows(labeled), k=n_folds, test_size=test_size, seed=seed), n_folds)
+        rows = stratified_folds(model_rows(labeled), k=n_folds, test_size=test_size, seed=seed)
+        return cls(rows, n_folds, max_slots)
 
     def test_rows(self, fold: int | None = HELD_OUT) -> DataFrame:
         """The rows of one fold, by default the held-out rows."""
@@ -49,7 +61,7 @@ class Split:
         """The training rows outside one fold, by default all. Their preprocessing is learnt only once."""
         if fold not in self._training_sets:
             is_training = F.col("fold").isNotNull() & ~F.col("fold").eqNullSafe(fold)
-            self._training_sets[fold] = TrainingSet(self.rows.where(is_training))
+            self._training_sets[fold] = TrainingSet(self.rows.where(is_training), max_slots=self._max_slots)
         return self._training_sets[fold]
 
     def run_fits(self, work: Callable[..., Result], trials: Sequence[tuple]) -> list[Result]:
@@ -79,10 +91,43 @@ def cross_validate(split: Split, classifiers: Sequence[Classifier]) -> DataFrame
     return _outcomes(split, classifiers, split.folds).select("*", f1())
 
 
+def holdout_scores(split: Split, outcomes: DataFrame, digits: int | None = REPORT_DIGITS) -> DataFrame:
+    """``n_train``, ``n_test``, accuracy, precision, recall and F1 for held-out outcome counts per ``model_name``."""
+    scores = compare_models(outcomes, ["model_name"], digits).withColumnRenamed("n_scores", "n_test")
+    n_train = F.lit(split.training_set().n_rows).cast("long").alias("n_train")
+    return scores.select("model_name", n_train, *scores.columns[1:])
+
+
+def scorecard(split: Split, classifiers: Sequence[Classifier]) -> DataFrame:
+    """Each classifier's ``holdout_scores`` beside its F1 on every fold, with their mean and deviation."""
+    outcomes = _outcomes(split, classifiers, [HELD_OUT, *split.folds])
+    folds = outcomes.where(F.col("fold").isNotNull()).select("model_name", "fold", f1())
+    fold_f1 = F.array_sort(F.collect_list(F.struct("fold", "f1_score")))["f1_score"].alias("fold_f1")
+    summary = cv_summary(folds, ["model_name"]).select(
+        "model_name", F.col("f1_mean").alias("cv_f1_mean"), F.col("f1_std").alias("cv_f1_std")
+    )
+    return (
+        holdout_scores(split, outcomes.where(F.col("fold").isNull()))
+        .join(folds.groupBy("model_name").agg(fold_f1), "model_name")
+        .join(summary, "model_name")
+    )
+
+
+def fitted_outcomes(split: Split, classifiers: Sequence[Classifier], models: Mapping[str, PipelineModel]) -> DataFrame:
+    """``holdout_outcomes`` of classifiers whose ``models``, by name, have been fitted on the training rows."""
+
+    def measure(classifier: Classifier) -> tuple:
+        predictions = predict(models[classifier.name], split.training_set().packed(classifier, split.test_rows()))
+        return classifier.name, HELD_OUT, *outcome_counts(predictions).first()
+
+    rows = map_concurrently(split.spark, measure, classifiers, MAX_CONCURRENT_FITS)
+    return local_frame(split.spark, rows, _OUTCOMES).drop("fold")
+
+
 def _outcomes(split: Split, classifiers: Sequence[Classifier], folds: Sequence[int | None]) -> DataFrame:
     def measure(fold: int | None, classifier: Classifier) -> tuple:
         predictions = split.training_set(fold).fit_predict(classifier, split.test_rows(fold))
         return classifier.name, fold, *outcome_counts(predictions).first()
 
     rows = split.run_fits(measure, list(product(folds, classifiers)))
-    return local_frame(split.spark, rows, "model_name string, fold int, tp long, fp long, fn long, tn long")
+    return local_frame(split.spark, rows, _OUTCOMES)

@@ -113,7 +113,8 @@ FROM demand JOIN meal_info USING (meal_id) WHERE category IS NOT NULL GROUP BY c
 
 def explore_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind every panel of the demand overview, written as one report with a price sample."""
-    return publish_overview(enrich(*read_star(spark, data_dir)), scratch_path(spark, "overview"))
+    panels, _ = publish_overview(enrich(*read_star(spark, data_dir)), scratch_path(spark, "overview"))
+    return panels
 
 
 EXPLORE_DEMAND_SQL = f"""

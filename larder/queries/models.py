@@ -13,19 +13,26 @@ from larder.ml.classifiers import (
 )
 from larder.ml.training import TrainingSet
 from larder.ml.tuning import grid_search
-from larder.ml.validation import Split, holdout_outcomes
+from larder.ml.validation import Split, holdout_outcomes, scorecard
+from larder.operators.features import usable_requests
 from larder.operators.labels import labeled_demand
 from larder.operators.metrics import confusion_matrix
 from larder.plans import training
 from larder.plans.search import ForestSearch
 from larder.runtime.scratch import scratch_path
-from larder.sources.tables import STAR_TABLES, read_star, table_path
+from larder.sources.csv_files import write_star_csv
+from larder.sources.tables import STAR_TABLES, read_star, read_table, table_path
 
 
 def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled_demand(*read_star(spark, data_dir))
 
 
+def _tuning_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    split = Split.of(_labeled(spark, data_dir))
+    return training.publish_tuning(split, grid_search(split), scratch_path(spark, "tuning"))
+
+
 def train_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job: profile, compare three classifiers, tune a forest, report and save it."""
     paths = (table_path(data_dir, name) for name in STAR_TABLES)
@@ -35,19 +42,19 @@ def train_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline's prediction for every training and held-out offering."""
     folder = scratch_path(spark, "logistic-holdout")
-    return training.predict_holdout(_labeled(spark, data_dir), logistic_regression(), folder)
+    return training.predict_holdout(read_star(spark, data_dir), logistic_regression(), folder)
 
 
 def decision_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth-limited tree's prediction for every training and held-out offering."""
     folder = scratch_path(spark, "tree-holdout")
-    return training.predict_holdout(_labeled(spark, data_dir), decision_tree(), folder)
+    return training.predict_holdout(read_star(spark, data_dir), decision_tree(), folder)
 
 
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untuned forest's prediction for every training and held-out offering."""
     folder = scratch_path(spark, "forest-holdout")
-    return training.predict_holdout(_labeled(spark, data_dir), random_forest(), folder)
+    return training.predict_holdout(read_star(spark, data_dir), random_forest(), folder)
 
 
 def holdout_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +69,31 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.publish_cross_validation(split, untuned_classifiers(), scratch_path(spark, "folds"))
 
 
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each untuned classifier's held-out scores beside the mean and deviation of its cross-validated F1."""
+    return scorecard(Split.of(_labeled(spark, data_dir)), untuned_classifiers())
+
+
+def fit_models_from_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the tables as CSV, and from those files alone infer their types and fit and test three models."""
+    folder = scratch_path(spark, "untyped-csv")
+    write_star_csv(read_star(spark, data_dir), folder)
+    return training.fit_from_untyped_csv(spark, *(f"{folder}/{name}" for name in STAR_TABLES)).report
+
+
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's parameter grid scored by cross-validated F1, with the winner refitted and tested."""
-    split = Split.of(_labeled(spark, data_dir))
-    return training.publish_tuning(split, grid_search(split), scratch_path(spark, "tuning"))["candidates"]
+    return _tuning_reports(spark, data_dir)["candidates"]
+
+
+def tuned_forest_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned forest's held-out precision, recall, F1 and support per class, with accuracy and averages."""
+    return _tuning_reports(spark, data_dir)["class_report"]
+
+
+def tuned_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty encoded features that matter most to the tuned forest, with its size and depth."""
+    return _tuning_reports(spark, data_dir)["importances"]
 
 
 def resume_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +125,12 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.publish_coefficients(_labeled(spark, data_dir), scratch_path(spark, "coefficients"))
 
 
+def explain_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each request is risky: how far each input moves its log-odds under the logistic model."""
+    model = TrainingSet.of_all(_labeled(spark, data_dir)).fit(logistic_regression())
+    return explain.contributions(model, usable_requests(read_table(spark, data_dir, "score_requests")), ["request_id"])
+
+
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision tree on all usable demand as rules in original units, with the offerings at each node."""
     model = TrainingSet.of_all(_labeled(spark, data_dir), standardize=False).fit(decision_tree())

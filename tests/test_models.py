@@ -1,5 +1,6 @@
 """Classifiers against brute-force versions and on held-out rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.ml import explain
 from larder.ml.backtest import weekly_backtest
 from larder.ml.classifiers import decision_tree, logistic_regression, random_forest, scoring_forest
-from larder.ml.prediction import first_trees, predict
+from larder.ml.prediction import blocks_of, first_trees, predict
 from larder.ml.preprocessing import slots_of
 from larder.ml.training import TrainingSet, fit_pipelines
 from larder.ml.tuning import FoldScore, ForestGrid, rank_candidates
@@ -42,6 +43,7 @@ def result_of(spark, learnable_dir):
         models.random_forest_holdout,
         models.logistic_regression_holdout,
         models.logistic_coefficients,
+        models.explain_request_risk,
         models.forest_feature_importance,
         models.decision_tree_holdout,
         models.decision_tree_rules,
@@ -92,6 +94,21 @@ def test_logistic_coefficients_minimise_the_objective(result_of, rows):
     assert reached == pytest.approx(brute_force.logistic_objective(features, rows.waste_label, best), rel=1e-4)
 
 
+def test_contributions_add_up_to_the_log_odds_of_the_exact_optimum(result_of, rows, learnable_dir):
+    found = result_of(models.explain_request_risk)
+    contributions = found.pivot(index="request_id", columns="column_name", values="contribution")
+    p_high, (intercept,) = found.groupby("request_id").p_high.max(), set(found.intercept)
+    np.testing.assert_allclose(brute_force.sigmoid(intercept + contributions.sum(axis=1)), p_high, atol=1e-12)
+
+    requests = brute_force.usable(brute_force.read(learnable_dir, "score_requests")).drop_duplicates("request_id")
+    weights = brute_force.logistic_optimum(brute_force.encode(rows, rows), rows.waste_label)
+    exact = brute_force.encode(requests.set_index("request_id").sort_index(), rows).assign(intercept=1.0) * weights
+    assert contributions.shape == (len(requests), 14)
+    assert np.abs(p_high - brute_force.sigmoid(exact.sum(axis=1))).max() < 0.005
+    np.testing.assert_allclose(contributions.checkout_price, exact.checkout_price, atol=0.05)
+    assert (contributions.loc[122, list(CATEGORICAL_FEATURES)] == 0).all()
+
+
 def test_a_tree_gives_the_share_of_high_waste_in_each_leaf(result_of, rows):
     result = checked_holdout(result_of(models.decision_tree_holdout), rows)
     leaves = result[~result.is_test].groupby("p_high").waste_label.agg(["mean", "size"])
@@ -124,6 +141,31 @@ def test_a_deep_forest_that_may_cut_anywhere_learns_its_training_rows_by_heart(s
     assert (result.prediction == result.waste_label).mean() > 0.99
 
 
+def test_a_deep_forest_fitted_on_a_bounded_draw_scores_every_row_without_a_shuffle(split):
+    train, forest = split.training_set(), random_forest(16, max_fit_rows=200)
+    assert (train.n_fitted(forest), train.n_fitted(decision_tree())) == (200, train.n_rows)
+    assert train.n_tasks(forest) > 1
+    assert {block.summary.predictions.count() for block in blocks_of(train.fit(forest))} == {200}
+
+    predictions = train.fit_predict(forest, split.rows)
+    assert not re.search("Exchange|Join", predictions._jdf.queryExecution().executedPlan().toString())
+    result = predictions.toPandas()
+    assert len(result) == split.rows.count()
+    assert (result.prediction == result.waste_label)[result.fold.isna()].mean() > 0.8
+
+
+def test_the_layout_of_a_forest_follows_its_settings_and_not_its_rows(spark):
+    def layout(n_rows: int) -> list[tuple]:
+        return [(block().getNumTrees(), block().getSeed()) for block in random_forest().blocks(n_rows)]
+
+    assert layout(10) == layout(10**12)
+
+
+def test_the_bound_on_categories_is_the_callers(split):
+    with pytest.raises(ValueError, match="at most 5 categories"):
+        TrainingSet(split.rows, max_slots=5)
+
+
 def test_default_settings(spark):
     blocks = [block() for block in random_forest().blocks(10**5)]
     assert sum(block.getNumTrees() for block in blocks) == 100
