@@ -101,3 +101,9 @@ def describe(df: DataFrame) -> DataFrame:
     else:
         summary = summary.withColumns(dict.fromkeys(QUARTILES, nothing))
     return summary.select("column_name", "n_missing", "n_values", *STATISTICS)
+
+
+def content_fingerprint(df: DataFrame) -> str:
+    """A short text that changes with the rows and column names of a table, but not with the order of its rows."""
+    n_rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"

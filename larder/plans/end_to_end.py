@@ -1,8 +1,11 @@
 """From raw demand files to scored requests in one run that can be restarted."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 
 from larder.ml.tuning import ForestGrid
+from larder.operators.profiling import content_fingerprint
 from larder.operators.request_form import RequestForm
 from larder.plans.ingest import DemandArchive
 from larder.plans.labeling import publish_labeled_demand
@@ -23,13 +26,14 @@ def files_to_scores(
     """Load the files, label their offerings, tune and save a forest, then validate and score all requests.
 
     Every step stores its result under ``folder``. A rerun loads no file twice and repeats no finished
-    fit. Training is tied to the state of the archive, so it begins afresh only when new files have come.
+    fit. Training begins afresh when new files have come, or a dimension or the grid has changed.
     """
     spark = files.sparkSession
     archive = DemandArchive(spark, f"{folder}/archive")
     archive.load(files)
 
-    search = ForestSearch(spark, f"{folder}/search/after-{archive.next_version()}-loads")
+    setup = hashlib.sha256(repr((grid.settings(), content_fingerprint(meals), content_fingerprint(centers))).encode())
+    search = ForestSearch(spark, f"{folder}/search/after-{archive.next_version()}-loads-{setup.hexdigest()[:16]}")
     if not search.is_started():
         labeled = publish_labeled_demand(Star(archive.offerings(), meals, centers), f"{folder}/labeled")
         search.start(labeled, grid)

@@ -1,5 +1,7 @@
 """Storing labelled demand, and keeping stored labels current as corrections arrive."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +43,25 @@ def label_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable.keeping_latest(spark, f"{folder}/labels", ["id"], ["revision"])
 
 
+def _announce(spark: SparkSession, folder: str, revision: int, threshold: float | None) -> None:
+    """Publish the threshold of a revision of the labels, which also marks its changes as reported."""
+    tables = {"threshold": threshold_table(spark, threshold), "revision": local_frame(spark, [(revision,)], "n long")}
+    publish_tables(folder, tables)
+
+
+def label_changes(spark: SparkSession, folder: str, revision: int) -> DataFrame:
+    """The changes that one run of ``refresh_labels`` made, by the ``revision`` that it gave its rows."""
+    return read_published(spark, f"{folder}/revisions/{revision}", "changes")
+
+
 def store_labels(demand: DataFrame, folder: str) -> None:
     """Start the label table from demand, and publish the threshold beside it."""
     spark, threshold = demand.sparkSession, median_threshold(demand)
     table = label_table(spark, folder)
     labels = waste_label(original_versions(demand.select("id", "num_orders")), threshold)
-    table.replace(labels.withColumn("revision", F.lit(table.next_version())))
-    publish_tables(folder, {"threshold": threshold_table(spark, threshold)})
+    revision = table.next_version()
+    table.replace(labels.withColumn("revision", F.lit(revision)))
+    _announce(spark, folder, revision, threshold)
 
 
 def refresh_labels(updates: DataFrame, folder: str) -> DataFrame:
@@ -56,6 +70,9 @@ def refresh_labels(updates: DataFrame, folder: str) -> DataFrame:
     The result has a row for each offering that is new or changes its label. Its ``cause`` is 'new',
     'orders' if its own count changed, or 'threshold' if the median moved past it. Only the rows that
     change are written.
+
+    The list and the threshold are stored under the revision before the labels are touched. If a run stops after
+    changing them, the next one reports its list too.
     """
     spark = updates.sparkSession
     table = label_table(spark, folder)
@@ -74,6 +91,17 @@ def refresh_labels(updates: DataFrame, folder: str) -> DataFrame:
     threshold = median_threshold(compared.select("new.num_orders"))
     relabeled = compared.withColumn("new_label", is_high_waste(F.col("new.num_orders"), threshold).cast("int"))
     label_changed = ~F.col("old_label").eqNullSafe(F.col("new_label"))
+    cause = (
+        F.when(F.col("old_label").isNull(), "new")
+        .when(F.col("old.num_orders").eqNullSafe(F.col("new.num_orders")), "threshold")
+        .otherwise("orders")
+    )
+    revision = table.next_version()
+    record = {
+        "changes": relabeled.where(label_changed).select("id", "old_label", "new_label", cause.alias("cause")),
+        "threshold": threshold_table(spark, threshold),
+    }
+    publish_tables(f"{folder}/revisions/{revision}", record)
     table.upsert(
         relabeled.where(label_changed | ~F.col("old").eqNullSafe(F.col("new"))).select(
             "id",
@@ -81,14 +109,10 @@ def refresh_labels(updates: DataFrame, folder: str) -> DataFrame:
             "new.update_id",
             "new.changed_at",
             F.col("new_label").alias(LABEL),
-            F.lit(table.next_version()).alias("revision"),
+            F.lit(revision).alias("revision"),
         )
     )
-    publish_tables(folder, {"threshold": threshold_table(spark, threshold)})
 
-    cause = (
-        F.when(F.col("old_label").isNull(), "new")
-        .when(F.col("old.num_orders").eqNullSafe(F.col("new.num_orders")), "threshold")
-        .otherwise("orders")
-    )
-    return relabeled.where(label_changed).select("id", "old_label", "new_label", cause.alias("cause"))
+    unreported = range(read_published(spark, folder, "revision").first()[0] + 1, revision + 1)
+    _announce(spark, folder, revision, threshold)
+    return reduce(DataFrame.union, (label_changes(spark, folder, number) for number in unreported))
