@@ -11,15 +11,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import queries
+from larder.ml.classifiers import MAX_FIT_ROWS, untuned_classifiers
+from larder.ml.persistence import save_model
+from larder.ml.training import MAX_SLOTS
 from larder.ml.tuning import ForestGrid
 from larder.operators.labels import labeled_demand
 from larder.operators.request_form import RequestForm
+from larder.plans.consolidation import consolidate_demand
 from larder.plans.corrections import merge_updates
 from larder.plans.end_to_end import files_to_scores
 from larder.plans.ingest import ingest_files
-from larder.plans.scoring import score_requests
+from larder.plans.scoring import answer_forms, score_requests
 from larder.plans.search import ForestSearch
-from larder.plans.training import train_and_publish
+from larder.plans.training import fit_from_untyped_csv, train_and_publish
 from larder.runtime.session import build_session
 from larder.sources.csv_files import read_delivered_files
 from larder.sources.inputs import INPUT_FORMATS, read_input, read_inputs
@@ -38,6 +42,7 @@ _TABLE_OPTIONS = {
 _PATH_OPTIONS = {
     **_TABLE_OPTIONS,
     "files": "a folder of CSV files as the centres deliver them",
+    "deliveries": "a Parquet table with a row per delivered file",
     "inbox": "the folder in which the stream's Parquet files arrive",
     "model": "the folder of a saved model",
     "output": "the folder that the job keeps its results in",
@@ -56,7 +61,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _grid(args: argparse.Namespace) -> ForestGrid:
-    return ForestGrid(args.trees, args.depths, args.min_leaf)
+    return ForestGrid(args.trees, args.depths, args.min_leaf, args.max_bins)
 
 
 def _dimensions(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
@@ -67,15 +72,22 @@ def _dimensions(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFram
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile and label demand, compare classifiers, tune a forest, and save the reports and the model."""
     paths = (args.demand, args.meals, args.centers)
-    return train_and_publish(spark, *paths, args.output, args.format, grid=_grid(args))
+    classifiers = untuned_classifiers(args.max_bins, args.max_fit_rows)
+    return train_and_publish(spark, *paths, args.output, args.format, classifiers, _grid(args), args.max_slots)
+
+
+def _fit_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Infer the types of three CSV inputs, fit the untuned classifiers and save each under its name."""
+    models, report = fit_from_untyped_csv(spark, args.demand, args.meals, args.centers)
+    for name, model in models.items():
+        save_model(spark, model, f"{args.output}/{name}")
+    return report
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Tune and save a forest. Run it again after a stop, and it continues where it was."""
+    """Tune and save a forest. Run it again on the same inputs after a stop, and it continues where it was."""
     search = ForestSearch(spark, args.output)
-    if not search.is_started():
-        star = read_inputs(spark, args.demand, args.meals, args.centers, args.format)
-        search.start(labeled_demand(*star), _grid(args))
+    search.start(labeled_demand(*read_inputs(spark, args.demand, args.meals, args.centers, args.format)), _grid(args))
     search.resume()
     return search.scores()
 
@@ -86,6 +98,18 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return score_requests(spark, args.model, args.requests, args.output, form, args.format)
 
 
+def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fill the gaps of requests with the form's defaults and answer them with a saved model."""
+    form = RequestForm.from_dimensions(*_dimensions(spark, args))
+    return answer_forms(spark, args.model, args.requests, args.output, form, args.format)
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Combine stored demand, delivered files and corrections into one labelled row per offering."""
+    paths = (args.demand, args.deliveries, args.updates, args.meals, args.centers)
+    return consolidate_demand(spark, *paths, args.output, args.format)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new delivered files into a typed table, setting bad files and lines aside."""
     return ingest_files(read_delivered_files(spark, args.files), args.output)
@@ -152,24 +176,30 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def add_command(name: str, run: Callable, paths: Sequence[str], tunes: bool = False):
+    def add_command(name: str, run: Callable, paths: Sequence[str], tunes: bool = False, only_csv: bool = False):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATH_OPTIONS[path])
         if "inbox" in paths:
             command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
-        if _TABLE_OPTIONS.keys() & paths:
+        if _TABLE_OPTIONS.keys() & paths and not only_csv:
             command.add_argument("--format", choices=INPUT_FORMATS, default="parquet", help="of the tables read")
         if tunes:
             command.add_argument("--trees", type=int, nargs="+", default=ForestGrid.n_trees, help="sizes to try")
             command.add_argument("--depths", type=int, nargs="+", default=ForestGrid.max_depths, help="to try")
             command.add_argument("--min-leaf", type=int, default=ForestGrid.min_leaf, help="rows in a leaf")
+            command.add_argument("--max-bins", type=int, default=ForestGrid.max_bins, help="per numeric feature")
         return command
 
-    add_command("train", _train, ["demand", "meals", "centers", "output"], tunes=True)
+    train = add_command("train", _train, ["demand", "meals", "centers", "output"], tunes=True)
+    train.add_argument("--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="that the untuned forest is fitted on")
+    train.add_argument("--max-slots", type=int, default=MAX_SLOTS, help="categories that a model may hold")
+    add_command("fit-csv", _fit_csv, ["demand", "meals", "centers", "output"], only_csv=True)
     add_command("search", _search, ["demand", "meals", "centers", "output"], tunes=True)
     add_command("score", _score, ["model", "requests", "meals", "centers", "output"])
+    add_command("answer", _answer, ["model", "requests", "meals", "centers", "output"])
+    add_command("consolidate", _consolidate, ["demand", "deliveries", "updates", "meals", "centers", "output"])
     add_command("ingest", _ingest, ["files", "output"])
     add_command("merge", _merge, ["demand", "updates", "output"])
     add_command("run", _run, ["files", "meals", "centers", "requests", "output"], tunes=True)

@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.text import percentage
 from larder.functions.waste import predicted_class
 from larder.ml.classifiers import Classifier, scoring_forest
 from larder.ml.persistence import load_model, save_model
@@ -12,8 +13,9 @@ from larder.ml.training import TrainingSet
 from larder.operators.features import usable_requests
 from larder.operators.joins import enrich
 from larder.operators.labels import labeled_demand, median_threshold, waste_label
-from larder.operators.presentation import recommend_action, risk_class
-from larder.operators.request_form import RequestForm, validate_requests
+from larder.operators.presentation import input_summary, probability_breakdown, recommend_action, risk_class
+from larder.operators.request_form import RequestForm, prepare_requests, validate_requests
+from larder.runtime.scratch import written
 from larder.schemas import INPUT_COLUMNS
 from larder.sources.inputs import read_input
 from larder.sources.stored import KeyedTable, publish_tables
@@ -53,6 +55,39 @@ def score_requests(
     return publish_tables(output, tables)["scores"]
 
 
+def answer_forms(
+    spark: SparkSession,
+    model_path: str,
+    requests_path: str,
+    output: str,
+    form: RequestForm,
+    input_format: str = "parquet",
+) -> DataFrame:
+    """Fill the gaps of all requests with the form's defaults and answer them with the saved model.
+
+    Every request that is usable once filled is answered, even outside the form's limits. Publishes, in place of an
+    earlier run's, the ``answers`` with a row per request and class, each request's suggested ``actions`` and the
+    ``summaries`` of its filled inputs, and the ``broken_limits`` of all requests. Returns the answers as written.
+    """
+    model = load_model(spark, model_path)
+    requests = read_input(spark, requests_path, "score_requests", input_format).select("request_id", *INPUT_COLUMNS)
+    checked = validate_requests(prepare_requests(requests.distinct(), form), form)
+    scored = written(predict_proba(model, checked), "answered-forms")
+
+    answered = risk_class(scored.where(F.col("p_high").isNotNull()))
+    answers = probability_breakdown(answered, ["request_id", "n_defaulted", "risk_class"])
+    shown = percentage(F.col("probability")).alias("shown_pct")
+    tables = {
+        "answers": answers.select("request_id", "class_name", "n_defaulted", "probability", shown, "risk_class"),
+        "actions": recommend_action(answered).select("request_id", "risk_class", "advice"),
+        "summaries": input_summary(answered),
+        "broken_limits": scored.where(~F.col("is_valid")).select(
+            "request_id", "violations", F.col("p_high").isNotNull().alias("is_answered")
+        ),
+    }
+    return publish_tables(output, tables)["answers"]
+
+
 def save_and_verify(model: PipelineModel, model_path: str, requests: DataFrame) -> DataFrame:
     """Save a model, load it again, and score each usable request with both: ``p_high``, ``p_reloaded``."""
     spark = requests.sparkSession

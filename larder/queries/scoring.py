@@ -7,7 +7,7 @@ from larder.ml.scenarios import compare_remedies, planning_grid
 from larder.operators.request_form import RequestForm
 from larder.operators.versions import corrected_demand
 from larder.plans.end_to_end import files_to_scores
-from larder.plans.scoring import refresh_scores, save_and_verify, score_requests, train_scoring_model
+from larder.plans.scoring import answer_forms, refresh_scores, save_and_verify, score_requests, train_scoring_model
 from larder.runtime.scratch import scratch_path, written
 from larder.sources.tables import read_dimensions, read_star, read_table, table_path
 
@@ -21,6 +21,14 @@ def score_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(spark, f"{folder}/model", requests_path, f"{folder}/scored", form)
 
 
+def answer_request_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a forest, then fill each request's gaps and give it its class and both percentages."""
+    star, folder = read_star(spark, data_dir), scratch_path(spark, "answers")
+    save_model(spark, train_scoring_model(star), f"{folder}/model")
+    form = RequestForm.from_dimensions(star.meals, star.centers)
+    return answer_forms(spark, f"{folder}/model", table_path(data_dir, "score_requests"), f"{folder}/answered", form)
+
+
 def files_to_scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One restartable run from raw demand files, through a tuned forest, to a score for every request."""
     return files_to_scores(

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.plans.consolidation import consolidate_demand
 from larder.plans.corrections import merge_updates, receipt_batches
 from larder.plans.labeling import refresh_labels, store_labels
 from larder.queries import shared_sql as sql
 from larder.runtime.scratch import scratch_path
-from larder.sources.tables import read_table
+from larder.schemas import DEMAND_COLUMNS
+from larder.sources.tables import read_table, table_path
 
 
 def merge_demand_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,26 @@ SELECT DISTINCT id, waste_label AS old_label, new_label,
             ELSE 'threshold' END AS cause
 FROM relabeled LEFT JOIN labeled USING (id) WHERE waste_label IS DISTINCT FROM new_label
 """
+
+
+def consolidate_demand_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current, labelled row per offering, from stored demand, delivered files and corrections together."""
+    tables = ("demand", "demand_files", "demand_updates", "meal_info", "center_info")
+    paths = (table_path(data_dir, name) for name in tables)
+    return consolidate_demand(spark, *paths, output=scratch_path(spark, "consolidated"))
+
+
+CONSOLIDATE_DEMAND_SOURCES_SQL = f"""
+WITH {sql.ACCEPTED_LINES}, {sql.LATEST_UPDATES},
+latest_lines AS (
+    SELECT {", ".join(DEMAND_COLUMNS)} FROM accepted_lines
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1),
+offerings AS (
+    SELECT {", ".join(DEMAND_COLUMNS)}, 'update' AS source FROM latest_updates
+    UNION ALL SELECT *, 'file' FROM latest_lines ANTI JOIN latest_updates USING (id)
+    UNION ALL
+    SELECT DISTINCT *, 'demand' FROM demand ANTI JOIN latest_updates USING (id) ANTI JOIN latest_lines USING (id))
+SELECT {", ".join(sql.JOINED_COLUMNS)},
+       coalesce(num_orders <= (SELECT median(num_orders) FROM offerings), false)::INT AS waste_label, source
+FROM offerings LEFT JOIN meal_info USING (meal_id) LEFT JOIN center_info USING (center_id)
+"""

@@ -13,12 +13,15 @@ from larder.ml.prediction import predict_proba
 from larder.ml.scenarios import SCENARIOS, compare_remedies, planning_grid
 from larder.operators.request_form import RequestForm
 from larder.operators.versions import corrected_demand
-from larder.plans.scoring import refresh_scores, save_and_verify, score_requests
+from larder.plans.scoring import answer_forms, refresh_scores, save_and_verify, score_requests
 from larder.queries.requests import VALIDATE_REQUESTS_SQL
 from larder.sources.stored import read_published
 from larder.sources.tables import read_star, read_table, table_path
 from tests import brute_force
 from tests.comparison import rows_of, run_sql
+from tests.made_up import OTHER_CHOICES
+
+OTHER_FORM = RequestForm(OTHER_CHOICES)
 
 
 @pytest.fixture(scope="module")
@@ -59,17 +62,18 @@ def test_a_reloaded_model_scores_the_same_and_survives_a_failed_save(spark, mode
     assert len(load_model(spark, str(tmp_path)).stages) == len(model.stages)
 
 
-def test_scoring_without_a_model_says_to_train_first(spark, learnable_dir, tmp_path):
+@pytest.mark.parametrize("job", [score_requests, answer_forms])
+def test_scoring_without_a_model_says_to_train_first(spark, learnable_dir, tmp_path, job):
     requests_path = table_path(learnable_dir, "score_requests")
     with pytest.raises(ModelNotFoundError, match="Train first"):
-        score_requests(spark, f"{tmp_path}/model", requests_path, f"{tmp_path}/out", RequestForm())
+        job(spark, f"{tmp_path}/model", requests_path, f"{tmp_path}/out", OTHER_FORM)
 
 
 def test_the_scoring_job_scores_valid_requests_and_sets_the_others_apart(
     spark, learnable_dir, model, model_path, requests, tmp_path
 ):
     output, requests_path = str(tmp_path), table_path(learnable_dir, "score_requests")
-    assert not by_request(score_requests(spark, model_path, requests_path, output, RequestForm())).is_valid.any()
+    assert not by_request(score_requests(spark, model_path, requests_path, output, OTHER_FORM)).is_valid.any()
 
     paths = {"model": model_path, "requests": requests_path, "output": output}
     paths |= {"meals": table_path(learnable_dir, "meal_info"), "centers": table_path(learnable_dir, "center_info")}
@@ -137,3 +141,31 @@ def test_retraining_replaces_the_model_and_upserts_the_scores(spark, learnable_d
     assert (after.class_changed == ((after.p_old > 0.5) != (after.p_high > 0.5))).all()
     saved = load_model(spark, f"{folder}/model")
     np.testing.assert_allclose(after.p_high, probabilities(saved, rescored).dropna())
+
+
+def test_forms_are_filled_and_answered_even_out_of_range(spark, learnable_dir, model, model_path, requests, tmp_path):
+    tables = {"requests": "score_requests", "meals": "meal_info", "centers": "center_info"}
+    options = [f"--{option}={table_path(learnable_dir, name)}" for option, name in tables.items()]
+    assert main(["answer", f"--model={model_path}", f"--output={tmp_path}", *options]) == 0
+    answers, actions, summaries, broken = (
+        by_request(read_published(spark, str(tmp_path), name))
+        for name in ("answers", "actions", "summaries", "broken_limits")
+    )
+
+    high, low = (answers[answers.class_name == name] for name in ("High Waste", "Low Waste"))
+    assert list(high.index) == list(low.index) == list(actions.index) == [*range(124), 125]
+    assert high.n_defaulted[[121, 122, 123, 125]].tolist() == [0, 6, 1, 2]
+    filled = requests.fillna({"week": 30, "checkout_price": 136.0, "op_area": 4.0, "category": ""})
+    np.testing.assert_allclose(high.probability.drop(122), probabilities(model, filled).drop([122, 124]))
+    np.testing.assert_allclose(high.probability + low.probability, 1)
+    assert answers.shown_pct.tolist() == [f"{100 * p:.1f}%" for p in answers.probability]
+    assert (low.risk_class == "High Waste").equals(high.probability > 0.5)
+    assert (actions.advice == "standard_fulfilment").equals(high.probability <= 0.5)
+    assert len(summaries) == 14 * 125 and ["Checkout Price", "£136.00"] in summaries.loc[123].to_numpy().tolist()
+    assert list(broken.violations[122]) == ["category", "center_type", "homepage_featured"]
+    assert broken.is_answered.to_dict() == {122: True, 124: False}
+
+
+def test_an_oversized_planning_grid_is_refused(spark, learnable_dir, model):
+    with pytest.raises(ValueError, match="up to 45 rows"):
+        planning_grid(model, *read_star(spark, learnable_dir), max_rows=44)

@@ -4,13 +4,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from larder.cli import main
 from larder.operators.joins import enrich
 from larder.operators.versions import corrected_demand
 from larder.plans import corrections, labeling, reports
 from larder.queries import demand as demand_queries
-from larder.queries.updates import MERGE_DEMAND_UPDATES_SQL
+from larder.queries.files import REJECTED_LINES_BY_FILE_SQL
+from larder.queries.updates import CONSOLIDATE_DEMAND_SOURCES_SQL, MERGE_DEMAND_UPDATES_SQL, RELABEL_AFTER_UPDATES_SQL
 from larder.sources.stored import read_published
-from larder.sources.tables import Star, read_star, read_table
+from larder.sources.tables import Star, read_star, read_table, table_path
 from tests.comparison import assert_same_table, rows_of, run_sql
 
 
@@ -62,6 +64,35 @@ def test_labels_refreshed_in_steps_equal_labels_made_afresh(spark, awkward_dir,
     assert rows_of(stored) == sorted(zip(merged.id, merged.num_orders <= threshold))
 
 
+@pytest.mark.parametrize("failing_step", ["KeyedTable.upsert", "_announce"])
+def test_a_refresh_that_stops_loses_no_change(awkward_dir, demand, updates, tmp_path, monkeypatch, failing_step):
+    def crash(*args):
+        raise ConnectionError("crash made up for the test")
+
+    labeling.store_labels(demand, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(f"{labeling.__name__}.{failing_step}", crash)
+        labeling.refresh_labels(updates, str(tmp_path))
+    assert_same_table(labeling.refresh_labels(updates, str(tmp_path)), run_sql(awkward_dir, RELABEL_AFTER_UPDATES_SQL))
+
+
+def test_consolidating_again_gives_the_same_table_with_its_threshold_and_quarantine(spark, awkward_dir, tmp_path):
+    tables = {"deliveries": "demand_files", "updates": "demand_updates", "meals": "meal_info", "centers": "center_info"}
+    tables["demand"] = "demand"
+    options = [f"--{option}={table_path(awkward_dir, name)}" for option, name in tables.items()]
+    for _ in range(2):
+        assert main(["consolidate", f"--output={tmp_path}", *options]) == 0
+
+    folder, expected = str(tmp_path), run_sql(awkward_dir, CONSOLIDATE_DEMAND_SOURCES_SQL)
+    assert_same_table(read_published(spark, folder, "labeled_demand"), expected)
+    assert set(expected["source"].to_pylist()) == {"demand", "file", "update"}
+    assert labeling.stored_threshold(spark, folder) == expected.to_pandas().num_orders.median()
+    without_id = run_sql(awkward_dir, "SELECT DISTINCT *, 'missing_id' AS reason FROM demand_updates WHERE id IS NULL")
+    assert_same_table(read_published(spark, folder, "rejected_updates"), without_id)
+    rejected = run_sql(awkward_dir, REJECTED_LINES_BY_FILE_SQL).select(["file_id", "reason"])
+    assert_same_table(read_published(spark, folder, "rejected_lines").select("file_id", "reason").distinct(), rejected)
+
+
 def test_labelled_demand_is_stored_with_its_threshold_under_clean_names(spark, awkward_dir, tmp_path):
     folder = str(tmp_path)
     star = read_star(spark, awkward_dir)
