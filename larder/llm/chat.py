@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.llm.chat_layouts import STANDARD_LAYOUTS, Layout, with_canonical_turns
+from larder.runtime.scratch import written
+from larder.runtime.small_data import broadcast_if_small
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 256
@@ -88,15 +90,30 @@ def format_chats(
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """(``conv_id``, ``part``, ``turns``) from a table with one (``conv_id``, ``turn``, ``role``, ``text``) per turn.
 
-    A part covers ``turns_per_part`` turn numbers, so an endless conversation is spread over many rows, whose
-    formatted texts follow one another. Every row is a turn, repeated ones too. Ties go by role and then text,
-    and rows without a number come last, in a null part. A null role or text is empty, and a null id is one
-    conversation. All other columns are ignored.
+    A part covers ``turns_per_part`` turn numbers, so an endless conversation is spread over many rows. Where numbers
+    repeat so often that a part would be overfull, each of its turns is a part of its own. Sorted by ``part``, the
+    formatted texts follow one another.
+
+    Every row is a turn, repeated ones too. Ties go by role and then text, and rows without a number come last.
+    A null role or text is empty, and a null id is one conversation. All other columns are ignored.
     """
+    number = F.col("turn")
+    stretch = F.struct("conv_id", number.isNull().alias("is_last"), F.floor(number / turns_per_part).alias("index"))
     turn = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    in_order = F.array_sort(F.collect_list(F.struct(F.col("turn").alias("number"), turn.alias("turn"))))
-    return rows.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
-        in_order["turn"].alias("turns")
+    placed = rows.select(stretch.alias("stretch"), F.struct(number.alias("number"), turn.alias("turn")).alias("place"))
+
+    def gathered(some: DataFrame) -> DataFrame:
+        part = F.struct("stretch", F.lit(None).cast(placed.schema["place"].dataType).alias("place"))
+        in_order = some.groupBy("stretch").agg(F.array_sort(F.collect_list("place"))["turn"].alias("turns"))
+        return in_order.select("stretch.conv_id", part.alias("part"), "turns")
+
+    overfull = written(placed.groupBy("stretch").count().where(F.col("count") > turns_per_part), "overfull-parts")
+    if not (n_overfull := overfull.count()):
+        return gathered(placed)
+    overfull = broadcast_if_small(overfull, n_overfull)
+    apart = placed.join(overfull, "stretch", "left_semi")
+    return gathered(placed.join(overfull, "stretch", "left_anti")).union(
+        apart.select("stretch.conv_id", F.struct("stretch", "place"), F.array("place.turn"))
     )
 
 
@@ -135,5 +152,5 @@ def audit_digests(formatted: DataFrame) -> DataFrame:
         F.coalesce(masked_text(text, F.col("loss_spans")), F.lit("")).alias("loss"),
         F.coalesce(F.length(text), F.lit(0)).alias("n_chars"),
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(digest_conversations, schema)

@@ -82,11 +82,13 @@ def test_digests_of_conversations_in_parts_are_those_of_their_rows_in_order(fram
         None: [(0, "user", "no id")],
         1: [(turn, ["user", "assistant"][turn % 2], f"é{turn}") for turn in range(-3, 20)],
         2: [(0, None, None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "user", ""), (None, "assistant", "z")],
+        3: [(-1, "user", "a"), (0, "user", "b"), *[(1, "assistant", "copy")] * 50, (1, "user", "c"), (9, "user", "d")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in chats.items() for turn in turns]
 
     def digests(rows):
         parts = gather_turns(with_clashing_columns(frame(ROWS, rows)), turns_per_part=4)
+        assert parts.where("size(turns) > 4").isEmpty()
         return rows_of(audit_digests(format_chats(parts.withColumn("record", F.to_json(F.struct("turns"))))))
 
     for found, (conv_id, turns) in zip(digests(rows[::-1]), chats.items(), strict=True):
