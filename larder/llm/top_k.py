@@ -49,8 +49,6 @@ class _Block(NamedTuple):
         vectors = np.zeros((len(lists), width), values.dtype)
         vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = values
         squares = np.square(vectors, dtype=float).sum(axis=1)
-        if vectors.dtype == np.int64 and squares.max() >= 2**61:
-            raise OverflowError("These vectors are too long for their scores to fit in 64 bits.")
         return cls(table["id"].to_numpy(), vectors, squares, [summarize(vectors, n) for n in SEGMENT_LENGTHS])
 
     def part(self, start: int, end: int) -> "_Block":
@@ -95,6 +93,11 @@ def _exact_scores(queries: _Block, candidates: _Block, pairs: tuple[np.ndarray,
 
 def _search(queries: _Block, candidates: _Block, k: int, metric: Metric) -> pa.Table:
     """The best ``k`` candidates of each query. The first stretches are short, to set a bar quickly."""
+    lengths = np.sqrt([queries.squares.max(), candidates.squares.max()])
+    highest_score = lengths.prod() if metric == "inner_product" else lengths.sum() ** 2
+    if queries.vectors.dtype == np.int64 and highest_score * (1 + _SLACK) >= 2**63:
+        raise OverflowError("These vectors are too long for their scores to fit in 64 bits.")
+
     owners, ids, scores = np.empty(0, np.intp), candidates.ids[:0], np.empty(0, queries.vectors.dtype)
     to_beat, start = np.full(len(queries.ids), -np.inf), 0
     while start < len(candidates.ids):
