@@ -11,6 +11,7 @@ from itertools import pairwise
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 
 from larder.operators.sampling import SEED
 from larder.schemas import LABEL
@@ -62,7 +63,7 @@ def decision_tree(max_depth: int = 10, min_leaf: int = 10, max_bins: int = MAX_B
     """A Gini tree. Numeric features are cut at up to ``max_bins - 1`` quantiles."""
 
     def blocks(n_rows: int) -> list[Block]:
-        return [partial(DecisionTreeClassifier, **_tree_settings(max_depth, min_leaf, max_bins, seed))]
+        return [partial(DecisionTreeClassifier, impurity="gini", **_tree_settings(max_depth, min_leaf, max_bins, seed))]
 
     return Classifier("Decision Tree", blocks, min_tasks=8)
 
@@ -92,11 +93,10 @@ def random_forest(
     def blocks(n_rows: int) -> list[Block]:
         return [
             partial(
-                RandomForestClassifier,
+                _deep_block(start) if is_deep else _shallow_block(start),
                 numTrees=end - start,
                 featureSubsetStrategy="sqrt",
                 **_tree_settings(max_depth, min_leaf, max_bins, seed + (start << 32)),
-                **_output_columns(start),
             )
             for start, end in pairwise(ends)
         ]
@@ -120,7 +120,6 @@ def untuned_classifiers(max_bins: int = MAX_BINS, max_fit_rows: int = MAX_FIT_RO
 def _tree_settings(max_depth: int, min_leaf: int, max_bins: int, seed: int) -> dict:
     return {
         "labelCol": LABEL,
-        "impurity": "gini",
         "maxDepth": max_depth,
         "minInstancesPerNode": min_leaf,
         "maxBins": max_bins,
@@ -132,7 +131,17 @@ def _tree_settings(max_depth: int, min_leaf: int, max_bins: int, seed: int) -> d
     }
 
 
-def _output_columns(first_tree: int) -> dict[str, str]:
+def _shallow_block(first_tree: int) -> Block:
     """The first block keeps Spark ML's usual column names."""
     suffix = f"_from_{first_tree}" if first_tree else ""
-    return {f"{name}Col": name + suffix for name in ("rawPrediction", "probability", "prediction")}
+    columns = {f"{name}Col": name + suffix for name in ("rawPrediction", "probability", "prediction")}
+    return partial(RandomForestClassifier, impurity="gini", **columns)
+
+
+def _deep_block(first_tree: int) -> Block:
+    """Gini trees in the form of a regression on the 0/1 label, whose variance is half its Gini impurity.
+
+    The splits are therefore the same, and the prediction is the trees' mean leaf share of label 1. Spark sends a
+    regression forest to each executor once, whereas every single task would unpack a classification forest.
+    """
+    return partial(RandomForestRegressor, impurity="variance", predictionCol=f"share_from_{first_tree}")

@@ -5,25 +5,30 @@ from itertools import accumulate
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.waste import is_usable, predicted_class
 from larder.operators.features import with_discount
 
+FittedBlock = ProbabilisticClassificationModel | RandomForestRegressionModel
 
-def blocks_of(model: PipelineModel) -> list[ProbabilisticClassificationModel]:
+
+def blocks_of(model: PipelineModel) -> list[FittedBlock]:
     """The classifier stages of a model: one, or one for each block of a forest."""
-    return [stage for stage in model.stages if isinstance(stage, ProbabilisticClassificationModel)]
+    return [stage for stage in model.stages if isinstance(stage, FittedBlock)]
 
 
-def n_votes(block: ProbabilisticClassificationModel) -> int:
+def n_votes(block: FittedBlock) -> int:
     """How much a block counts in its model: its number of trees, or 1."""
-    return block.getNumTrees if isinstance(block, RandomForestClassificationModel) else 1
+    return block.getNumTrees if isinstance(block, RandomForestClassificationModel | RandomForestRegressionModel) else 1
 
 
-def block_probability(block: ProbabilisticClassificationModel) -> Column:
+def block_probability(block: FittedBlock) -> Column:
     """The probability of high waste in rows that the block has transformed; 0 if it never saw that class."""
+    if isinstance(block, RandomForestRegressionModel):
+        return F.col(block.getPredictionCol())
     return F.coalesce(F.get(vector_to_array(block.getProbabilityCol()), 1), F.lit(0.0))
 
 

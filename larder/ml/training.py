@@ -79,7 +79,7 @@ class TrainingSet:
 
     def n_tasks(self, classifier: Classifier) -> int:
         """The partitions to fit on. They shape the random draws, so they must not depend on the cluster."""
-        return _n_partitions(self.n_fitted(classifier), classifier)
+        return max(classifier.min_tasks, math.ceil(self.n_fitted(classifier) / _MAX_ROWS_PER_TASK))
 
     def fit(self, classifier: Classifier) -> PipelineModel:
         """Preprocessing and fitted classifier as one model of stock Spark ML stages.
@@ -107,16 +107,8 @@ class TrainingSet:
         return PipelineModel([*self.preprocessing, *blocks])
 
     def fit_predict(self, classifier: Classifier, rows: DataFrame) -> DataFrame:
-        """Fit, then predict rows about as many as the training rows, in one pass without a shuffle."""
-        return predict(self.fit(classifier), self.packed(classifier, rows))
-
-    def packed(self, classifier: Classifier, rows: DataFrame) -> DataFrame:
-        """Such rows in few enough partitions to be worth scoring, since every task unpacks the whole model."""
-        return rows.coalesce(_n_partitions(self.n_rows, classifier))
-
-
-def _n_partitions(n_rows: int, classifier: Classifier) -> int:
-    return max(classifier.min_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+        """Fit, then predict ``rows`` in one pass without a shuffle."""
+        return predict(self.fit(classifier), rows)
 
 
 def _concurrency(rows: DataFrame, n_rows: int) -> int:

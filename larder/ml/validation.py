@@ -113,14 +113,13 @@ def scorecard(split: Split, classifiers: Sequence[Classifier]) -> DataFrame:
     )
 
 
-def fitted_outcomes(split: Split, classifiers: Sequence[Classifier], models: Mapping[str, PipelineModel]) -> DataFrame:
-    """``holdout_outcomes`` of classifiers whose ``models``, by name, have been fitted on the training rows."""
+def fitted_outcomes(split: Split, models: Mapping[str, PipelineModel]) -> DataFrame:
+    """``holdout_outcomes`` of named models that have already been fitted on the training rows."""
 
-    def measure(classifier: Classifier) -> tuple:
-        predictions = predict(models[classifier.name], split.training_set().packed(classifier, split.test_rows()))
-        return classifier.name, HELD_OUT, *outcome_counts(predictions).first()
+    def measure(name: str) -> tuple:
+        return name, HELD_OUT, *outcome_counts(predict(models[name], split.test_rows())).first()
 
-    rows = map_concurrently(split.spark, measure, classifiers, MAX_CONCURRENT_FITS)
+    rows = map_concurrently(split.spark, measure, models, MAX_CONCURRENT_FITS)
     return local_frame(split.spark, rows, _OUTCOMES).drop("fold")
 
 

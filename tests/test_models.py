@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from larder.ml import explain
 from larder.ml.backtest import weekly_backtest
 from larder.ml.classifiers import decision_tree, logistic_regression, random_forest, scoring_forest
-from larder.ml.prediction import blocks_of, first_trees, predict
+from larder.ml.prediction import first_trees, predict
 from larder.ml.preprocessing import slots_of
 from larder.ml.training import TrainingSet, fit_pipelines
 from larder.ml.tuning import FoldScore, ForestGrid, rank_candidates
@@ -141,13 +142,18 @@ def test_a_deep_forest_that_may_cut_anywhere_learns_its_training_rows_by_heart(s
     assert (result.prediction == result.waste_label).mean() > 0.99
 
 
-def test_a_deep_forest_fitted_on_a_bounded_draw_scores_every_row_without_a_shuffle(split):
+def test_a_deep_forest_fitted_on_a_bounded_draw_scores_every_row_without_a_shuffle(split, monkeypatch):
     train, forest = split.training_set(), random_forest(16, max_fit_rows=200)
     assert (train.n_fitted(forest), train.n_fitted(decision_tree())) == (200, train.n_rows)
-    assert train.n_tasks(forest) > 1
-    assert {block.summary.predictions.count() for block in blocks_of(train.fit(forest))} == {200}
+    partition_sizes, fit = [], RandomForestRegressor.fit
 
+    def recording(estimator, rows):
+        partition_sizes.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording)
     predictions = train.fit_predict(forest, split.rows)
+    assert {(sum(sizes), len(sizes)) for sizes in partition_sizes} == {(200, 2)}
     assert not re.search("Exchange|Join", predictions._jdf.queryExecution().executedPlan().toString())
     result = predictions.toPandas()
     assert len(result) == split.rows.count()
