@@ -20,7 +20,7 @@ from larder.runtime.scratch import written
 from larder.runtime.small_data import broadcast_if_small
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-TURNS_PER_PART = 256
+MAX_GATHERED_TURNS = 1000
 
 _TURN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -87,42 +87,34 @@ def format_chats(
     return canonical.withColumns({"formatted": render(F.col("turns")), "loss_spans": loss_spans(F.col("turns"))})
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def gather_turns(rows: DataFrame, max_turns: int = MAX_GATHERED_TURNS) -> DataFrame:
     """(``conv_id``, ``part``, ``turns``) from a table with one (``conv_id``, ``turn``, ``role``, ``text``) per turn.
 
-    A part covers ``turns_per_part`` turn numbers, so an endless conversation is spread over many rows. Where numbers
-    repeat so often that a part would be overfull, each of its turns is a part of its own. Sorted by ``part``, the
-    formatted texts follow one another.
+    A conversation becomes one row, whose ``part`` is null. One of more than ``max_turns`` is not gathered: each of
+    its turns stays a row, and sorted by ``part`` their formatted texts follow one another.
 
     Every row is a turn, repeated ones too. Ties go by role and then text, and rows without a number come last.
     A null role or text is empty, and a null id is one conversation. All other columns are ignored.
     """
-    number = F.col("turn")
-    stretch = F.struct("conv_id", number.isNull().alias("is_last"), F.floor(number / turns_per_part).alias("index"))
     turn = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    placed = rows.select(stretch.alias("stretch"), F.struct(number.alias("number"), turn.alias("turn")).alias("place"))
-
-    def gathered(some: DataFrame) -> DataFrame:
-        part = F.struct("stretch", F.lit(None).cast(placed.schema["place"].dataType).alias("place"))
-        in_order = some.groupBy("stretch").agg(F.array_sort(F.collect_list("place"))["turn"].alias("turns"))
-        return in_order.select("stretch.conv_id", part.alias("part"), "turns")
-
-    overfull = written(placed.groupBy("stretch").count().where(F.col("count") > turns_per_part), "overfull-parts")
-    if not (n_overfull := overfull.count()):
-        return gathered(placed)
-    overfull = broadcast_if_small(overfull, n_overfull)
-    apart = placed.join(overfull, "stretch", "left_semi")
-    return gathered(placed.join(overfull, "stretch", "left_anti")).union(
-        apart.select("stretch.conv_id", F.struct("stretch", "place"), F.array("place.turn"))
-    )
+    place = F.struct(F.col("turn").isNull().alias("is_last"), F.col("turn").alias("number"), turn.alias("turn"))
+    placed = rows.select("conv_id", place.alias("part"))
+
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = broadcast_if_small(written(lengths.where(F.col("count") > max_turns), "long-conversations"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    gathered = placed.join(long_ids, is_long, "left_anti").groupBy("conv_id")
+    gathered = gathered.agg(F.array_sort(F.collect_list("part"))["turn"].alias("turns"))
+    apart = placed.join(long_ids, is_long, "left_semi").withColumn("turns", F.array("part.turn"))
+    return apart.unionByName(gathered, allowMissingColumns=True)
 
 
 def audit_digests(formatted: DataFrame) -> DataFrame:
-    """Read formatted parts back, and sum up each ``conv_id`` so that it can be held against its source.
+    """Read the formatted rows of ``gather_turns`` back, and digest each ``conv_id`` for checking against its source.
 
     ``turns_sha256`` covers the role, a line break, the text and a line break of each of its ``n_turns``.
-    ``loss_sha256`` and ``loss_chars`` cover the text under the mask. The parts stream through the digests in order,
-    so no conversation is held whole.
+    ``loss_sha256`` and ``loss_chars`` cover the text under the mask. A conversation that comes in parts streams
+    through the digests in order, and is never held whole. The others are not shuffled.
     """
     schema = StructType.fromDDL(f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, {_DIGESTS}")
     arrow_type = pa.struct(to_arrow_schema(schema))
@@ -130,9 +122,9 @@ def audit_digests(formatted: DataFrame) -> DataFrame:
     def digest(conv_id, parts: Iterator[dict]) -> tuple:
         turns, loss, n_turns, loss_chars, n_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
         for part in parts:
-            turns.update("".join(part["lines"]).encode())
+            turns.update(part["lines"].encode())
             loss.update(part["loss"].encode())
-            n_turns += len(part["lines"])
+            n_turns += part["n_turns"]
             loss_chars += len(part["loss"])
             n_chars += part["n_chars"]
         return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
@@ -143,14 +135,18 @@ def audit_digests(formatted: DataFrame) -> DataFrame:
         while some := list(islice(digests, _DIGESTS_AT_ONCE)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_type))
 
-    text, line_break = F.col("formatted"), F.lit("\n")
-    lines = F.transform(read_turns(text), lambda turn: F.concat(turn["role"], line_break, turn["text"], line_break))
-    read_back = formatted.select(
+    text, line_break = F.coalesce("formatted", F.lit("")), F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], line_break, turn["text"], line_break))
+    read_back = formatted.withColumn("turns", read_turns(text)).select(
         "conv_id",
         "part",
-        F.coalesce(lines, F.array()).alias("lines"),
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
         F.coalesce(masked_text(text, F.col("loss_spans")), F.lit("")).alias("loss"),
-        F.coalesce(F.length(text), F.lit(0)).alias("n_chars"),
+        F.length(text).alias("n_chars"),
+    )
+    whole = read_back.where(F.col("part").isNull()).select(
+        "conv_id", "n_turns", F.sha2("lines", 256), F.length("loss"), F.sha2("loss", 256), "n_chars"
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest_conversations, schema)
+    parts = read_back.where(F.col("part").isNotNull()).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return parts.mapInArrow(digest_conversations, schema).union(whole)

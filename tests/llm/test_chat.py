@@ -77,7 +77,7 @@ def test_other_columns_stay_and_same_named_ones_are_replaced(frame):
     assert [(row[2 : 2 + len(CLASHING_NAMES)], row.turns) for row in found] == [(CLASHING_NAMES, EXCHANGE)] * 2
 
 
-def test_digests_of_conversations_in_parts_are_those_of_their_rows_in_order(frame):
+def test_digests_of_whole_and_split_conversations_are_those_of_their_rows_in_order(frame):
     chats = {
         None: [(0, "user", "no id")],
         1: [(turn, ["user", "assistant"][turn % 2], f"é{turn}") for turn in range(-3, 20)],
@@ -87,8 +87,8 @@ def test_digests_of_conversations_in_parts_are_those_of_their_rows_in_order(fram
     rows = [(conv_id, *turn) for conv_id, turns in chats.items() for turn in turns]
 
     def digests(rows):
-        parts = gather_turns(with_clashing_columns(frame(ROWS, rows)), turns_per_part=4)
-        assert parts.where("size(turns) > 4").isEmpty()
+        parts = gather_turns(with_clashing_columns(frame(ROWS, rows)), max_turns=5)
+        assert parts.where("size(turns) > 5").isEmpty()
         return rows_of(audit_digests(format_chats(parts.withColumn("record", F.to_json(F.struct("turns"))))))
 
     for found, (conv_id, turns) in zip(digests(rows[::-1]), chats.items(), strict=True):
