@@ -33,6 +33,7 @@ from larder.llm.training_sample import bounded_sample
 UNDETERMINED = "und"
 MAX_FIT_ROWS = 4000
 MAX_FIT_BYTES = 6 * 2**20
+MAX_LANGUAGES = 256
 
 # A text is labelled as consecutive chains of at most this many words.
 CHAIN_WORDS = 128
@@ -223,17 +224,18 @@ def fit_language_model(
     label: str = "lang",
     max_rows: int = MAX_FIT_ROWS,
     max_bytes: int = MAX_FIT_BYTES,
+    max_languages: int = MAX_LANGUAGES,
     steps_per_language: int = 60,
     seed: int = 42,
 ) -> LanguageModel:
-    """Learn the languages named in the column ``label`` from the column ``text``.
+    """Learn the languages named in the column ``label``, at most ``max_languages``, from the column ``text``.
 
     The fit sees at most ``max_rows`` whole texts, of at most ``max_bytes`` together, and repeated texts once.
     Rows without a label or without a letter teach nothing, and all other columns are ignored. An empty table
     gives a model that knows no language.
     """
-    texts = defaultdict(list)
-    for example in bounded_sample(docs.select(F.col(label).alias("label"), "text"), max_rows, max_bytes, seed):
+    labelled, texts = docs.select(F.col(label).alias("label"), "text"), defaultdict(list)
+    for example in bounded_sample(labelled, max_rows, max_bytes, seed, max_languages):
         texts[example.label].append(example.text)
     letter_table = _letter_table()
     corpora = {name: _Words.of(letter_table[code_points(" ".join(["", *own, ""]))]) for name, own in texts.items()}

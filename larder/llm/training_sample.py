@@ -20,15 +20,15 @@ class Example(NamedTuple):
     weight: float
 
 
-def bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int) -> list[Example]:
+def bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int, max_labels: int = 2) -> list[Example]:
     """Draw distinct, whole texts from (``label``, ``text``) rows: at most ``max_rows``, of ``max_bytes`` in all.
 
     Every label gets an equal part of both bounds, so rare labels are not crowded out. A text larger than its
     label's part is never drawn. Rows without a label are skipped, and a null text counts as empty. The draw
-    follows a seeded hash of the text, not the table's layout.
+    follows a seeded hash of the text, not the table's layout. More than ``max_labels`` different labels are an error.
     """
     labelled = labelled.where(F.col("label").isNotNull()).select("label", F.coalesce("text", F.lit("")).alias("text"))
-    totals = dict(collect_bounded(labelled.groupBy("label").count(), max_rows, "labels"))
+    totals = dict(collect_bounded(labelled.groupBy("label").count(), min(max_labels, max_rows), "labels"))
     if not totals:
         return []
     row_quota, byte_quota = max_rows // len(totals), max_bytes // len(totals)
