@@ -1,39 +1,50 @@
-"""Inference in a linear-chain conditional random field, for many chains at once."""
+"""Inference in a linear-chain conditional random field, for many chains of any length at once."""
 
 import numpy as np
 
 from larder.llm.arrays import starts_of
 
+# Messages set out from places this far apart, so that one long chain is vectorised as well as many short ones.
+_STRETCH = 32
+
+# Messages that differ by no more than this many rounding errors are the same.
+_ROUNDINGS = 64
+
+
+def _messages(potentials: np.ndarray, is_first: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """What all earlier positions of its chain say about each position's label, up to a factor.
+
+    All stretches are passed through side by side, each as if nothing came before it. Each pass then runs on into
+    the following stretches and corrects their messages, until it finds one that is already right.
+    """
+    messages, tolerance = np.ones_like(potentials), _ROUNDINGS * np.finfo(potentials.dtype).eps
+    at, n_steps = np.arange(1, len(is_first), _STRETCH), 0
+    while len(at):
+        beliefs = messages.take(at - 1, axis=1) * potentials.take(at - 1, axis=1)
+        sent = np.where(is_first[at], 1, moves.T @ (beliefs / beliefs.sum(axis=0)))
+        goes_on = at + 1 < len(is_first)
+        if n_steps >= _STRETCH:
+            goes_on &= (np.abs(sent - messages.take(at, axis=1)) > tolerance * sent).any(axis=0)
+        messages[:, at] = sent
+        at, n_steps = at[goes_on] + 1, n_steps + 1
+    return messages
+
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each label at each position, and the expected number of each transition.
 
     ``scores[label, position]`` covers chains of the given ``lengths``, laid end to end, and
-    ``transitions[a, b]`` scores label b following label a. All chains advance together, longest first, so that
-    those still running are always a prefix.
+    ``transitions[a, b]`` scores label b following label a. A chain may be empty.
     """
-    longest_first = np.argsort(-lengths, kind="stable")
-    firsts = starts_of(lengths)[longest_first]
-    n_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-    positions = np.concatenate([firsts[:n_chains] + step for step, n_chains in enumerate(n_running)])
-    potentials = np.split(np.exp(scores - scores.max(axis=0)).take(positions, axis=1), np.cumsum(n_running)[:-1], 1)
-    moves = np.exp(transitions - transitions.max())
-
-    forward, totals = [], []
-    for potential in potentials:
-        reached = potential * (moves.T @ forward[-1][:, : potential.shape[1]]) if forward else potential
-        totals.append(reached.sum(axis=0))
-        forward.append(reached / totals[-1])
-
-    posteriors, pairs = [forward[-1]], np.zeros_like(moves)
-    backward = np.ones_like(forward[-1])
-    for step in range(len(forward) - 1, 0, -1):
-        message = potentials[step] * backward / totals[step]
-        backward = np.ones_like(forward[step - 1])
-        backward[:, : n_running[step]] = moves @ message
-        pairs += forward[step - 1][:, : n_running[step]] @ message.T
-        posteriors.append(forward[step - 1] * backward)
-
-    marginals = np.empty_like(scores)
-    marginals[:, positions] = np.hstack(posteriors[::-1])
-    return marginals, pairs * moves
+    potentials, moves = np.exp(scores - scores.max(axis=0)), np.exp(transitions - transitions.max())
+    is_first = np.zeros(scores.shape[1], bool)
+    is_first[starts_of(lengths)[lengths > 0]] = True
+    is_last = np.roll(is_first, -1)
+
+    before = _messages(potentials, is_first, moves)
+    after = _messages(potentials[:, ::-1].copy(), is_last[::-1], moves.T)[:, ::-1]
+    forward, backward = before * potentials, after * potentials
+    forward /= forward.sum(axis=0)
+    backward /= (before * backward).sum(axis=0)
+    pairs = np.einsum("ap,bp->ab", forward[:, :-1], backward[:, 1:] * ~is_first[1:])
+    return before * backward, pairs * moves

@@ -3,7 +3,7 @@
 A linear-chain conditional random field labels each word from its affixes, its character n-grams and a lexicon,
 with learnt transitions between neighbours. Only whole documents carry labels, so the field is trained on
 code-switched chains spliced together from a bounded sample of them. Prediction labels every word of every text
-and shuffles nothing.
+and shuffles nothing. A text is one chain, or one for each piece of 262,144 characters, which bounds a task's memory.
 """
 
 from collections import defaultdict
@@ -23,7 +23,6 @@ from larder.llm.arrays import (
     as_strings,
     code_points,
     in_pieces,
-    ranges,
     starts_of,
     true_runs,
 )
@@ -35,9 +34,6 @@ MAX_FIT_ROWS = 4000
 MAX_FIT_BYTES = 6 * 2**20
 MAX_LANGUAGES = 256
 
-# A text is labelled as consecutive chains of at most this many words.
-CHAIN_WORDS = 128
-
 _HASH_BITS = 18
 _AFFIX_LENGTHS = (2, 3, 4)
 _BOUNDARY = ord(" ")
@@ -153,14 +149,12 @@ class LanguageModel:
             return
         n_words = np.diff(np.searchsorted(words.starts, piece_starts), append=len(words.starts))
         piece_of = np.repeat(np.arange(len(n_words)), n_words)
-        place = ranges(np.zeros_like(n_words), n_words)
-        chains = np.diff(np.flatnonzero(place % CHAIN_WORDS == 0), append=len(place))
         scores = _word_scores(self.weights, words, *_features(words, self.lexicon))
-        marginals, _ = forward_backward(scores, chains, self.transitions)
+        marginals, _ = forward_backward(scores, n_words, self.transitions)
         np.add.at(expected, pieces.rows, np.transpose([np.bincount(piece_of, row, len(n_words)) for row in marginals]))
 
         best = marginals.argmax(axis=0)
-        firsts = np.flatnonzero((place == 0) | (np.diff(best, prepend=0) != 0))
+        firsts = np.flatnonzero((np.diff(piece_of, prepend=-1) != 0) | (np.diff(best, prepend=0) != 0))
         lasts = np.append(firsts[1:], len(best)) - 1
         shift = (pieces.offsets - piece_starts)[piece_of[firsts]]
         found = (pieces.rows[piece_of[firsts]], words.starts[firsts] + shift, words.ends[lasts] + shift, best[firsts])

@@ -46,6 +46,27 @@ def test_forward_backward_equals_summing_over_all_labellings():
         np.testing.assert_allclose(found, expected)
 
 
+@pytest.mark.parametrize("evidence", [0.01, 3.0])
+def test_long_chains_equal_passing_messages_one_position_at_a_time(evidence):
+    rng, lengths = np.random.default_rng(3), np.array([700, 0, 1, 32, 33, 250, 0])
+    scores, transitions = rng.normal(0, evidence, (3, lengths.sum())), rng.normal(size=(3, 3)) + 7 * np.eye(3)
+    moves, expected = np.exp(transitions), []
+    for chain in np.split(np.exp(scores).T, np.cumsum(lengths)[:-1]):
+        forward, backward = chain.copy(), np.ones_like(chain)
+        for step in range(1, len(chain)):
+            forward[step] *= forward[step - 1] @ moves / forward[step - 1].sum()
+            backward[-step - 1] = moves @ (chain[-step] * backward[-step]) / backward[-step].sum()
+        expected += [weights / weights.sum() for weights in forward * backward]
+    np.testing.assert_allclose(forward_backward(scores, lengths, transitions)[0].T, expected)
+
+
+def test_evidence_reaches_the_far_end_of_its_chain_and_no_further():
+    scores = np.zeros((2, 1010))
+    scores[1, 0] = 10
+    marginals, _ = forward_backward(scores, np.array([1000, 10]), 12 * np.eye(2))
+    assert marginals[1, 999] > 0.99 and marginals[1, 1000] == pytest.approx(0.5)
+
+
 def test_short_unseen_texts_are_identified(model, identify):
     rng, languages = random.Random(2), list(SYLLABLES) * 40
     found = identify([prose(rng, 4, lang).title() for lang in languages])
