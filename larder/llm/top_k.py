@@ -29,6 +29,9 @@ _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 2048
 _COMPONENTS_AT_ONCE = 2**17
 
+# A pair on its own costs about as much as this many pairs in a matrix product.
+_SINGLE_PAIR_COST = 32
+
 # Bounds are loosened by this share of the squared lengths, which far exceeds their rounding error.
 _SLACK = 1e-9
 
@@ -62,29 +65,28 @@ def summarize(vectors: np.ndarray, segment_length: int) -> np.ndarray:
     return math.sqrt(segment_length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 
-def _survivors(queries: _Block, candidates: _Block, to_beat: np.ndarray, metric: Metric) -> tuple[np.ndarray, ...]:
+def _survivors(queries: _Block, candidates: _Block, to_reach: np.ndarray, metric: Metric) -> tuple[np.ndarray, ...]:
     """The (query, candidate) indexes of the pairs that no resolution rules out."""
-    rows, columns = np.arange(len(queries.ids)), np.arange(len(candidates.ids))
     squares = queries.squares[:, None] + candidates.squares
-    least_product = to_beat[:, None] if metric == "inner_product" else (to_beat[:, None] + squares) / 2
+    least_product = to_reach[:, None] if metric == "inner_product" else (to_reach[:, None] + squares) / 2
     least_product = least_product - _SLACK * squares
     alive = queries.ids[:, None] != candidates.ids
     for own, other in zip(queries.summaries, candidates.summaries):
-        alive &= own[rows] @ other[columns].T >= least_product
-        live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
-        if not (live_rows.all() and live_columns.all()):
-            rows, columns, live = rows[live_rows], columns[live_columns], np.ix_(live_rows, live_columns)
-            alive, least_product = alive[live], least_product[live]
-    at_row, at_column = np.nonzero(alive)
-    return rows[at_row], columns[at_column]
-
-
-def _exact_scores(queries: _Block, candidates: _Block, pairs: tuple[np.ndarray, ...], metric: Metric) -> np.ndarray:
-    scores = np.empty(len(pairs[0]), queries.vectors.dtype)
-    step = max(_COMPONENTS_AT_ONCE // queries.vectors.shape[1], 1)
+        if np.count_nonzero(alive) * _SINGLE_PAIR_COST > alive.size:
+            alive &= own @ other.T >= least_product
+        else:
+            pairs = np.nonzero(alive)
+            alive[pairs] = _scores(own, other, pairs, "inner_product") >= least_product[pairs]
+    return np.nonzero(alive)
+
+
+def _scores(own: np.ndarray, other: np.ndarray, pairs: tuple[np.ndarray, ...], metric: Metric) -> np.ndarray:
+    """The score of each listed pair of a row of ``own`` and a row of ``other``."""
+    scores = np.empty(len(pairs[0]), own.dtype)
+    step = max(_COMPONENTS_AT_ONCE // own.shape[1], 1)
     for start in range(0, len(scores), step):
         some = slice(start, start + step)
-        left, right = queries.vectors.take(pairs[0][some], axis=0), candidates.vectors.take(pairs[1][some], axis=0)
+        left, right = own.take(pairs[0][some], axis=0), other.take(pairs[1][some], axis=0)
         if metric == "euclidean":
             left, right = left - right, right - left
         scores[some] = np.einsum("ij,ij->i", left, right)
@@ -92,27 +94,32 @@ def _exact_scores(queries: _Block, candidates: _Block, pairs: tuple[np.ndarray,
 
 
 def _search(queries: _Block, candidates: _Block, k: int, metric: Metric) -> pa.Table:
-    """The best ``k`` candidates of each query. The first stretches are short, to set a bar quickly."""
+    """The best ``k`` candidates of each query. The first stretches are short, to set a bar quickly.
+
+    Later candidates have larger ids and lose ties, so the bar lies just above the k-th best score. That keeps a
+    large group of copies from being ranked pair by pair.
+    """
     lengths = np.sqrt([queries.squares.max(), candidates.squares.max()])
     highest_score = lengths.prod() if metric == "inner_product" else lengths.sum() ** 2
-    if queries.vectors.dtype == np.int64 and highest_score * (1 + _SLACK) >= 2**63:
+    is_whole = queries.vectors.dtype == np.int64
+    if is_whole and highest_score * (1 + _SLACK) >= 2**63:
         raise OverflowError("These vectors are too long for their scores to fit in 64 bits.")
 
     owners, ids, scores = np.empty(0, np.intp), candidates.ids[:0], np.empty(0, queries.vectors.dtype)
-    to_beat, start = np.full(len(queries.ids), -np.inf), 0
+    to_reach, start = np.full(len(queries.ids), -np.inf), 0
     while start < len(candidates.ids):
         end = start + min(max(start, 4 * k), _CANDIDATES_AT_ONCE)
         stretch, start = candidates.part(start, end), end
-        pairs = _survivors(queries, stretch, to_beat, metric)
-        exact = _exact_scores(queries, stretch, pairs, metric)
-        is_good = exact >= to_beat[pairs[0]]
+        pairs = _survivors(queries, stretch, to_reach, metric)
+        exact = _scores(queries.vectors, stretch.vectors, pairs, metric)
+        is_good = exact >= to_reach[pairs[0]]
         owners = np.append(owners, pairs[0][is_good])
         ids, scores = np.append(ids, stretch.ids[pairs[1][is_good]]), np.append(scores, exact[is_good])
 
         order = np.lexsort((ids, -scores, owners))
         places = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
         last, best = order[places == k - 1], order[places < k]
-        to_beat[owners[last]] = scores[last]
+        to_reach[owners[last]] = scores[last] + 1 if is_whole else np.nextafter(scores[last], np.inf)
         owners, ids, scores = owners[best], ids[best], scores[best]
     return pa.table({"query_id": queries.ids[owners], "vec_id": ids, "score": scores})
 
