@@ -4,6 +4,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns the documents that go on. Each result is written as
 Parquet to the shared folder and read again by the next stage, so a lost executor never costs an earlier stage.
+
+All stages read whole texts, however long, and give an empty table for an empty one. Further columns are passed on
+unchanged whatever their names, except that the last stage replaces ``shard`` and ``slot``.
 """
 
 import argparse
@@ -23,27 +26,44 @@ from larder.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, fitted on the labelled ones, finds good."""
+    """Keep the documents that a classifier, fitted on the labelled ones, finds good.
+
+    A null text is scored as an empty one, equal texts share their fate, and a score exactly at the threshold
+    passes. Nulls in other columns play no part. Without any labelled document, nothing is found good.
+    """
     return keep_good_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints, of 3-word shingles, link at 2 bits or fewer."""
+    """Keep one document of each group whose fingerprints, of 3-word shingles, link at 2 bits or fewer.
+
+    The smallest id stays, null ids coming last, and of repeated rows one stays. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts contain nothing and stay. Repeated rows share their fate, and nulls elsewhere play no part.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of the standard mix."""
+    """Drop or repeat documents until each source has its share of the standard mix.
+
+    A null source is a source of its own, and a null or empty text has no words. Rows with a null or repeated id
+    are drawn separately.
+    """
     return mix_sources(docs, STANDARD_MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of equal counts, adding ``shard`` and ``slot``."""
+    """Shuffle the documents into shards of equal counts, adding ``shard`` and ``slot``.
+
+    No value is looked at, so rows with nulls, empty texts and repeated rows each get a slot like any other.
+    """
     return shuffle_into_shards(docs, N_SHARDS)
 
 
