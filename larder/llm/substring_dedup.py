@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from larder.llm.arrays import RollingHash, as_bytes, ranges, starts_of, true_runs
+from larder.llm.spans import SPANS, byte_slices, span_of
 from larder.llm.suffix_array import suffix_array
 from larder.runtime.scratch import written
 from larder.runtime.skew import lookup, with_row_tags
@@ -35,7 +36,6 @@ ARRAY_SYMBOLS = 50_000
 _WINDOW_BITS = 15
 _SNIPPETS_AT_ONCE = 50_000
 _SNIPPET = ("anchor", "digest")
-_SPANS = "array<struct<start: int, end: int>>"
 _SPANS_TYPE = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
@@ -119,12 +119,8 @@ def _sort_and_compare(snippets: pa.Table, window: int, core: int) -> pa.Table:
     return found.append_column("spans", pa.array(spans.values(), _SPANS_TYPE))
 
 
-def _span(start: Column, end: Column) -> Column:
-    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
-
-
 def _shifted(spans: str, offset: str) -> Column:
-    return F.transform(spans, lambda span: _span(span["start"] + F.col(offset), span["end"] + F.col(offset)))
+    return F.transform(spans, lambda span: span_of(span["start"] + F.col(offset), span["end"] + F.col(offset)))
 
 
 def _with_longer_cores(snippets: DataFrame, window: int, core: int) -> DataFrame:
@@ -165,7 +161,7 @@ def _repeats_within(snippets: DataFrame, window: int, core: int, array_symbols:
         # Sorting is dear for its few bytes, so these partitions must not be merged by size.
         .repartition(int(snippets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
         .groupBy("bucket")
-        .applyInArrow(sort_bucket, f"anchor long, digest long, copies long, spans {_SPANS}")
+        .applyInArrow(sort_bucket, f"anchor long, digest long, copies long, spans {SPANS}")
     )
     if n_crowded:
         longer = window - (window - core) // 4
@@ -198,17 +194,16 @@ def _repeated_spans(docs: DataFrame, window: int, array_symbols: int) -> DataFra
     candidates = written(lookup(snippets, shared, ["anchor"], "uses"), "candidates")
 
     varied = candidates.where("varies")
+    first_span = span_of(F.col("first.start"), F.col("first.start") + F.col("size")).alias("span")
     wanted = (
         varied.groupBy(*_SNIPPET, "size", "lead")
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "tag", "start")).alias("first"))
         .groupBy("first.doc_id", "first.tag")
-        .agg(F.collect_list(F.struct(*_SNIPPET, "copies", "lead", "first.start", "size")).alias("wanted"))
+        .agg(F.collect_list(F.struct(*_SNIPPET, "copies", "lead", first_span)).alias("wanted"))
     )
-
-    def fetch(place: Column) -> Column:
-        return place.withField("content", F.col("text").substr(place["start"] + 1, place["size"]))
-
-    distinct = _with_own(docs, wanted, "inner").select(F.inline(F.transform("wanted", fetch))).drop("start", "size")
+    contents = byte_slices(F.col("text"), F.col("wanted.span"))
+    fetched = F.zip_with("wanted", contents, lambda snippet, content: snippet.withField("content", content))
+    distinct = _with_own(docs, wanted, "inner").select(F.inline(fetched)).drop("span")
     repeats = lookup(varied, _repeats_within(distinct, window, core, array_symbols), _SNIPPET, "copies")
     spans = repeats.select("doc_id", "tag", F.inline(_shifted("spans", "start"))).union(
         candidates.where(~F.col("varies")).select("doc_id", "tag", "start", F.col("start") + F.col("size"))
@@ -220,7 +215,7 @@ def _repeated_spans(docs: DataFrame, window: int, array_symbols: int) -> DataFra
         spans.withColumn("is_new_run", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("run", F.count_if("is_new_run").over(in_order))
         .groupBy("doc_id", "tag", "run")
-        .agg(_span(F.min("start"), F.max("end")).alias("span"))
+        .agg(span_of(F.min("start"), F.max("end")).alias("span"))
         .groupBy("doc_id", "tag")
         .agg(F.array_sort(F.collect_list("span")).alias("spans"))
     )
@@ -244,9 +239,9 @@ def remove_repeated_substrings(
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = with_row_tags(texts, "doc_id", ["text"], "tag")
 
-    spans, text = F.coalesce("spans", F.array().cast(_SPANS)), F.col("text")
+    spans, text = F.coalesce("spans", F.array().cast(SPANS)), F.col("text")
     gap_starts, gap_ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: text.substr(start + 1, end - start).cast("string"))
+    gaps = byte_slices(text, F.zip_with(gap_starts, gap_ends, span_of)).cast("array<string>")
     return _with_own(texts, _repeated_spans(texts, window, array_symbols), "left").select(
         "doc_id",
         F.length(text).cast("long").alias("n_bytes"),

@@ -81,6 +81,14 @@ def test_crowded_anchors_are_split_without_losing_a_match(frame, monkeypatch, wi
     assert removal(frame, rows, window, array_symbols) == plain_removal(rows, window)
 
 
+def test_very_long_near_copies_keep_only_their_differences(frame):
+    rng = random.Random(2)
+    passages = [rng.randbytes(2000).hex() for _ in range(500)]
+    rows = [(1, "-".join(passages)), (2, "+".join(passages))]
+    spans = tuple((4001 * n, 4001 * n + 4000) for n in range(500))
+    assert removal(frame, rows) == Counter([(1, 2_000_499, spans, b"-" * 499), (2, 2_000_499, spans, b"+" * 499)])
+
+
 def test_tables_without_any_window(frame):
     assert removal(frame, []) == Counter()
     assert removal(frame, [(1, "short")]) == Counter([(1, 5, (), b"short")])
