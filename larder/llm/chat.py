@@ -5,6 +5,7 @@ a backslash is put between ``<`` and ``|``, so no text can pose as a marker, and
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Iterator, Mapping
 from itertools import groupby, islice
 from operator import itemgetter
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.llm.chat_layouts import STANDARD_LAYOUTS, Layout, with_canonical_turns
+from larder.llm.spans import byte_slices, span_of
 from larder.runtime.scratch import written
 from larder.runtime.small_data import broadcast_if_small
 
@@ -37,28 +39,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*\|)", "<")
 
 
-def _header(turn: Column) -> Column:
-    return F.concat(F.lit(TURN_START), F.url_encode(turn["role"]), F.lit("\n"))
+def _marked(turn: Column) -> Column:
+    return F.concat(F.lit(TURN_START), F.url_encode(turn["role"]), F.lit("\n"), escape(turn["text"]), F.lit(TURN_END))
 
 
 def render(turns: Column) -> Column:
     """The turns as one text. Roles are percent-encoded, which leaves ordinary ones as they are."""
-    marked = F.transform(turns, lambda turn: F.concat(_header(turn), escape(turn["text"]), F.lit(TURN_END)))
-    return F.array_join(marked, "")
+    return F.array_join(F.transform(turns, _marked), "")
+
+
+def _turn_ends(turns: Column) -> Column:
+    """Where each rendered turn ends. Every pass doubles the turns summed, so n turns take log n passes."""
+
+    def double(sums: Column, n_passes: Column) -> Column:
+        n_summed = F.pow(2, n_passes).cast("int")
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - n_summed), F.lit(0)))
+
+    passes = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(turns), F.lit(1)))))
+    return F.aggregate(passes, F.transform(turns, lambda turn: F.length(_marked(turn))), double)
 
 
 def loss_spans(turns: Column) -> Column:
     """Where ``render`` puts each assistant text: (``start``, exclusive ``end``) in code points from 0."""
 
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far["length"] + F.length(_header(turn))
-        end = start + F.length(escape(turn["text"]))
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["role"] == "assistant", with_span).otherwise(so_far["spans"])
-        return F.struct((end + len(TURN_END)).alias("length"), spans.alias("spans"))
+    def text_span(turn: Column, turn_end: Column) -> Column:
+        end = turn_end - len(TURN_END)
+        return F.when(turn["role"] == "assistant", span_of(end - F.length(escape(turn["text"])), end))
 
-    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
-    return F.aggregate(turns, nothing, advance)["spans"]
+    return F.array_compact(F.zip_with(turns, _turn_ends(turns), text_span))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -71,8 +79,14 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, spans: Column) -> Column:
     """All the text under a loss mask, unescaped, with nothing between its spans."""
-    texts = F.transform(spans, lambda span: unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"])))
-    return F.array_join(texts, "")
+
+    def decode(data: Column) -> Column:
+        # The decoder drops a leading byte order mark, which must not be the text's own.
+        return unescape(F.decode(F.concat(F.lit(BOM_UTF32_BE), data), "UTF-32"))
+
+    # With four bytes to every code point, a span is found without reading all the text before it.
+    in_bytes = F.transform(spans, lambda span: span_of(4 * span["start"], 4 * span["end"]))
+    return F.array_join(F.transform(byte_slices(F.encode(formatted, "UTF-32"), in_bytes), decode), "")
 
 
 def format_chats(

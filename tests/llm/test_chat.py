@@ -97,3 +97,12 @@ def test_digests_of_whole_and_split_conversations_are_those_of_their_rows_in_ord
         turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (lines, loss))
         assert found == (conv_id, len(turns), turns_digest, len(loss), loss_digest, len(lines) + 22 * len(turns))
     assert digests([]) == []
+
+
+def test_the_mask_of_one_record_with_very_many_turns(frame):
+    # Made-up turns. Some are empty, and the others begin with a byte order mark and hold a character beyond 16 bits.
+    texts = [f"\ufeff{n} 😀 <|" * (n % 3) for n in range(2**15 + 1)]
+    messages = [{"role": "user" if n % 2 else "assistant", "content": text} for n, text in enumerate(texts)]
+    formatted = format_chats(frame("record string", [(json.dumps({"messages": messages}),)]))
+    found = formatted.select(F.size("loss_spans"), masked_text(F.col("formatted"), F.col("loss_spans"))).first()
+    assert tuple(found) == (2**14 + 1, "".join(texts[::2]))
