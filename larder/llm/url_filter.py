@@ -1,9 +1,9 @@
 """Filtering URLs by rules, and by character language models where no rule applies.
 
-The rules split off accepted and rejected URLs. Each kind trains a variable-order Markov model with Witten-Bell
-smoothing. A URL's score is the difference of its two log-likelihoods per character, calibrated into a probability
-on ruled URLs that the models have not seen. The models are tables: counting, smoothing and scoring are all
-DataFrame operations, and no Python runs on the executors.
+The rules, and any labelled examples, give accepted and rejected URLs. Each kind trains a variable-order Markov model
+with Witten-Bell smoothing. A URL's score is the difference of its two log-likelihoods per character, calibrated into
+a probability on such URLs that the models have not seen. The models are tables: counting, smoothing and scoring are
+all DataFrame operations, and no Python runs on the executors.
 """
 
 import string
@@ -117,7 +117,7 @@ def _allow_probability(scored: DataFrame) -> Column:
     """
     held_out = F.when(F.col("teaches").isNull(), F.col("log_ratio"))
     summary = F.count("teaches").alias("n_taught"), F.avg(held_out).alias("mean"), F.var_pop(held_out).alias("variance")
-    by_verdict = {row.verdict: row for row in scored.groupBy("rule.verdict").agg(*summary).collect()}
+    by_verdict = {row.known: row for row in scored.groupBy("known").agg(*summary).collect()}
     allowed, blocked = (by_verdict.get(verdict) for verdict in VERDICTS)
     if not (allowed and blocked and allowed.n_taught and blocked.n_taught):
         return F.lit(0.5)
@@ -128,25 +128,33 @@ def _allow_probability(scored: DataFrame) -> Column:
     return F.round(0.5 + 0.5 * F.tanh(log_odds / 2), 9)
 
 
-def _judgements(
-    pages: DataFrame, rules: Sequence[UrlRule], min_probability: float, max_order: int, min_count: int
-) -> DataFrame:
-    """One row per distinct ``url``, null as empty, with its ``uses`` and a struct of its ``judgement``."""
-    if max_order < 0 or min_count < 1:
-        raise ValueError("Expected a max_order of at least 0 and a min_count of at least 1.")
-    url = F.col("url")
+def _distinct_urls(pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame | None) -> DataFrame:
+    """Each ``url`` once, null as empty, with its ``uses`` by pages, its ``rule`` and the verdict ``known`` of it.
+
+    It ``teaches`` that verdict unless it is held out for calibration.
+    """
+    url, verdict, is_rejected = F.col("url"), F.col("verdict"), F.col("is_rejected")
+    seen = pages.select(F.coalesce(url, F.lit("")).alias("url"), F.lit(None).cast("boolean").alias("is_rejected"))
+    if examples is not None:
+        seen = seen.union(examples.where(url.isNotNull() & verdict.isin(*VERDICTS)).select(url, verdict == BLOCK))
     is_held_out = F.crc32(url.cast("binary")) % _CALIBRATE_ONE_IN == 0
-    urls = written(
-        pages.groupBy(F.coalesce("url", F.lit("")).alias("url"))
-        .agg(F.count("*").alias("uses"))
+    return written(
+        seen.groupBy("url")
+        .agg(F.count_if(is_rejected.isNull()).alias("uses"), F.bool_or(is_rejected).alias("is_rejected"))
         .withColumns({"host": url_host(url), "path": url_path(url), "number": F.monotonically_increasing_id()})
         .withColumn("rule", _deciding_rule(F.col("host"), F.col("path"), rules))
-        .withColumn("teaches", F.when(~is_held_out, F.col("rule.verdict"))),
+        .withColumn("known", F.coalesce("rule.verdict", F.when(is_rejected, BLOCK).when(~is_rejected, ALLOW)))
+        .withColumn("teaches", F.when(~is_held_out, F.col("known")))
+        .drop("is_rejected"),
         "urls",
     )
+
+
+def _judgements(urls: DataFrame, min_probability: float, max_order: int, min_count: int) -> DataFrame:
+    """Each ``url`` that some page has, with its ``uses`` and a struct of its ``judgement``."""
     ratios = _gram_log_ratios(urls, max_order, min_count)
     means = (
-        lookup(urls.select("number", _grams(url, max_order)), ratios, ["gram"], "uses")
+        lookup(urls.select("number", _grams(F.col("url"), max_order)), ratios, ["gram"], "uses")
         .groupBy("number")
         .agg((F.sum("log_ratio") / F.count("*") / _UNITS_PER_NAT).alias("log_ratio"))
     )
@@ -155,7 +163,7 @@ def _judgements(
     verdict = F.coalesce("rule.verdict", F.when(p_allow >= min_probability, ALLOW).otherwise(BLOCK))
     rule = F.col("rule.name").alias("rule")
     judgement = F.struct("host", "path", rule, verdict.alias("verdict"), "log_ratio", p_allow.alias("p_allow"))
-    return scored.select("url", "uses", judgement.alias("judgement"))
+    return scored.where(F.col("uses") > 0).select("url", "uses", judgement.alias("judgement"))
 
 
 def with_url_judgement(
@@ -165,22 +173,31 @@ def with_url_judgement(
     min_probability: float = 0.5,
     max_order: int = MAX_ORDER,
     min_count: int = MIN_CONTEXT_COUNT,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Append ``name``, a struct of ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``p_allow``.
 
     The verdict on a row's whole ``url`` is that of its rule. Without one it is 'allow' if ``p_allow`` is at least
     ``min_probability``. Every row stays, and a column already called ``name`` is replaced. A repeated URL teaches
     once and is judged alike everywhere. A null URL is judged as an empty one, which no rule with a host fits.
-    Unless the rules both allow and block some URLs, ``p_allow`` is a half.
+
+    ``examples`` are (``url``, ``verdict``) rows that teach the models beside the ruled URLs, but decide nothing by
+    themselves. A rule overrides them, 'block' overrides 'allow', and null URLs and other verdicts are ignored.
+    Unless some URLs are known to be allowed and some to be blocked, ``p_allow`` is a half.
     """
+    if max_order < 0 or min_count < 1:
+        raise ValueError("Expected a max_order of at least 0 and a min_count of at least 1.")
     key, uses, found = (unused_name(pages, stem) for stem in ("url", "uses", "found"))
-    judgements = _judgements(pages, rules, min_probability, max_order, min_count).toDF(key, uses, found)
+    urls = _distinct_urls(pages, rules, examples)
+    judgements = _judgements(urls, min_probability, max_order, min_count).toDF(key, uses, found)
     judged = lookup(pages.withColumn(key, F.coalesce("url", F.lit(""))), judgements, [key], uses)
     return judged.withColumn(name, F.col(found)).drop(key, found)
 
 
-def keep_allowed_urls(pages: DataFrame, rules: Sequence[UrlRule], min_probability: float = 0.5) -> DataFrame:
+def keep_allowed_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], min_probability: float = 0.5, examples: DataFrame | None = None
+) -> DataFrame:
     """The rows that ``with_url_judgement`` allows, with all their columns."""
     judgement = unused_name(pages, "judgement")
-    judged = with_url_judgement(pages, rules, judgement, min_probability)
+    judged = with_url_judgement(pages, rules, judgement, min_probability, examples=examples)
     return judged.where(F.col(judgement)["verdict"] == ALLOW).drop(judgement)

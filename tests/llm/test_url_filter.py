@@ -98,3 +98,13 @@ def test_without_examples_of_both_verdicts_the_tie_allows(frame):
     found = with_url_judgement(pages, RULES).select("page_id", "judgement.verdict", "judgement.p_allow")
     assert rows_of(found) == [(1, "block", 0.5), (2, "allow", 0.5)]
     assert keep_allowed_urls(frame(PAGES, []), []).isEmpty()
+
+
+def test_labelled_examples_teach_the_models_without_any_rule(frame, urls):
+    rng = random.Random(2)
+    examples = [(made_up_url(rng, n % 2, "test"), "allow" if n % 2 else "block") for n in range(200)]
+    contradicted = [(url, "allow") for url, verdict in examples if verdict == "block"]
+    ignored = [(None, "block"), (urls[0], "unsure"), (urls[1], None)]
+    table = frame("url string, verdict string", examples + contradicted + ignored)
+    kept = keep_allowed_urls(frame(PAGES, enumerate(urls[:100])), [], examples=table)
+    assert sorted(row.page_id for row in kept.collect()) == list(range(1, 100, 2))
