@@ -109,7 +109,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return shuffle_into_shards(docs, N_SHARDS).select(
+    return shuffle_into_shards(docs, N_SHARDS, is_stored=True).select(
         "doc_id",
         (F.length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),

@@ -1,25 +1,39 @@
 """A uniform random shuffle into shards of exact sizes, by a communication matrix (Gustedt, 2003).
 
-The input partitions are the *senders*, and each shard is made of equally many *receivers*. How many rows each
-sender passes to each receiver is drawn from the distribution that a uniform permutation would give. Senders deal
-their rows at random to these counts, the rows are exchanged once, and receivers permute what they got. Nothing is
-sorted globally, and the matrix is never held whole: each task derives its own row from the seed.
+The input's Parquet files are the *senders*, a long file counting as several, and each shard is made of equally many
+*receivers*. How many rows each sender passes to each receiver is drawn from the distribution that a uniform
+permutation would give. Senders deal their rows at random to these counts, the rows are exchanged once, and receivers
+permute what they got. Nothing is sorted globally, and the matrix is never held whole: each task derives its own rows
+from the seed. A row's lot follows from its place in its file, so a task that is run again deals as before.
 """
 
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.naming import unused_name
 from larder.runtime.scratch import written
 
-# monotonically_increasing_id() holds the partition above this many bits and the row's place in it below.
-_PLACE_BITS = 33
+# A row's number in its file holds its sender above this many bits, and its place in that sender below.
+_PLACE_BITS = 20
+
+# A receiver gets at most about this much of the input's files.
+_RECEIVER_BYTES = 64 * 2**20
+
+
+class _Senders(NamedTuple):
+    """The key and row count of each sender, in the order of the files, and the size of all files together."""
+
+    keys: np.ndarray
+    sizes: np.ndarray
+    n_bytes: int
 
 
 def draw_hypergeometric(rng: np.random.Generator, urn: np.ndarray, n_draws: int) -> np.ndarray:
@@ -52,57 +66,97 @@ def matrix_row(sender: int, sender_sizes: np.ndarray, receiver_sizes: np.ndarray
     return places
 
 
-def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 42) -> DataFrame:
+def _origin(df: DataFrame) -> Column:
+    """The ``key`` of the sender of a row read from Parquet, and the row's ``place`` in it."""
+    stored = df.metadataColumn("_metadata")
+    key = F.xxhash64(stored["file_path"], F.shiftright(stored["row_index"], _PLACE_BITS))
+    return F.struct(key.alias("key"), (stored["row_index"] % 2**_PLACE_BITS).alias("place"))
+
+
+def _count_senders(df: DataFrame) -> _Senders | None:
+    """None unless the rows come from Parquet files, without gaps or repeats. No column of the files is read."""
+    try:
+        origins = df.select(df.metadataColumn("_metadata").alias("stored"), _origin(df).alias("origin"))
+    except AnalysisException:
+        return None
+
+    # The hashes of neighbouring places cancel out, so places without a gap or repeat leave only their two ends.
+    place, size = F.col("origin.place"), F.count("*")
+    ends = F.bit_xor(F.xxhash64(place).bitwiseXOR(F.xxhash64(place + 1)))
+    is_whole = ends == F.xxhash64(F.lit(0).cast("long")).bitwiseXOR(F.xxhash64(size))
+    senders = (
+        origins.groupBy("stored.file_path", "stored.file_size", "origin.key")
+        .agg(F.min("stored.row_index").alias("first_row"), size.alias("size"), is_whole.alias("is_whole"))
+        .toArrow()
+        .sort_by([("file_path", "ascending"), ("first_row", "ascending")])
+    )
+    if not senders["is_whole"].to_numpy().all():
+        return None
+    n_bytes = senders["file_size"].to_numpy()[senders["first_row"].to_numpy() == 0].sum()
+    return _Senders(senders["key"].to_numpy(), senders["size"].to_numpy(), int(n_bytes))
+
+
+def _deal(origin: Column, senders: _Senders, receiver_sizes: np.ndarray, seed: int) -> Column:
+    """The ``receiver`` of a row, and the number of its ``sender`` and its ``place`` there."""
+
+    @F.arrow_udf("struct<receiver: int, sender: int, place: int>")
+    def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=2)
+        def destinations(sender: int) -> np.ndarray:
+            row = matrix_row(sender, senders.sizes, receiver_sizes, seed)
+            in_order = np.repeat(np.arange(len(row), dtype=np.int32), row)
+            return np.random.default_rng([seed, sender, sender]).permutation(in_order)
+
+        for origins in batches:
+            keys, places = (field.to_numpy() for field in origins.flatten())
+            receivers, numbers = np.empty((2, len(origins)), np.int32)
+            for key in dict.fromkeys(keys.tolist()):
+                sender, is_own = np.flatnonzero(senders.keys == key).item(), keys == key
+                receivers[is_own], numbers[is_own] = destinations(sender)[places[is_own]], sender
+            yield pa.StructArray.from_arrays([receivers, numbers, np.int32(places)], ["receiver", "sender", "place"])
+
+    return deal(origin)
+
+
+def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 42, is_stored: bool = False) -> DataFrame:
     """Append ``shard``, from 0, and ``slot``, a row's place in its shard, gapless from 0.
 
     Row counts of shards are at most one apart, and every arrangement of the rows is equally likely. No value is
     looked at, so nulls, long texts and repeated rows are dealt like any others, and equal rows need not share a
     shard. Columns already called ``shard`` or ``slot`` are replaced. With fewer rows than shards the last shards
-    are empty. The same seed repeats the result as long as the input is partitioned the same way.
+    are empty. The same seed repeats the result for the same files or partitions and number of shuffle partitions.
 
-    The input is written once to the shared folder. That fixes each row's sender and place, so a task that is run
-    again deals its rows as before.
+    The input is first written to the shared folder. ``is_stored`` saves that copy for a table that is read straight
+    from Parquet files. If its rows turn out to have another source, or gaps or repeats, it is written all the same.
     """
     if n_shards < 1 or seed < 0:
         raise ValueError("Expected at least one shard, and a seed that is not negative.")
-    origin, receiver = unused_name(df, "origin"), unused_name(df, "receiver")
-    rows = written(df.drop("shard", "slot").withColumn(origin, F.monotonically_increasing_id()), "senders")
-    counts = dict(rows.groupBy(F.shiftright(origin, _PLACE_BITS)).count().collect())
-    sender_sizes = np.array([counts.get(sender, 0) for sender in range(max(counts, default=0) + 1)])
+    senders = _count_senders(df) if is_stored else None
+    if senders is None:
+        df = written(df, "senders")
+        senders = _count_senders(df)
 
-    # Receiver r belongs to shard r % n_shards. None is larger than an average sender.
-    n_tasks = max(len(counts), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Receiver r belongs to shard r % n_shards.
+    n_tasks = max(senders.n_bytes / _RECEIVER_BYTES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     n_receivers = n_shards * math.ceil(n_tasks / n_shards)
-    size, n_larger = divmod(sum(counts.values()), n_receivers)
-
-    @F.arrow_udf("int")
-    def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        receivers = np.arange(n_receivers, dtype=np.int32)
-
-        @lru_cache(maxsize=2)
-        def destinations(sender: int) -> np.ndarray:
-            row = matrix_row(sender, sender_sizes, size + (receivers < n_larger), seed)
-            return np.random.default_rng([seed, sender, sender]).permutation(np.repeat(receivers, row))
-
-        for origins in batches:
-            senders, places = np.divmod(origins.to_numpy(), 2**_PLACE_BITS)
-            dealt = np.empty(len(origins), np.int32)
-            for sender in dict.fromkeys(senders.tolist()):
-                dealt[senders == sender] = destinations(sender)[places[senders == sender]]
-            yield pa.array(dealt)
+    size, n_larger = divmod(int(senders.sizes.sum()), n_receivers)
+    receiver_sizes = size + (np.arange(n_receivers) < n_larger)
 
+    lot, receiver = unused_name(df, "lot"), unused_name(df, "receiver")
     shard, n_before = F.col(receiver) % n_shards, F.floor(F.col(receiver) / n_shards)
     first_slot = n_before * size + F.least(n_before, F.ceil((n_larger - shard) / n_shards))
-    place = F.row_number().over(Window.partitionBy(receiver).orderBy(F.xxhash64(F.lit(seed), origin), origin))
+    place = F.row_number().over(Window.partitionBy(receiver).orderBy(F.xxhash64(F.lit(seed), lot), lot))
     return (
-        rows.withColumn(receiver, deal(origin))
+        df.withColumn(lot, _deal(_origin(df), senders, receiver_sizes, seed))
+        .drop("shard", "slot")
+        .withColumn(receiver, F.col(lot)["receiver"])
         .repartitionById(n_receivers, receiver)
         .withColumns({"shard": shard, "slot": first_slot + place - 1})
-        .drop(origin, receiver)
+        .drop(lot, receiver)
     )
 
 
-def write_shards(df: DataFrame, path: str, n_shards: int, seed: int = 42) -> None:
+def write_shards(df: DataFrame, path: str, n_shards: int, seed: int = 42, is_stored: bool = False) -> None:
     """Shuffle rows into a new folder per shard. Each receiver writes one file, and their numbers follow the slots."""
-    in_order = shuffle_into_shards(df, n_shards, seed).sortWithinPartitions("shard", "slot")
+    in_order = shuffle_into_shards(df, n_shards, seed, is_stored).sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
