@@ -64,7 +64,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     No value is looked at, so rows with nulls, empty texts and repeated rows each get a slot like any other.
     """
-    return shuffle_into_shards(docs, N_SHARDS)
+    return shuffle_into_shards(docs, N_SHARDS, is_stored=True)
 
 
 STAGES = [
@@ -94,7 +94,8 @@ def main() -> None:
     parser.add_argument("data", help="folder holding documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
     arguments = parser.parse_args()
-    write_shards(_apply(build_session("corpus-pipeline"), arguments.data, STAGES[:-1]), arguments.output, N_SHARDS)
+    mixed = _apply(build_session("corpus-pipeline"), arguments.data, STAGES[:-1])
+    write_shards(mixed, arguments.output, N_SHARDS, is_stored=True)
 
 
 if __name__ == "__main__":
