@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.membership import with_membership
 from larder.operators.naming import unused_name
 from larder.runtime.scratch import written
 from larder.runtime.skew import with_row_tags
@@ -135,7 +136,8 @@ def _balance(units: DataFrame, largest_source: int, block_docs: int) -> DataFram
     return reduce(DataFrame.union, decided)
 
 
-def _plan(tagged: DataFrame, tag: str, recipe: Recipe) -> DataFrame:
+def _draw(tagged: DataFrame, tag: str, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    """The sources with their whole ``epochs``, and the documents with whether each ``is_drawn`` once more."""
     sized = tagged.select("doc_id", F.col(tag).alias("tag"), "source", word_count("text").alias("size"))
     sized = written(sized, "sizes")
     totals = collect_bounded(sized.groupBy("source").agg(F.sum("size"), F.count("*")), recipe.max_sources, "sources")
@@ -151,10 +153,8 @@ def _plan(tagged: DataFrame, tag: str, recipe: Recipe) -> DataFrame:
     units = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
     units = units.select("doc_id", "tag", "size", "source_number", "source_docs", "chance", ticket)
     balanced = _balance(units, max((n_docs for _, _, n_docs in totals), default=0), recipe.block_docs)
-    copies = F.col("epochs") + F.col("chance").cast("int")
-    return balanced.join(sources.drop("source_docs", "chance"), "source_number").select(
-        "doc_id", "tag", F.col("name").alias("source"), "size", "source_size", "target", copies.alias("copies")
-    )
+    drawn = balanced.select("doc_id", "tag", "size", "source_number", (F.col("chance") == 1).alias("is_drawn"))
+    return sources, drawn
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -166,18 +166,21 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     from the table's layout.
     """
     rows = docs.select("doc_id", "source", "text")
-    return _plan(with_row_tags(rows, "doc_id", ["source", "text"], "tag"), "tag", recipe).drop("tag")
+    sources, drawn = _draw(with_row_tags(rows, "doc_id", ["source", "text"], "tag"), "tag", recipe)
+    copies = F.col("epochs") + F.col("is_drawn").cast("int")
+    return drawn.join(sources, "source_number").select(
+        "doc_id", F.col("name").alias("source"), "size", "source_size", "target", copies.alias("copies")
+    )
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``plan_mix`` takes it."""
-    tag, own_id, own_tag, copies = (unused_name(docs, stem) for stem in ("tag", "own_id", "own_tag", "copies"))
+    tag, is_drawn, name, epochs = (unused_name(docs, stem) for stem in ("tag", "is_drawn", "name", "epochs"))
     tagged = with_row_tags(docs, "doc_id", ["source", "text"], tag)
-    taken = _plan(tagged, tag, recipe).where(F.col("copies") > 0).select("doc_id", "tag", "copies")
-    taken = written(taken.toDF(own_id, own_tag, copies), "mix")
-    is_taken = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.col(tag) == F.col(own_tag))
+    sources, drawn = _draw(tagged, tag, recipe)
     return (
-        tagged.join(broadcast_if_small(taken), is_taken)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(tag, own_id, own_tag, copies)
+        with_membership(tagged, tag, drawn.where("is_drawn"), is_drawn)
+        .join(sources.select("name", "epochs").toDF(name, epochs), F.col("source").eqNullSafe(F.col(name)))
+        .withColumn(epochs, F.explode(F.array_repeat(epochs, F.col(epochs) + F.col(is_drawn).cast("int"))))
+        .drop(tag, is_drawn, name, epochs)
     )

@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from larder.llm.arrays import as_bytes
 from larder.llm.components import component_roots
+from larder.llm.membership import with_membership
 from larder.operators.naming import unused_name
 from larder.runtime.scratch import written
 from larder.runtime.skew import lookup, with_row_tags
@@ -182,9 +183,8 @@ def drop_near_duplicates(
 
     Null ids come last, and of rows that share the smallest id one stays. An empty table stays empty.
     """
-    tag, lost_id, lost_tag = (unused_name(docs, stem) for stem in ("tag", "lost_id", "lost_tag"))
+    tag, is_lost = unused_name(docs, "tag"), unused_name(docs, "is_lost")
     tagged = with_row_tags(docs, "doc_id", ["text"], tag)
     classified = _classify(tagged.select("doc_id", F.col(tag).alias("tag"), "text"), shingle_words, max_distance)
-    lost = classified.where(F.col("row") != F.col("first")).select("row.doc_id", "row.tag").toDF(lost_id, lost_tag)
-    is_lost = F.col("doc_id").eqNullSafe(F.col(lost_id)) & (F.col(tag) == F.col(lost_tag))
-    return tagged.join(broadcast_if_small(written(lost, "near-duplicates")), is_lost, "left_anti").drop(tag)
+    lost = classified.where(F.col("row") != F.col("first")).select("row.doc_id", "row.tag")
+    return with_membership(tagged, tag, lost, is_lost).where(~F.col(is_lost)).drop(tag, is_lost)

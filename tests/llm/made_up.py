@@ -18,8 +18,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     *"tag _tag __TAG _key _digest _part _before count size copies _copies _own_id _lost_id _items _found".split(),
     *"_uses _origin _receiver _url _judgement _schema _parsed label score row first spans host a.b".split(),
-    "_lot",
-    "_metadata",
+    *"_lot _metadata _own_block _own_tag _mask _is_lost _is_drawn _name _epochs".split(),
     "with space",
 )
 
