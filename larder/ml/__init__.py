@@ -1 +1,8 @@
 """Training, evaluating, explaining and storing waste-risk classifiers with Spark ML."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its task, so executors need no copy of this package. Data travels as plain tuples and arrays.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
