@@ -6,12 +6,13 @@ repartitioning and task retries. Splits and folds are consecutive stretches of i
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,12 @@ TICKET = "ticket"
 
 _COPIES_PER_CHUNK = 10_000
 
+# A table of more rows than this is not grouped whole to find its copies.
+_DIGESTS_PER_TASK = 1_000_000
+
+# Repeated rows are marked in at most this many masks of 64 bits.
+_N_MASKS = 2**19
+
 # The number of tickets below a given value has a deviation of at most √n / 2. This allows for eight.
 _BAND_MARGIN = 4
 
@@ -50,7 +57,40 @@ class _FoldStart(NamedTuple):
 def with_tickets(df: DataFrame, seed: int = SEED) -> DataFrame:
     """The same rows, each with its ticket. Identical rows get different tickets."""
     ticket = F.xxhash64(F.lit(seed), *df.columns, "_copy")
-    return _number_copies(df).select(*df.columns, ticket.alias(TICKET))
+    if (n_tasks := math.ceil(df.count() / _DIGESTS_PER_TASK)) > 1:
+        single, others = _set_apart_repeats(df, n_tasks)
+        numbered = single.withColumn("_copy", F.lit(1).cast("long")).union(_number_copies(others))
+    else:
+        numbered = _number_copies(df)
+    return numbered.select(*df.columns, ticket.alias(TICKET))
+
+
+def _set_apart_repeats(df: DataFrame, n_tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely occur once, and all others. Only 8-byte digests are shuffled to tell them apart.
+
+    Each repeated digest sets a bit in a table of bounded size. A single row that shares a bit joins the others.
+    """
+
+    def count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This thins out a very common row before the shuffle, without holding a whole partition's digests.
+        for batch in batches:
+            yield pa.record_batch(batch["digest"].value_counts().flatten(), ["digest", "n"])
+
+    def mask_number(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(_N_MASKS)).alias("_mask_number")
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+
+    digest = F.xxhash64(*df.columns)
+    counts = df.select(digest.alias("digest")).mapInArrow(count_per_batch, "digest long, n long")
+    repeated = counts.repartition(n_tasks, "digest").groupBy("digest").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
+    masks = repeated.groupBy(mask_number(F.col("digest"))).agg(F.bit_or(bit(F.col("digest"))).alias("_mask"))
+    masks = broadcast_if_small(written(masks, "repeats"), _N_MASKS)
+    marked = df.withColumn("_row_digest", digest).select("*", mask_number(F.col("_row_digest")))
+    marked = marked.join(masks, "_mask_number", "left")
+    may_repeat = F.coalesce("_mask", F.lit(0)).bitwiseAND(bit(F.col("_row_digest"))) != 0
+    return marked.where(~may_repeat).select(*df.columns), marked.where(may_repeat).select(*df.columns)
 
 
 def _number_copies(df: DataFrame) -> DataFrame:

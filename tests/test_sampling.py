@@ -122,3 +122,21 @@ def test_split_and_fold_queries_hold_out_the_same_rows(spark, awkward_dir):
     assert test_rows == [row[:2] for row in folds if row[2] is None]
     expected_sizes = sampling.held_out_sizes(Counter(label for _, label in labels), 0.2)
     assert Counter(label for _, label in test_rows) == expected_sizes
+
+
+@pytest.mark.parametrize("n_masks, most_grouped", [(2**19, 400), (1, 2200)])
+def test_only_rows_that_may_repeat_are_grouped_to_draw_tickets(spark, monkeypatch, n_masks, most_grouped):
+    rows = spark.range(2200).select((F.col("id") % 2000).alias("id"))
+    rows = rows.withColumn("note", F.when(F.col("id") % 3 > 0, "x"))
+    number_copies, n_grouped = sampling._number_copies, []
+    expected = number_copies(rows).select("id", "note", F.xxhash64(F.lit(sampling.SEED), "id", "note", "_copy"))
+
+    def recording(df):
+        n_grouped.append(df.count())
+        return number_copies(df)
+
+    monkeypatch.setattr(sampling, "_DIGESTS_PER_TASK", 500)
+    monkeypatch.setattr(sampling, "_N_MASKS", n_masks)
+    monkeypatch.setattr(sampling, "_number_copies", recording)
+    assert Counter(sampling.with_tickets(rows).collect()) == Counter(expected.collect())
+    assert 400 <= sum(n_grouped) <= most_grouped
