@@ -6,10 +6,12 @@ import threading
 from collections.abc import Sequence
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from larder.ml.classifiers import Block, Classifier
 from larder.ml.forest import TreeEstimator, fit_trees
+from larder.ml.logistic import MAX_NEWTON_SLOTS, fit_logistic
 from larder.ml.prediction import predict
 from larder.ml.preprocessing import FEATURES, preprocessing_stages
 from larder.operators.encoding import Scaling, one_hot_features
@@ -65,6 +67,7 @@ class TrainingSet:
 
         slot_rows = [self.n_rows] * len(scaling.columns) + list(one_hot.values())
         rare = [{"idx": slot} for slot, n_rows in enumerate(slot_rows) if n_rows < _RARE_SHARE * self.n_rows]
+        self._n_slots = len(slot_rows)
         self._slot_metadata = {"ml_attr": {"num_attrs": len(slot_rows), "attrs": {"binary": rare} if rare else {}}}
 
     @classmethod
@@ -101,6 +104,9 @@ class TrainingSet:
             stored = rows if rows is self.rows else written(rows, "drawn-rows")
             with _fit_slots:
                 return fit_trees(stored, n_fitted, preprocessing, estimators)
+        if isinstance(estimators[0], LogisticRegression) and self._n_slots <= MAX_NEWTON_SLOTS:
+            with _fit_slots:
+                return [fit_logistic(rows, n_fitted, preprocessing, estimator) for estimator in estimators]
         return self._fit_vectors(classifier, rows, n_fitted)
 
     def _fit_vectors(self, classifier: Classifier, rows: DataFrame, n_fitted: int) -> list[Model]:
