@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import queries
-from larder.ml.classifiers import MAX_FIT_ROWS, untuned_classifiers
+from larder.ml.classifiers import untuned_classifiers
 from larder.ml.persistence import save_model
 from larder.ml.training import MAX_SLOTS
 from larder.ml.tuning import ForestGrid
@@ -193,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     train = add_command("train", _train, ["demand", "meals", "centers", "output"], tunes=True)
-    train.add_argument("--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="that the untuned forest is fitted on")
+    train.add_argument("--max-fit-rows", type=int, help="that the untuned forest is fitted on; by default all")
     train.add_argument("--max-slots", type=int, default=MAX_SLOTS, help="categories that a model may hold")
     add_command("fit-csv", _fit_csv, ["demand", "meals", "centers", "output"], only_csv=True)
     add_command("search", _search, ["demand", "meals", "centers", "output"], tunes=True)

@@ -103,6 +103,15 @@ def test_repeated_substrings_are_those_of_counting_all_windows(with_documents):
     assert docs[["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]].to_numpy().tolist() == expected
 
 
+def test_a_repeated_passage_is_gone_from_the_kept_text_and_other_texts_stay(spark, frame, tmp_path):
+    # The texts are made up for the test. The two accented letters share their first byte, which goes with the passage.
+    passage = " ".join(f"word{number}" for number in range(70))
+    rows = [(1, f"A{passage}é"), (2, f"B{passage}è"), (3, "Nothing here repeats."), (4, None)]
+    frame("doc_id long, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_substrings(spark, str(tmp_path)).orderBy("doc_id").select("has_repeats", "kept_text")
+    assert found.collect() == [(True, "A\ufffd"), (True, "B\ufffd"), (False, "Nothing here repeats."), (False, "")]
+
+
 def test_fingerprints_are_shown_in_hexadecimal_and_copies_share_a_group(with_documents):
     docs = with_documents(queries.simhash_groups)
     assert docs.fingerprint.tolist() == [f"{plain_fingerprint(text) % 2**64:016x}" for text in docs.text]

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import cloudpickle
+from pyspark.ml import PipelineModel
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
@@ -107,3 +108,34 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     program = "import pickle, sys; sys.modules['larder'] = None; pickle.load(sys.stdin.buffer)"
     environment = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}
     subprocess.run([sys.executable, "-c", program], input=code, cwd=tmp_path, env=environment, check=True)
+
+
+def test_packing_reads_rows_once_and_spreads_a_very_common_combination(spark, train):
+    common = train.rows.orderBy("ticket").limit(1).withColumn("ticket", F.explode(F.sequence(F.lit(1), F.lit(40_000))))
+    rows, n_rows, n_read = train.rows.union(common), train.n_rows + 40_000, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    counted, preprocessing = rows.mapInArrow(counting, rows.schema), PipelineModel(train.preprocessing)
+    with packing.packed(counted, n_rows, preprocessing, keep_tickets=True) as packs:
+        tickets = [np.concatenate([fields[1] for fields in task]) for task in packs.glom().collect()]
+    assert n_read.value == n_rows
+    assert max(map(len, tickets)) < 1.5 * n_rows / len(tickets)
+    assert sorted(np.concatenate(tickets).view(np.int64)) == sorted(rows.toArrow()["ticket"].to_pylist())
+
+
+def test_a_level_is_found_without_sending_the_counts_of_earlier_ones(spark, train, monkeypatch):
+    treat_as_large(monkeypatch)
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recording(value):
+        sent.extend(map(gini.Sapling.from_plain, value.values()))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    (block,) = blocks_of(train.fit(decision_tree(3)))
+    assert len(sent) == 3 and all(sapling.tree.counts is None for sapling in sent)
+    assert block.arrays["counts"][0].sum() == train.n_rows

@@ -5,7 +5,7 @@ from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
 from larder.ml import explain, forest, training
-from larder.ml.classifiers import decision_tree, random_forest
+from larder.ml.classifiers import decision_tree, random_forest, untuned_classifiers
 from larder.ml.prediction import blocks_of, n_votes, predict
 from larder.ml.training import TrainingSet
 from larder.ml.validation import Split
@@ -46,3 +46,12 @@ def test_a_deep_forest_on_packed_rows_learns_them_by_heart(spark, learnable_dir,
     assert sum(map(n_votes, blocks_of(model))) == 100
     result = predict(model, train.rows).toPandas()
     assert (result.prediction == result.waste_label).mean() > 0.99
+
+
+def test_a_deep_forest_learns_from_every_row_of_a_large_set(spark):
+    inputs = {name: F.col("id") % 2 for name in (*CATEGORICAL_FEATURES, "waste_label")}
+    inputs |= dict.fromkeys(("week", "checkout_price", "base_price", "op_area"), F.lit(1.0))
+    train = TrainingSet.of_all(spark.range(500_000).withColumns(inputs))
+    assert {train.n_fitted(classifier) for classifier in untuned_classifiers()} == {500_000}
+    for block in blocks_of(train.fit(random_forest(2))):
+        assert block.arrays["counts"][0].sum() == pytest.approx(500_000, rel=0.01)

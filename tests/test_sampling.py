@@ -140,3 +140,19 @@ def test_only_rows_that_may_repeat_are_grouped_to_draw_tickets(spark, monkeypatc
     monkeypatch.setattr(sampling, "_number_copies", recording)
     assert Counter(sampling.with_tickets(rows).collect()) == Counter(expected.collect())
     assert 400 <= sum(n_grouped) <= most_grouped
+
+
+def test_keys_settle_equal_tickets_without_a_struct_per_row(frame, monkeypatch):
+    monkeypatch.setattr(sampling, "with_tickets", lambda df, *_: df.withColumn("ticket", F.lit(7).cast("long")))
+    rows = frame("id long, waste_label int", [(key, 0) for key in (None, 1, 2, 3, 4, 5)])
+    dealt = sampling.stratified_folds(rows, test_size=0)
+    assert dict(dealt.select("id", "fold").collect()) == {None: 0, 1: 0, 2: 1, 3: 1, 4: 2, 5: 2}
+    assert "struct(" not in dealt._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_looking_for_copies_by_a_null_or_repeated_key_changes_no_ticket(frame, monkeypatch):
+    awkward = [(None, "a"), (None, "a"), (None, "b"), (1, "a"), (2, "b"), (2, None), (2, None)]
+    rows = frame("id long, note string", [*((key, "a") for key in range(200)), *awkward])
+    expected = Counter(sampling.with_tickets(rows).collect())
+    monkeypatch.setattr(sampling, "_DIGESTS_PER_TASK", 100)
+    assert Counter(sampling.with_tickets(rows, key="id").collect()) == expected
