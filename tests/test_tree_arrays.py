@@ -86,3 +86,17 @@ def test_scoring_by_masks_finds_the_leaf_of_every_row(pack, n_rows, monkeypatch)
     expected = sum(each[:, 1] / each.sum(axis=1) for each in counts) / len(trees)
     bins, slots = pack.numbers[:, :n_rows], per_row(pack, pack.slots)[:n_rows]
     np.testing.assert_array_equal(voting.mean_share(bins, slots, **voting.arranged(trees, COLUMNS)), expected[:n_rows])
+
+
+def test_a_growing_tree_travels_in_under_half_its_bytes_and_arrives_unchanged(pack):
+    settings, words = TreeSettings(COLUMNS, N_BINS, 6, 30, 1, True), Words(pack)
+    sapling = Sapling.planted((0,), settings)
+    while len(sapling.open):
+        counts = sapling.tally([Sample(words, sapling.seed, True)], settings)
+        sapling = sapling.grown(sapling.next_level(counts, settings))
+        plain = sapling.outline().plain()
+        forms = sapling, Sapling(*plain), Sapling.from_plain(plain)
+        held, sent, received = ([*form.tree[:3], form.drawn] for form in forms)
+        assert 2 * sum(field.nbytes for field in sent) < sum(field.nbytes for field in held)
+        for found, expected in zip(received, held):
+            np.testing.assert_array_equal(found, expected, strict=True)
