@@ -100,3 +100,17 @@ def test_a_growing_tree_travels_in_under_half_its_bytes_and_arrives_unchanged(pa
         assert 2 * sum(field.nbytes for field in sent) < sum(field.nbytes for field in held)
         for found, expected in zip(received, held):
             np.testing.assert_array_equal(found, expected, strict=True)
+
+
+def test_scoring_stops_walking_rows_that_have_reached_their_leaves(pack):
+    form, n_walked = voting.arranged([grow(pack, 30)], COLUMNS), []
+
+    class Counted(np.ndarray):
+        def take(self, nodes):
+            n_walked.append(len(nodes))
+            return np.asarray(self).take(nodes)
+
+    route = voting._Route._make(form["routes"][0])
+    counted = route._replace(left=route.left.view(Counted))
+    voting.mean_share(pack.numbers, per_row(pack, pack.slots), form["tests"], [counted])
+    assert 0 < sum(n_walked) < route.n_lower * pack.numbers.shape[1] / 2
