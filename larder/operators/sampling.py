@@ -9,9 +9,10 @@ import math
 from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ _COPIES_PER_CHUNK = 10_000
 
 # A table of more rows than this is not grouped whole to find its copies.
 _DIGESTS_PER_TASK = 1_000_000
+_BATCHES_SORTED_AT_ONCE = 50
 
 # Repeated rows are marked in at most this many masks of 64 bits.
 _N_MASKS = 2**19
@@ -75,11 +77,6 @@ def _set_apart_repeats(df: DataFrame, columns: list[str], n_tasks: int) -> tuple
     Each repeated digest sets a bit in a table of bounded size. A single row that shares a bit joins the others.
     """
 
-    def count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # This thins out a very common row before the shuffle, without holding a whole partition's digests.
-        for batch in batches:
-            yield pa.record_batch(batch["digest"].value_counts().flatten(), ["digest", "n"])
-
     def mask_number(value: Column) -> Column:
         return F.pmod(F.shiftright(value, 6), F.lit(_N_MASKS)).alias("_mask_number")
 
@@ -87,8 +84,7 @@ def _set_apart_repeats(df: DataFrame, columns: list[str], n_tasks: int) -> tuple
         return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
 
     digest = F.xxhash64(*columns)
-    counts = df.select(digest.alias("digest")).mapInArrow(count_per_batch, "digest long, n long")
-    repeated = counts.repartition(n_tasks, "digest").groupBy("digest").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
+    repeated = _repeated_digests(_dealt_digests(df.select(digest.alias("digest")), n_tasks))
     masks = repeated.groupBy(mask_number(F.col("digest"))).agg(F.bit_or(bit(F.col("digest"))).alias("_mask"))
     masks = broadcast_if_small(written(masks, "repeats"), _N_MASKS)
     marked = df.withColumn("_row_digest", digest).select("*", mask_number(F.col("_row_digest")))
@@ -97,6 +93,32 @@ def _set_apart_repeats(df: DataFrame, columns: list[str], n_tasks: int) -> tuple
     return marked.where(~may_repeat).select(*df.columns), marked.where(may_repeat).select(*df.columns)
 
 
+def _dealt_digests(df: DataFrame, n_tasks: int) -> DataFrame:
+    """The ``digest`` column shuffled by range, in binary blocks of ``digests`` instead of a row each."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.array([task * 2**64 // n_tasks - 2**63 for task in range(1, n_tasks)], np.int64)
+        while some := list(islice(batches, _BATCHES_SORTED_AT_ONCE)):
+            digests = np.sort(np.concatenate([batch["digest"].to_numpy() for batch in some]))
+            # Two copies prove a repeat, so a very common row is thinned out before the shuffle.
+            digests = np.delete(digests, np.flatnonzero(digests[:-2] == digests[2:]))
+            shares = [share.tobytes() for share in np.split(digests, np.searchsorted(digests, starts))]
+            yield pa.record_batch({"task": np.arange(n_tasks, dtype=np.int32), "digests": shares})
+
+    return df.mapInArrow(deal, "task int, digests binary").repartitionById(n_tasks, F.col("task"))
+
+
+def _repeated_digests(dealt: DataFrame) -> DataFrame:
+    """Each ``digest`` that occurs more than once among the ``_dealt_digests``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = b"".join(share for batch in batches for share in batch["digests"].to_pylist())
+        digests = np.sort(np.frombuffer(received, np.int64))
+        yield pa.record_batch({"digest": np.unique(digests[1:][digests[1:] == digests[:-1]])})
+
+    return dealt.mapInArrow(find, "digest long")
+
+
 def _number_copies(df: DataFrame) -> DataFrame:
     """Number identical rows from 1.
 

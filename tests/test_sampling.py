@@ -156,3 +156,16 @@ def test_looking_for_copies_by_a_null_or_repeated_key_changes_no_ticket(frame, m
     expected = Counter(sampling.with_tickets(rows).collect())
     monkeypatch.setattr(sampling, "_DIGESTS_PER_TASK", 100)
     assert Counter(sampling.with_tickets(rows, key="id").collect()) == expected
+
+
+def test_digests_are_shuffled_in_blocks_and_a_very_common_one_is_thinned_out(spark):
+    number = F.col("id")
+    digest = F.when(number < 4, F.lit([-(2**63), 2**63 - 1])[(number % 2).cast("int")])
+    digest = digest.when(number < 5004, F.xxhash64(number % 4900)).otherwise(0)
+    digests = spark.range(0, 30_000, 1, 7).select(digest.alias("digest"))
+    expected = sorted(value for value, n_copies in Counter(digests.collect()).items() if n_copies > 1)
+
+    dealt = sampling._dealt_digests(digests, 4)
+    n_blocks, n_bytes = dealt.agg(F.count("*"), F.sum(F.length("digests"))).first()
+    assert n_blocks == 7 * 4 and n_bytes <= 8 * (5004 + 7 * 2)
+    assert sorted(sampling._repeated_digests(dealt).collect()) == expected and len(expected) == 103
