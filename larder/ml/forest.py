@@ -38,6 +38,9 @@ _MIN_QUANTILE_ROWS = 10_000
 # The counts of an open node take about a kilobyte in the task that adds them up.
 _OPEN_NODES_PER_TASK = 100_000
 
+# At every level a task sets up each tree and sends its counts, however few rows it has. So it gets several million.
+_SHARES_PER_TASK = 4
+
 
 class ForestModel(ArrayModel):
     """The mean leaf share of label 1 over one tree or several. It describes itself as Spark ML's forests do."""
@@ -127,7 +130,7 @@ def fit_trees(
         for number in range(size)
     ]
     grow = _grow_by_tree if fits_broadcast(n_rows, n_rows * _MAX_ROW_BYTES) else _grow_by_level
-    with packed(rows, n_rows, preprocessing, cuts, keep_tickets=settings.bootstrap) as packs:
+    with packed(rows, n_rows, preprocessing, cuts, settings.bootstrap, max_joined=_SHARES_PER_TASK) as packs:
         trees = iter(grow(packs, saplings, settings))
     if not isinstance(first, RandomForestRegressor):
         trees = map(Tree.pruned, trees)

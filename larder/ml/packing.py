@@ -148,14 +148,17 @@ def packed(
     cuts: Sequence[np.ndarray] | None = None,
     keep_tickets: bool = False,
     max_rows: int = _MAX_PACK_ROWS,
+    max_joined: int = 1,
 ) -> Iterator[RDD]:
     """All rows as plain tuples of ``Pack`` fields, up to ``max_rows`` in each, cached for the length of the block.
 
     Rows are packed where they are read, and only packs are shuffled. That brings rows with equal categories together
-    so that runs are long, and spreads a very common combination over several tasks.
+    so that runs are long, and spreads a very common combination over several tasks. Up to ``max_joined`` of those
+    tasks' shares are cached as one partition, as long as that leaves a partition for every core.
     """
     vocabulary, n_cores = vocabulary_of(preprocessing), rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = n_cores * math.ceil(n_rows / _ROWS_PER_TASK / n_cores)
+    n_partitions = n_cores * math.ceil(n_rows / _ROWS_PER_TASK / max_joined / n_cores)
+    n_tasks = n_partitions * math.ceil(n_rows / _ROWS_PER_TASK / n_partitions)
     beside_inputs = [LABEL, TICKET] if keep_tickets else [LABEL]
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +178,8 @@ def packed(
     prepared = preprocessing.stages[0].transform(rows)
     dealt = prepared.select(*input_columns(prepared), *beside_inputs).mapInArrow(deal, "task int, pack binary")
     packs = dealt.repartitionById(n_tasks, F.col("task")).rdd.mapPartitions(merge)
+    if n_partitions < n_tasks:
+        packs = packs.coalesce(n_partitions)
     try:
         yield packs.persist(StorageLevel.MEMORY_AND_DISK)
     finally:

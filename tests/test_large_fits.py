@@ -139,3 +139,18 @@ def test_a_level_is_found_without_sending_the_counts_of_earlier_ones(spark, trai
     (block,) = blocks_of(train.fit(decision_tree(3)))
     assert len(sent) == 3 and all(sapling.tree.counts is None for sapling in sent)
     assert block.arrays["counts"][0].sum() == train.n_rows
+
+
+def test_a_task_counts_several_shares_of_the_rows_at_each_level(spark, train, monkeypatch):
+    treat_as_large(monkeypatch)
+    n_cores, n_partitions, next_level = spark.sparkContext.defaultParallelism, [], forest._next_level
+
+    def recording(packs, saplings, settings):
+        n_partitions.append(packs.getNumPartitions())
+        return next_level(packs, saplings, settings)
+
+    monkeypatch.setattr(forest, "_next_level", recording)
+    monkeypatch.setattr(packing, "_ROWS_PER_TASK", train.n_rows / (2.5 * n_cores))
+    (block,) = blocks_of(train.fit(decision_tree(2)))
+    assert n_partitions == [n_cores, n_cores]
+    assert block.arrays["counts"][0].sum() == train.n_rows
