@@ -42,6 +42,9 @@ _RARE_SHARE = 0.002
 # Growing trees takes about 2 kB per row, so this many rows make a partition of about 250 MB.
 _MAX_ROWS_PER_TASK = 125_000
 
+# Packed rows take 13 to 40 bytes each. With fewer per core, cores wait between a fit's passes much of the time.
+_PACKED_ROWS_PER_TASK = 1_000_000
+
 # Neighbouring rows then fall into the same tree nodes, whose counters stay in the processor's cache.
 _SIMILAR_ROWS_TOGETHER = (*PROMOTION_FLAGS, "meal_id", "center_id")
 
@@ -77,6 +80,11 @@ class TrainingSet:
         """All usable rows of labelled demand, with nothing held out."""
         return cls(written(with_tickets(model_rows(labeled), key="id"), "training-rows"), standardize, max_slots)
 
+    @property
+    def is_large(self) -> bool:
+        """Whether the classifiers that allow it are fitted on packed rows."""
+        return self.n_rows > MAX_UNPACKED_ROWS
+
     @property
     def concurrency(self) -> int:
         """How many fits on rows of this size are worth running at once."""
@@ -95,7 +103,7 @@ class TrainingSet:
         n_fitted = self.n_fitted(classifier)
         logger.info("Fitting %s on %d of %d training rows.", classifier.name, n_fitted, self.n_rows)
         rows = self.rows if n_fitted == self.n_rows else stratified_sample(self.rows, n_fitted)
-        fit_blocks = self._fit_packed if classifier.packable and self.n_rows > MAX_UNPACKED_ROWS else self._fit_vectors
+        fit_blocks = self._fit_packed if classifier.packable and self.is_large else self._fit_vectors
         return PipelineModel([*self.preprocessing, *fit_blocks(classifier, rows, n_fitted)])
 
     def _fit_packed(self, classifier: Classifier, rows: DataFrame, n_fitted: int) -> list[Model]:
@@ -145,8 +153,9 @@ class TrainingSet:
             with _fit_slots:
                 return new_estimator().fit(encoded)
 
+        concurrency = _fits_at_once(rows, math.ceil(n_fitted / _MAX_ROWS_PER_TASK))
         with persisted(encoded):
-            return map_concurrently(self.spark, fit_block, classifier.blocks(n_fitted), _concurrency(rows, n_fitted))
+            return map_concurrently(self.spark, fit_block, classifier.blocks(n_fitted), concurrency)
 
     def fit_predict(self, classifier: Classifier, rows: DataFrame) -> DataFrame:
         """Fit, then predict ``rows`` in one pass without a shuffle."""
@@ -154,8 +163,12 @@ class TrainingSet:
 
 
 def _concurrency(rows: DataFrame, n_rows: int) -> int:
+    rows_per_task = _PACKED_ROWS_PER_TASK if n_rows > MAX_UNPACKED_ROWS else _MAX_ROWS_PER_TASK
+    return _fits_at_once(rows, math.ceil(n_rows / rows_per_task))
+
+
+def _fits_at_once(rows: DataFrame, tasks_per_fit: int) -> int:
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks_per_fit = math.ceil(n_rows / _MAX_ROWS_PER_TASK)
     return min(math.ceil(_QUEUED_TASKS_PER_CORE * n_cores / tasks_per_fit), MAX_CONCURRENT_FITS)
 
 

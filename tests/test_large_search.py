@@ -1,5 +1,7 @@
 """The forest search on packed rows, which shares work between its candidates."""
 
+import threading
+
 import pytest
 
 from larder.ml import explain, training
@@ -70,3 +72,17 @@ def test_a_resumed_search_shares_forests_within_each_sitting(spark, labeled, dep
     assert not search.resume(max_fits=3) and depths_grown == [4, 2]
     assert ForestSearch(spark, str(tmp_path)).resume() and depths_grown[2:-1] == [4, 4]
     assert dict(search.scores().groupBy("attempt").count().collect()) == {1: 6, 2: 6}
+
+
+def test_folds_of_under_a_million_rows_per_core_are_fitted_side_by_side(spark, labeled):
+    split, n_cores, all_begun = Split.of(labeled), spark.sparkContext.defaultParallelism, threading.Barrier(3)
+    for fold in split.folds:
+        split.training_set(fold).n_rows = 300_000 * n_cores
+
+    def work(fold: int) -> int:
+        if n_cores > 1:
+            all_begun.wait(timeout=30)
+        return fold
+
+    assert split.run_fits(work, [(2,), (0,), (1,)]) == [2, 0, 1]
+    assert training._concurrency(split.rows, 2_000_000 * n_cores) == 1
