@@ -86,3 +86,21 @@ def test_folds_of_under_a_million_rows_per_core_are_fitted_side_by_side(spark, l
 
     assert split.run_fits(work, [(2,), (0,), (1,)]) == [2, 0, 1]
     assert training._concurrency(split.rows, 2_000_000 * n_cores) == 1
+
+
+def test_a_shallow_trial_waits_for_the_deep_one_of_its_fold(spark, labeled, depths_grown, monkeypatch, tmp_path):
+    fit, shallow_fitted = TrainingSet.fit, threading.Event()
+
+    def slow_if_deep(train, classifier):
+        if classifier.blocks(train.n_rows)[0]().getMaxDepth() == 4:
+            shallow_fitted.wait(timeout=3)
+        model = fit(train, classifier)
+        shallow_fitted.set()
+        return model
+
+    monkeypatch.setattr(training, "_concurrency", lambda rows, n_rows: 2)
+    monkeypatch.setattr(TrainingSet, "fit", slow_if_deep)
+    search = ForestSearch(spark, str(tmp_path))
+    search.start(labeled, GRID)
+    assert not search.resume(max_fits=2) and depths_grown == [4]
+    assert search.scores().count() == 4
