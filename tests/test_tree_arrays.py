@@ -114,3 +114,14 @@ def test_scoring_stops_walking_rows_that_have_reached_their_leaves(pack):
     counted = route._replace(left=route.left.view(Counted))
     voting.mean_share(pack.numbers, per_row(pack, pack.slots), form["tests"], [counted])
     assert 0 < sum(n_walked) < route.n_lower * pack.numbers.shape[1] / 2
+
+
+@pytest.mark.parametrize("slot, expected", [(0, [1, 0, 2]), (N_NUMBERS + 1, [1, 2, 1])])
+def test_one_look_up_moves_a_run_or_keeps_it_at_a_cut_through_it(slot, expected):
+    pack = made_up_pack([2, 2, 2])
+    pack.numbers[0], pack.slots[:, 0] = [0, 7, 7, 8, 8, 15], N_NUMBERS + np.arange(3)
+    tree = Tree(*np.array([[slot, LEAF, LEAF], [7, 0, 0], [1, 1, 2]], np.int32), None)
+    branches, ends = gini.Branches(tree, COLUMNS), Words(pack).ends
+    firsts = np.arange(3) * ends.shape[2]
+    nodes = branches.step(np.zeros(3, np.intp), ends, firsts)
+    assert nodes.tolist() == branches.step(nodes, ends, firsts).tolist() == expected
