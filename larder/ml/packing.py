@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from larder.ml.bundling import bundled, unbundled
 from larder.ml.preprocessing import slots_of
 from larder.operators.sampling import TICKET
 from larder.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
@@ -160,8 +161,11 @@ def packed(
     n_partitions = n_cores * math.ceil(n_rows / _ROWS_PER_TASK / max_joined / n_cores)
     n_tasks = n_partitions * math.ceil(n_rows / _ROWS_PER_TASK / n_partitions)
     beside_inputs = [LABEL, TICKET] if keep_tickets else [LABEL]
+    names, prepared = [*NUMBER_COLUMNS, *CATEGORICAL_FEATURES, *beside_inputs], preprocessing.stages[0].transform(rows)
+    bundles, places = bundled(prepared, [*input_columns(prepared), *map(F.col, beside_inputs)])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (pa.record_batch(unbundled(batch.columns, places), names) for batch in batches)
         for table in map(pa.Table.from_batches, _gathered(batches, len, _ENCODED_AT_ONCE)):
             numbers, slots = encode(table.drop_columns(beside_inputs).columns, vocabulary, cuts)
             tickets = table[TICKET].to_numpy().view(np.uint64) if keep_tickets else None
@@ -175,8 +179,7 @@ def packed(
         for some in _gathered(shares, lambda share: share.numbers.shape[1], _MAX_PACK_ROWS):
             yield from map(tuple, Pack.joined(some).merged().sliced(max_rows))
 
-    prepared = preprocessing.stages[0].transform(rows)
-    dealt = prepared.select(*input_columns(prepared), *beside_inputs).mapInArrow(deal, "task int, pack binary")
+    dealt = prepared.select(*bundles).mapInArrow(deal, "task int, pack binary")
     packs = dealt.repartitionById(n_tasks, F.col("task")).rdd.mapPartitions(merge)
     if n_partitions < n_tasks:
         packs = packs.coalesce(n_partitions)
