@@ -13,6 +13,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.ml.bundling import bundled, unbundled
 from larder.ml.packing import input_columns
 from larder.runtime.small_data import collect_bounded, local_frame
 
@@ -52,12 +53,13 @@ class ArrayModel(Model, MLReadable, MLWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         shared, probabilities = self._shared, self.probabilities
+        bundles, places = bundled(dataset, input_columns(dataset))
 
         @F.arrow_udf("double")
-        def probability(*inputs: pa.Array) -> pa.Array:
-            return pa.array(probabilities(*shared.value, inputs))
+        def probability(*batch: pa.Array) -> pa.Array:
+            return pa.array(probabilities(*shared.value, unbundled(batch, places)))
 
-        return dataset.withColumn(self.output_column, probability(*input_columns(dataset)))
+        return dataset.withColumn(self.output_column, probability(*bundles))
 
     def write(self) -> MLWriter:
         return _Writer(self)

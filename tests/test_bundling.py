@@ -4,8 +4,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from larder.ml import packing
+from larder.ml import packing, training
 from larder.ml.bundling import bundled, unbundled
+from larder.ml.classifiers import random_forest
+from larder.ml.prediction import predict
 from larder.ml.training import TrainingSet
 from larder.operators.labels import labeled_demand
 from larder.sources.tables import read_star
@@ -37,3 +39,20 @@ def test_rows_are_packed_from_three_fields(train, monkeypatch):
     with packing.packed(train.rows, train.n_rows, PipelineModel(train.preprocessing), keep_tickets=True) as packs:
         assert sum(packing.Pack(*fields).sizes().sum() for fields in packs.collect()) == train.n_rows
     assert n_fields == [3]
+
+
+def test_rows_are_scored_from_three_fields(train, monkeypatch):
+    n_fields, arrow_udf = [], F.arrow_udf
+
+    def recording(score):
+        def apply(*fields):
+            n_fields.append(len(fields))
+            return arrow_udf("double")(score)(*fields)
+
+        return apply
+
+    monkeypatch.setattr(training, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(F, "arrow_udf", lambda result_type: recording)
+    scored = predict(train.fit(random_forest(3, 3, smaller_sizes=[2])), train.rows)
+    assert n_fields == [3, 3]
+    assert scored.where(F.col("p_high").between(0, 1)).count() == train.n_rows
