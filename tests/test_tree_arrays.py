@@ -125,3 +125,13 @@ def test_one_look_up_moves_a_run_or_keeps_it_at_a_cut_through_it(slot, expected)
     firsts = np.arange(3) * ends.shape[2]
     nodes = branches.step(np.zeros(3, np.intp), ends, firsts)
     assert nodes.tolist() == branches.step(nodes, ends, firsts).tolist() == expected
+
+
+@pytest.mark.parametrize("last_slot, n_bytes", [(254, 1), (255, 2), (70_000, 4)])
+def test_runs_are_steered_by_integers_no_wider_than_their_slots_need(last_slot, n_bytes):
+    pack = made_up_pack([2, 2, 2])
+    pack.slots[:, 0] = [N_NUMBERS, last_slot - 1, last_slot]
+    tree = Tree(*np.array([[last_slot - 1, LEAF, LEAF], [0, 0, 0], [1, 1, 2]], np.int32), None)
+    branches, ends = gini.Branches(tree, np.minimum(np.arange(last_slot), N_NUMBERS)), Words(pack).ends
+    assert ends.itemsize == n_bytes
+    assert branches.step(np.zeros(3, np.intp), ends, np.arange(3) * ends.shape[2]).tolist() == [1, 2, 1]
