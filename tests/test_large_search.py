@@ -104,3 +104,17 @@ def test_a_shallow_trial_waits_for_the_deep_one_of_its_fold(spark, labeled, dept
     search.start(labeled, GRID)
     assert not search.resume(max_fits=2) and depths_grown == [4]
     assert search.scores().count() == 4
+
+
+def test_a_search_reads_each_large_fold_once_to_score_all_candidates(spark, labeled, depths_grown, monkeypatch):
+    split, n_read = Split.of(labeled), spark.sparkContext.accumulator(0)
+    folds = [split.test_rows(fold) for fold in split.folds]
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(split, "test_rows", lambda fold: folds[fold].mapInArrow(counting, split.rows.schema))
+    assert [len(candidate.fold_f1) for candidate in grid_search(split, GRID).candidates] == [3] * 4
+    assert n_read.value == split.training_set().n_rows
