@@ -62,20 +62,19 @@ def with_tickets(df: DataFrame, seed: int = SEED, key: str | None = None) -> Dat
     A ``key`` column in which most rows differ makes the search for copies cheaper. It changes no ticket, even where
     it is null or repeated.
     """
-    ticket = F.xxhash64(F.lit(seed), *df.columns, "_copy")
-    if (n_tasks := math.ceil(df.count() / _DIGESTS_PER_TASK)) > 1:
-        single, others = _set_apart_repeats(df, [key] if key else df.columns, n_tasks)
-        numbered = single.withColumn("_copy", F.lit(1).cast("long")).union(_number_copies(others))
-    else:
-        numbered = _number_copies(df)
-    return numbered.select(*df.columns, ticket.alias(TICKET))
+    single, others = set_apart_repeats(df, [key] if key else df.columns)
+    numbered = single.withColumn("_copy", F.lit(1).cast("long")).union(_number_copies(others))
+    return numbered.select(*df.columns, F.xxhash64(F.lit(seed), *df.columns, "_copy").alias(TICKET))
 
 
-def _set_apart_repeats(df: DataFrame, columns: list[str], n_tasks: int) -> tuple[DataFrame, DataFrame]:
-    """The rows that surely occur once, and all others. Only 8-byte digests of ``columns`` are shuffled to find out.
+def set_apart_repeats(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``columns`` surely occur once, and all others. Only 8-byte digests are shuffled to find out.
 
-    Each repeated digest sets a bit in a table of bounded size. A single row that shares a bit joins the others.
+    Each repeated digest sets a bit in a table of bounded size. A single row that shares a bit joins the others, as do
+    all rows of a small table.
     """
+    if (n_tasks := math.ceil(df.count() / _DIGESTS_PER_TASK)) <= 1:
+        return df.limit(0), df
 
     def mask_number(value: Column) -> Column:
         return F.pmod(F.shiftright(value, 6), F.lit(_N_MASKS)).alias("_mask_number")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.deliveries import accepted_lines, parse_files, quarantined_lines, with_checksum
+from larder.operators.sampling import set_apart_repeats
 from larder.operators.versions import DELIVERY_ORDER, latest_per_key
 from larder.runtime.scratch import checkpointed
 from larder.runtime.small_data import broadcast_if_small
@@ -41,8 +42,9 @@ class DemandArchive(VersionedFolder):
         return quarantined_lines(self._read("header").unionByName(self._read("rejected")))
 
     def offerings(self) -> DataFrame:
-        """Demand with each offering once, as it was last delivered."""
-        return latest_per_key(self.accepted(), ["id"], DELIVERY_ORDER).select(*DEMAND_COLUMNS)
+        """Demand with each offering once, as it was last delivered. Only lines that may share an id are sorted."""
+        single, others = set_apart_repeats(self.accepted(), ["id"])
+        return single.union(latest_per_key(others, ["id"], DELIVERY_ORDER)).select(*DEMAND_COLUMNS)
 
     def _read(self, outcome: str) -> DataFrame:
         paths = (f"{part.path}/outcome={outcome}" for part in self.live_parts())
