@@ -67,13 +67,17 @@ def with_tickets(df: DataFrame, seed: int = SEED, key: str | None = None) -> Dat
     return numbered.select(*df.columns, F.xxhash64(F.lit(seed), *df.columns, "_copy").alias(TICKET))
 
 
-def set_apart_repeats(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def set_apart_repeats(
+    df: DataFrame, columns: list[str], source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``columns`` surely occur once, and all others. Only 8-byte digests are shuffled to find out.
 
     Each repeated digest sets a bit in a table of bounded size. A single row that shares a bit joins the others, as do
-    all rows of a small table.
+    all rows of a small table. If given, ``source`` is searched instead of ``df``. It must hold the ``columns`` of
+    every row of ``df``, and its further rows count as repeats of those that they equal.
     """
-    if (n_tasks := math.ceil(df.count() / _DIGESTS_PER_TASK)) <= 1:
+    source = df if source is None else source
+    if (n_tasks := math.ceil(source.count() / _DIGESTS_PER_TASK)) <= 1:
         return df.limit(0), df
 
     def mask_number(value: Column) -> Column:
@@ -82,8 +86,9 @@ def set_apart_repeats(df: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
     def bit(value: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
 
-    digest = F.xxhash64(*columns)
-    repeated = _repeated_digests(_dealt_digests(df.select(digest.alias("digest")), n_tasks))
+    # A hash depends on the type, which may be wider in the source.
+    digest = F.xxhash64(*(F.col(name).cast(source.schema[name].dataType) for name in columns))
+    repeated = _repeated_digests(_dealt_digests(source.select(digest.alias("digest")), n_tasks))
     masks = repeated.groupBy(mask_number(F.col("digest"))).agg(F.bit_or(bit(F.col("digest"))).alias("_mask"))
     masks = broadcast_if_small(written(masks, "repeats"), _N_MASKS)
     marked = df.withColumn("_row_digest", digest).select("*", mask_number(F.col("_row_digest")))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.sampling import set_apart_repeats
 from larder.schemas import DEMAND_COLUMNS
 
 # An update is newer than another if the sender changed it later, or else if it was received later.
@@ -51,7 +52,12 @@ def addressed_updates(updates: DataFrame) -> DataFrame:
 
 
 def corrected_demand(demand: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each offering once, in its latest version. Offerings reported late are included."""
-    latest = latest_per_key(addressed_updates(updates), ["id"], UPDATE_ORDER).select(*DEMAND_COLUMNS)
-    untouched = demand.dropDuplicates(["id"]).join(latest, "id", "left_anti")
-    return untouched.unionByName(latest)
+    """Each offering once, in its latest version. Offerings reported late are included.
+
+    Rows of a large table are not shuffled if their id is found to have neither a copy nor an update.
+    """
+    updates = addressed_updates(updates)
+    latest = latest_per_key(updates, ["id"], UPDATE_ORDER).select(*DEMAND_COLUMNS)
+    single, others = set_apart_repeats(demand, ["id"], demand.select("id").union(updates.select("id")))
+    untouched = others.dropDuplicates(["id"]).join(latest, "id", "left_anti")
+    return untouched.unionByName(single).unionByName(latest)
