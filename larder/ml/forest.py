@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.ml.array_model import ArrayModel, Arrays
 from larder.ml.gini import LEAF, Level, Sample, Sapling, Tree, TreeSettings, Words, gini_decrease
-from larder.ml.packing import N_NUMBERS, NUMBER_COLUMNS, Pack, encode, packed, vocabulary_of
+from larder.ml.packing import N_NUMBERS, NUMBER_COLUMNS, Encoder, Pack, packed, vocabulary_of
 from larder.ml.preprocessing import slots_of
 from larder.ml.voting import arranged, mean_share
 from larder.operators.sampling import TICKET
@@ -92,7 +92,7 @@ class ForestModel(ArrayModel):
 
     @staticmethod
     def probabilities(settings: dict, learnt: Mapping, inputs: Sequence[pa.Array]) -> np.ndarray:
-        return mean_share(*encode(inputs, settings["vocabulary"], settings["cuts"]), **learnt)
+        return mean_share(*Encoder(settings["vocabulary"], settings["cuts"]).encode(inputs), **learnt)
 
 
 def _arrays(trees: Sequence[Tree], columns: np.ndarray) -> Arrays:

@@ -14,7 +14,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 
 from larder.ml.array_model import ArrayModel, Arrays
-from larder.ml.packing import N_NUMBERS, Pack, encode, packed, vocabulary_of
+from larder.ml.packing import N_NUMBERS, Encoder, Pack, packed, vocabulary_of
 from larder.schemas import LABEL
 
 # The curvature has an entry for each pair of slots.
@@ -53,7 +53,7 @@ class LogisticModel(ArrayModel):
 
     @staticmethod
     def probabilities(settings: dict, learnt: Arrays, inputs: Sequence[pa.Array]) -> np.ndarray:
-        numbers, slots = encode(inputs, settings["vocabulary"])
+        numbers, slots = Encoder(settings["vocabulary"]).encode(inputs)
         with np.errstate(invalid="ignore", over="ignore"):
             return 1 / (1 + np.exp(-_log_odds(learnt["weights"], numbers, slots)))
 

@@ -33,6 +33,8 @@ _MAX_PACK_ROWS = 1_500_000
 # A run is dealt in pieces that are at most one in this many of the rows that a task gets from a sender.
 _PIECES_PER_TASK = 4
 
+_GRID_CELLS = 4096
+
 
 class Pack(NamedTuple):
     """Rows in runs, each of which shares its label and all its categories.
@@ -124,21 +126,47 @@ def input_columns(prepared: DataFrame) -> list[Column]:
     return [*map(F.col, NUMBER_COLUMNS), *categories]
 
 
-def encode(
-    inputs: Sequence[pa.Array], vocabulary: Sequence[str], cuts: Sequence[np.ndarray] | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and one-hot slots of rows, from their ``input_columns``. With ``cuts``, numbers become bins."""
-    numbers = np.stack([column.to_numpy(zero_copy_only=False) for column in inputs[:N_NUMBERS]])
-    if cuts is not None:
-        bins = [np.searchsorted(points, values) for points, values in zip(cuts, numbers)]
-        numbers = np.stack(bins).astype(np.min_scalar_type(max(map(len, cuts))))
-    known, none = {feature: slot for slot, feature in enumerate(vocabulary, N_NUMBERS)}, N_NUMBERS + len(vocabulary)
-    slots = []
-    for name, column in zip(CATEGORICAL_FEATURES, inputs[N_NUMBERS:], strict=True):
-        values = pc.unique(column)
-        found = [none if value is None else known.get(f"{name}_{value}", none) for value in values.to_pylist()]
-        slots.append(np.array(found, np.int32).take(pc.index_in(column, values).to_numpy()))
-    return numbers, np.column_stack(slots)
+class _Bins:
+    """Finds how many cuts lie below a value. An even grid settles all values but those that share a cell with a cut."""
+
+    def __init__(self, cuts: Sequence[float]):
+        self._cuts = np.asarray(cuts, float)
+        self._lowest, self._highest = (self._cuts[0], self._cuts[-1]) if len(cuts) else (0.0, 0.0)
+        self._span = max(self._highest / 2 - self._lowest / 2, np.finfo(float).tiny)
+        n_cuts = np.bincount(self._cells(self._cuts), minlength=_GRID_CELLS + 1)
+        self._below, self._has_cut = _starts(n_cuts).astype(np.min_scalar_type(len(cuts))), n_cuts > 0
+
+    def _cells(self, values: np.ndarray) -> np.ndarray:
+        """A greater value never has a lower cell. NaN has the highest, and halving prevents an overflow."""
+        inside = np.fmax(np.fmin(values, self._highest), self._lowest)
+        return ((inside / 2 - self._lowest / 2) / self._span * _GRID_CELLS).astype(np.intp)
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        cells = self._cells(values)
+        bins, near = self._below.take(cells), np.flatnonzero(self._has_cut.take(cells))
+        bins[near] = np.searchsorted(self._cuts, values.take(near))
+        return bins
+
+
+class Encoder:
+    """Turns the ``input_columns`` of rows into numbers and one-hot slots. With ``cuts``, numbers become bins."""
+
+    def __init__(self, vocabulary: Sequence[str], cuts: Sequence[np.ndarray] | None = None):
+        self._known = {feature: slot for slot, feature in enumerate(vocabulary, N_NUMBERS)}
+        self._none, self._bins = N_NUMBERS + len(vocabulary), None if cuts is None else list(map(_Bins, cuts))
+
+    def encode(self, inputs: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        """A line of numbers per numeric feature, and a line of slots per row."""
+        numbers = [column.to_numpy(zero_copy_only=False) for column in inputs[:N_NUMBERS]]
+        if self._bins:
+            numbers = [bins.of(values) for bins, values in zip(self._bins, numbers)]
+        slots = []
+        for name, column in zip(CATEGORICAL_FEATURES, inputs[N_NUMBERS:], strict=True):
+            coded = pc.dictionary_encode(column, null_encoding="encode")
+            features = (None if value is None else f"{name}_{value}" for value in coded.dictionary.to_pylist())
+            found = [self._known.get(feature, self._none) for feature in features]
+            slots.append(np.array(found, np.min_scalar_type(self._none + 1)).take(coded.indices.to_numpy()))
+        return np.stack(numbers), np.column_stack(slots)
 
 
 @contextmanager
@@ -167,7 +195,8 @@ def packed(
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (pa.record_batch(unbundled(batch.columns, places), names) for batch in batches)
         for table in map(pa.Table.from_batches, _gathered(batches, len, _ENCODED_AT_ONCE)):
-            numbers, slots = encode(table.drop_columns(beside_inputs).columns, vocabulary, cuts)
+            inputs = [column.combine_chunks() for column in table.drop_columns(beside_inputs).columns]
+            numbers, slots = Encoder(vocabulary, cuts).encode(inputs)
             tickets = table[TICKET].to_numpy().view(np.uint64) if keep_tickets else None
             pack = Pack(numbers, tickets, np.arange(len(table)), slots, table[LABEL].to_numpy().astype(np.int8))
             tasks, shares = zip(*pack.merged().dealt(n_tasks))
