@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,7 +26,7 @@ N_NUMBERS = len(NUMERIC_FEATURES)
 # The numeric slots, as the first preprocessing stage names them.
 NUMBER_COLUMNS = tuple(f"_number_{name}" for name in NUMERIC_FEATURES)
 
-_ENCODED_AT_ONCE = 250_000
+_DEALT_AT_ONCE = 250_000
 _ROWS_PER_TASK = 1_000_000
 _MAX_PACK_ROWS = 1_500_000
 
@@ -189,23 +189,27 @@ def packed(
     n_partitions = n_cores * math.ceil(n_rows / _ROWS_PER_TASK / max_joined / n_cores)
     n_tasks = n_partitions * math.ceil(n_rows / _ROWS_PER_TASK / n_partitions)
     beside_inputs = [LABEL, TICKET] if keep_tickets else [LABEL]
-    names, prepared = [*NUMBER_COLUMNS, *CATEGORICAL_FEATURES, *beside_inputs], preprocessing.stages[0].transform(rows)
+    prepared, n_inputs = preprocessing.stages[0].transform(rows), N_NUMBERS + len(CATEGORICAL_FEATURES)
     bundles, places = bundled(prepared, [*input_columns(prepared), *map(F.col, beside_inputs)])
 
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[Pack]:
+        """Each batch is encoded as it arrives, so that only narrow arrays wait to be dealt."""
+        encoder = Encoder(vocabulary, cuts)
+        for batch in batches:
+            columns = unbundled(batch.columns, places)
+            numbers, slots = encoder.encode(columns[:n_inputs])
+            tickets = columns[-1].to_numpy().view(np.uint64) if keep_tickets else None
+            yield Pack(numbers, tickets, np.arange(len(batch)), slots, columns[n_inputs].to_numpy().astype(np.int8))
+
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = (pa.record_batch(unbundled(batch.columns, places), names) for batch in batches)
-        for table in map(pa.Table.from_batches, _gathered(batches, len, _ENCODED_AT_ONCE)):
-            inputs = [column.combine_chunks() for column in table.drop_columns(beside_inputs).columns]
-            numbers, slots = Encoder(vocabulary, cuts).encode(inputs)
-            tickets = table[TICKET].to_numpy().view(np.uint64) if keep_tickets else None
-            pack = Pack(numbers, tickets, np.arange(len(table)), slots, table[LABEL].to_numpy().astype(np.int8))
-            tasks, shares = zip(*pack.merged().dealt(n_tasks))
+        for some in _gathered(encoded(batches), _DEALT_AT_ONCE):
+            tasks, shares = zip(*Pack.joined(some).merged().dealt(n_tasks))
             contents = [pickle.dumps(tuple(share)) for share in shares]
             yield pa.record_batch({"task": pa.array(tasks, pa.int32()), "pack": contents})
 
     def merge(received: Iterable[Row]) -> Iterator[tuple]:
         shares = (Pack(*pickle.loads(row["pack"])) for row in received)
-        for some in _gathered(shares, lambda share: share.numbers.shape[1], _MAX_PACK_ROWS):
+        for some in _gathered(shares, _MAX_PACK_ROWS):
             yield from map(tuple, Pack.joined(some).merged().sliced(max_rows))
 
     dealt = prepared.select(*bundles).mapInArrow(deal, "task int, pack binary")
@@ -218,11 +222,11 @@ def packed(
         packs.unpersist()
 
 
-def _gathered(items: Iterable, count_rows: Callable[..., int], n_wanted: int) -> Iterator[list]:
+def _gathered(packs: Iterable[Pack], n_wanted: int) -> Iterator[list[Pack]]:
     waiting, n_rows = [], 0
-    for item in items:
-        waiting.append(item)
-        n_rows += count_rows(item)
+    for pack in packs:
+        waiting.append(pack)
+        n_rows += pack.numbers.shape[1]
         if n_rows >= n_wanted:
             yield waiting
             waiting, n_rows = [], 0

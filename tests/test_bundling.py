@@ -56,3 +56,18 @@ def test_rows_are_scored_from_three_fields(train, monkeypatch):
     scored = predict(train.fit(random_forest(3, 3, smaller_sizes=[2])), train.rows)
     assert n_fields == [3, 3]
     assert scored.where(F.col("p_high").between(0, 1)).count() == train.n_rows
+
+
+def test_rows_are_encoded_one_batch_at_a_time(spark, train, monkeypatch):
+    batch_rows, encode = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")), packing.Encoder.encode
+    n_too_long, n_copies = spark.sparkContext.accumulator(0), 3 * batch_rows // train.n_rows
+
+    def checking(encoder, inputs):
+        n_too_long.add(int(len(inputs[0]) > batch_rows))
+        return encode(encoder, inputs)
+
+    monkeypatch.setattr(packing.Encoder, "encode", checking)
+    rows = train.rows.coalesce(1).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(n_copies))))
+    with packing.packed(rows, n_copies * train.n_rows, PipelineModel(train.preprocessing)) as packs:
+        assert sum(packing.Pack(*fields).sizes().sum() for fields in packs.collect()) == n_copies * train.n_rows
+    assert n_too_long.value == 0
