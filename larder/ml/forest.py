@@ -5,7 +5,9 @@ row. Here a row takes 13 bytes however many slots and trees there are, and categ
 """
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from itertools import islice, pairwise
 
 import numpy as np
@@ -104,33 +106,58 @@ def _trees(arrays: Arrays) -> list[Tree]:
     return [Tree(*(arrays[name][start:end] for name in Tree._fields)) for start, end in pairwise(arrays["roots"])]
 
 
+class BinnedRows(ExitStack):
+    """The cut points and packs of one training set. The first fit makes them, and they are kept until ``close``."""
+
+    def __init__(self, keep_tickets: bool = True):
+        super().__init__()
+        self._keep_tickets, self._lock, self._by_max_bins = keep_tickets, threading.Lock(), {}
+
+    def get(
+        self, rows: DataFrame, n_rows: int, preprocessing: PipelineModel, max_bins: int
+    ) -> tuple[list[np.ndarray], RDD]:
+        """The cut points and the packs for a number of bins."""
+        with self._lock:
+            if max_bins not in self._by_max_bins:
+                cuts = _cut_points(rows, n_rows, preprocessing, max_bins)
+                packs = packed(rows, n_rows, preprocessing, cuts, self._keep_tickets, max_joined=_SHARES_PER_TASK)
+                self._by_max_bins[max_bins] = cuts, self.enter_context(packs)
+                self.callback(self._by_max_bins.pop, max_bins)
+            return self._by_max_bins[max_bins]
+
+
 def fit_trees(
-    rows: DataFrame, n_rows: int, preprocessing: PipelineModel, estimators: Sequence[TreeEstimator]
+    rows: DataFrame,
+    n_rows: int,
+    preprocessing: PipelineModel,
+    estimators: Sequence[TreeEstimator],
+    shared: BinnedRows | None = None,
 ) -> list[ForestModel]:
     """A model for each of the estimators, which may differ in their seeds and numbers of trees only.
 
     Counts are integers and all draws follow from seeds and tickets, so the trees do not depend on the cluster.
+    Fits on the same rows and preprocessing that are given the same ``shared`` pack those rows only once.
     """
     first, source_columns = estimators[0], NUMERIC_FEATURES + CATEGORICAL_FEATURES
     is_forest = not isinstance(first, DecisionTreeClassifier)
     sizes = [estimator.getNumTrees() if is_forest else 1 for estimator in estimators]
     columns = np.array([source_columns.index(slot.column_name) for slot in slots_of(preprocessing)])
-    cuts = _cut_points(rows, n_rows, preprocessing, first.getMaxBins())
-    settings = TreeSettings(
-        columns,
-        n_bins=max(map(len, cuts)) + 1,
-        n_drawn=math.ceil(math.sqrt(len(columns))) if is_forest else len(columns),
-        max_depth=first.getMaxDepth(),
-        min_leaf=first.getMinInstancesPerNode(),
-        bootstrap=sum(sizes) > 1,
-    )
-    saplings = [
-        Sapling.planted((number, *divmod(estimator.getSeed() % 2**64, 2**32)), settings)
-        for estimator, size in zip(estimators, sizes)
-        for number in range(size)
-    ]
     grow = _grow_by_tree if fits_broadcast(n_rows, n_rows * _MAX_ROW_BYTES) else _grow_by_level
-    with packed(rows, n_rows, preprocessing, cuts, settings.bootstrap, max_joined=_SHARES_PER_TASK) as packs:
+    with BinnedRows(keep_tickets=sum(sizes) > 1) as own:
+        cuts, packs = (shared or own).get(rows, n_rows, preprocessing, first.getMaxBins())
+        settings = TreeSettings(
+            columns,
+            n_bins=max(map(len, cuts)) + 1,
+            n_drawn=math.ceil(math.sqrt(len(columns))) if is_forest else len(columns),
+            max_depth=first.getMaxDepth(),
+            min_leaf=first.getMinInstancesPerNode(),
+            bootstrap=sum(sizes) > 1,
+        )
+        saplings = [
+            Sapling.planted((number, *divmod(estimator.getSeed() % 2**64, 2**32)), settings)
+            for estimator, size in zip(estimators, sizes)
+            for number in range(size)
+        ]
         trees = iter(grow(packs, saplings, settings))
     if not isinstance(first, RandomForestRegressor):
         trees = map(Tree.pruned, trees)

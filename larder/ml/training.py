@@ -4,13 +4,14 @@ import logging
 import math
 import threading
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from larder.ml.classifiers import Block, Classifier
-from larder.ml.forest import ForestModel, TreeEstimator, fit_trees
+from larder.ml.forest import BinnedRows, ForestModel, TreeEstimator, fit_trees
 from larder.ml.logistic import MAX_NEWTON_SLOTS, fit_logistic
 from larder.ml.prediction import predict
 from larder.ml.preprocessing import FEATURES, preprocessing_stages
@@ -98,15 +99,21 @@ class TrainingSet:
         """The partitions to fit on. They shape the random draws, so they must not depend on the cluster."""
         return max(classifier.min_tasks, math.ceil(self.n_fitted(classifier) / _MAX_ROWS_PER_TASK))
 
-    def fit(self, classifier: Classifier) -> PipelineModel:
-        """Preprocessing and fitted classifier as one Spark ML pipeline."""
+    def fit(self, classifier: Classifier, shared: BinnedRows | None = None) -> PipelineModel:
+        """Preprocessing and fitted classifier as one Spark ML pipeline.
+
+        Single trees and deep forests of this set that are given the same ``shared`` pack its rows only once.
+        """
         n_fitted = self.n_fitted(classifier)
         logger.info("Fitting %s on %d of %d training rows.", classifier.name, n_fitted, self.n_rows)
         rows = self.rows if n_fitted == self.n_rows else stratified_sample(self.rows, n_fitted)
-        fit_blocks = self._fit_packed if classifier.packable and self.is_large else self._fit_vectors
+        is_packed = classifier.packable and self.is_large
+        fit_blocks = partial(self._fit_packed, shared=shared) if is_packed else self._fit_vectors
         return PipelineModel([*self.preprocessing, *fit_blocks(classifier, rows, n_fitted)])
 
-    def _fit_packed(self, classifier: Classifier, rows: DataFrame, n_fitted: int) -> list[Model]:
+    def _fit_packed(
+        self, classifier: Classifier, rows: DataFrame, n_fitted: int, shared: BinnedRows | None
+    ) -> list[Model]:
         """The blocks that the classifier's estimators describe, fitted without a vector per row where possible."""
         preprocessing = PipelineModel(self.preprocessing)
         estimators = [new_estimator() for new_estimator in classifier.blocks(n_fitted)]
@@ -115,7 +122,7 @@ class TrainingSet:
         if isinstance(estimators[0], TreeEstimator):
             stored = rows if rows is self.rows else written(rows, "drawn-rows")
             with _fit_slots:
-                return fit_trees(stored, n_fitted, preprocessing, estimators)
+                return fit_trees(stored, n_fitted, preprocessing, estimators, shared if rows is self.rows else None)
         if isinstance(estimators[0], LogisticRegression) and self._n_slots <= MAX_NEWTON_SLOTS:
             with _fit_slots:
                 return [fit_logistic(rows, n_fitted, preprocessing, estimator) for estimator in estimators]
@@ -157,9 +164,9 @@ class TrainingSet:
         with persisted(encoded):
             return map_concurrently(self.spark, fit_block, classifier.blocks(n_fitted), concurrency)
 
-    def fit_predict(self, classifier: Classifier, rows: DataFrame) -> DataFrame:
+    def fit_predict(self, classifier: Classifier, rows: DataFrame, shared: BinnedRows | None = None) -> DataFrame:
         """Fit, then predict ``rows`` in one pass without a shuffle."""
-        return predict(self.fit(classifier), rows)
+        return predict(self.fit(classifier, shared), rows)
 
 
 def _concurrency(rows: DataFrame, n_rows: int) -> int:

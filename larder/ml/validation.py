@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import chain, product
+from contextlib import ExitStack
+from itertools import chain, count, product
 from typing import TypeVar
 
 from pyspark.ml import PipelineModel
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.ml.classifiers import Classifier
+from larder.ml.forest import BinnedRows
 from larder.ml.prediction import predict
 from larder.ml.training import MAX_CONCURRENT_FITS, MAX_SLOTS, TrainingSet
 from larder.operators.features import model_rows
@@ -137,9 +139,16 @@ def fitted_outcomes(split: Split, models: Mapping[str, PipelineModel]) -> DataFr
 
 
 def _outcomes(split: Split, classifiers: Sequence[Classifier], folds: Sequence[int | None]) -> DataFrame:
+    shared, n_fits = {fold: BinnedRows() for fold in folds}, {fold: count(1) for fold in folds}
+
     def measure(fold: int | None, classifier: Classifier) -> tuple:
-        predictions = split.training_set(fold).fit_predict(classifier, split.test_rows(fold))
+        predictions = split.training_set(fold).fit_predict(classifier, split.test_rows(fold), shared[fold])
+        if next(n_fits[fold]) == len(classifiers):
+            shared[fold].close()
         return classifier.name, fold, *outcome_counts(predictions).first()
 
-    rows = split.run_fits(measure, list(product(folds, classifiers)))
+    with ExitStack() as cleanup:
+        for binned in shared.values():
+            cleanup.enter_context(binned)
+        rows = split.run_fits(measure, list(product(folds, classifiers)))
     return local_frame(split.spark, rows, _OUTCOMES)

@@ -1,5 +1,7 @@
 """Single trees and deep forests on packed rows, against Spark ML's."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from larder.ml import explain, forest, training
 from larder.ml.classifiers import decision_tree, random_forest, untuned_classifiers
 from larder.ml.prediction import blocks_of, n_votes, predict
 from larder.ml.training import TrainingSet
-from larder.ml.validation import Split
+from larder.ml.validation import Split, holdout_outcomes
 from larder.operators.labels import labeled_demand
 from larder.schemas import CATEGORICAL_FEATURES
 from larder.sources.tables import read_star
@@ -55,3 +57,20 @@ def test_a_deep_forest_learns_from_every_row_of_a_large_set(spark):
     assert {train.n_fitted(classifier) for classifier in untuned_classifiers()} == {500_000}
     for block in blocks_of(train.fit(random_forest(2))):
         assert block.arrays["counts"][0].sum() == pytest.approx(500_000, rel=0.01)
+
+
+def test_a_tree_and_a_deep_forest_on_the_same_rows_pack_them_once(spark, learnable_dir, monkeypatch):
+    forbid_vectors(monkeypatch)
+    split, made, packed = Split.of(labeled_demand(*read_star(spark, learnable_dir))), [], forest.packed
+    classifiers = [decision_tree(3), random_forest(2, 13)]
+    tree_alone, forest_alone = (holdout_outcomes(split, [classifier]) for classifier in classifiers)
+
+    @contextmanager
+    def recording(*arguments, **named):
+        with packed(*arguments, **named) as packs:
+            made.append(packs)
+            yield packs
+
+    monkeypatch.setattr(forest, "packed", recording)
+    assert_same_table(holdout_outcomes(split, classifiers), tree_alone.union(forest_alone))
+    assert [packs.is_cached for packs in made] == [False]
