@@ -181,5 +181,6 @@ def _fits_at_once(rows: DataFrame, tasks_per_fit: int) -> int:
 
 def fit_pipelines(train: TrainingSet, classifiers: Sequence[Classifier]) -> dict[str, PipelineModel]:
     """Fit several classifiers on the same rows and preprocessing, by name."""
-    models = map_concurrently(train.spark, train.fit, classifiers, train.concurrency)
+    with BinnedRows() as shared:
+        models = map_concurrently(train.spark, partial(train.fit, shared=shared), classifiers, train.concurrency)
     return {classifier.name: model for classifier, model in zip(classifiers, models)}

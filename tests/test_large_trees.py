@@ -1,6 +1,7 @@
 """Single trees and deep forests on packed rows, against Spark ML's."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
@@ -74,3 +75,19 @@ def test_a_tree_and_a_deep_forest_on_the_same_rows_pack_them_once(spark, learnab
     monkeypatch.setattr(forest, "packed", recording)
     assert_same_table(holdout_outcomes(split, classifiers), tree_alone.union(forest_alone))
     assert [packs.is_cached for packs in made] == [False]
+
+
+def test_pipelines_that_are_fitted_together_find_their_cut_points_once(spark, learnable_dir, monkeypatch):
+    forbid_vectors(monkeypatch)
+    train, cut_points = TrainingSet.of_all(labeled_demand(*read_star(spark, learnable_dir))), forest._cut_points
+    max_bins_seen = []
+
+    def recording(rows, n_rows, preprocessing, max_bins):
+        max_bins_seen.append(max_bins)
+        return cut_points(rows, n_rows, preprocessing, max_bins)
+
+    monkeypatch.setattr(forest, "_cut_points", recording)
+    coarse = replace(decision_tree(2, max_bins=4), name="Coarse Tree")
+    models = training.fit_pipelines(train, [decision_tree(2), random_forest(2, 13), coarse])
+    assert sorted(max_bins_seen) == [4, 128]
+    assert max(map(len, blocks_of(models["Coarse Tree"])[0].settings["cuts"])) == 3
