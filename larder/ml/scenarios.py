@@ -1,7 +1,7 @@
 """Using a model to plan: scoring offerings that nobody has asked about yet."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numeric import is_finite
@@ -20,25 +20,33 @@ MAX_GRID_ROWS = 100_000_000
 def compare_remedies(model: PipelineModel, requests: DataFrame, price_factor: float = 0.9) -> DataFrame:
     """Score each usable request as it is, at a lower price, promoted by e-mail and on the home page.
 
-    ``is_best`` marks the lowest risk, ties going to the earlier scenario. The one shuffle that collapses
-    copies of a request also serves to compare its scenarios.
+    ``is_best`` marks the lowest risk, ties going to the earlier scenario. A request's scenarios are scored and
+    compared within its row, so the only shuffle is the one that collapses its copies.
     """
-    scenario = F.col("scenario")
+    price = F.col("checkout_price")
     remedies = {
-        "checkout_price": F.when(scenario == "discount", F.col("checkout_price") * price_factor),
-        "emailer_for_promotion": F.when(scenario == "email", 1),
-        "homepage_featured": F.when(scenario == "homepage", 1),
+        "discount": {"checkout_price": price * price_factor},
+        "email": {"emailer_for_promotion": F.lit(1)},
+        "homepage": {"homepage_featured": F.lit(1)},
     }
-    variants = (
-        usable_requests(requests)
-        .select("*", F.posexplode(F.lit(list(SCENARIOS))).alias("preference", "scenario"))
-        .withColumns({name: remedy.otherwise(F.col(name)) for name, remedy in remedies.items()})
-    )
-    safest_first = Window.partitionBy("request_id").orderBy(F.asc_nulls_last("p_high"), "preference")
-    is_best = F.row_number().over(safest_first) == 1
-    return predict_proba(model, variants).select(
-        "request_id", "scenario", "checkout_price", "p_high", is_best.alias("is_best")
+    scored = usable_requests(requests)
+    for scenario in SCENARIOS:
+        changes = remedies.get(scenario, {})
+        variant = scored.withColumns({f"_typed_{name}": F.col(name) for name in changes} | changes)
+        as_typed = (F.col(f"_typed_{name}").alias(name) if name in changes else name for name in scored.columns)
+        scored = predict_proba(model, variant).select(*as_typed, F.col("p_high").alias(scenario))
+
+    best = F.array_position(F.array(*SCENARIOS), F.least(*SCENARIOS))
+    records = (
+        F.struct(
+            F.lit(scenario).alias("scenario"),
+            remedies.get(scenario, {}).get("checkout_price", price).alias("checkout_price"),
+            F.col(scenario).alias("p_high"),
+            (best == place).alias("is_best"),
+        )
+        for place, scenario in enumerate(SCENARIOS, start=1)
     )
+    return scored.select("request_id", F.inline_outer(F.array(*records)))
 
 
 def usual_prices(demand: DataFrame, meals: DataFrame) -> DataFrame:

@@ -169,3 +169,7 @@ def test_forms_are_filled_and_answered_even_out_of_range(spark, learnable_dir, m
 def test_an_oversized_planning_grid_is_refused(spark, learnable_dir, model):
     with pytest.raises(ValueError, match="up to 45 rows"):
         planning_grid(model, *read_star(spark, learnable_dir), max_rows=44)
+
+
+def test_remedies_are_compared_without_a_window_over_the_scored_rows(model, requests):
+    assert "Window" not in compare_remedies(model, requests)._jdf.queryExecution().optimizedPlan().toString()
