@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -68,7 +69,7 @@ def fit_logistic(
     if 0 < n_high < n_rows:
         weights[-1] = math.log(n_high / (n_rows - n_high))
         penalties = np.append(np.full(len(weights) - 1, estimator.getRegParam() * n_rows), 0)
-        with packed(rows, n_rows, preprocessing, max_rows=_PACK_ROWS) as packs:
+        with packed(rows, n_rows, preprocessing, max_rows=_PACK_ROWS, cached_as=_coded) as packs:
             weights, n_iterations = _minimise(packs, weights, penalties, limit)
     else:
         weights[-1] = math.inf if n_high else -math.inf
@@ -76,6 +77,23 @@ def fit_logistic(
     return LogisticModel(settings, {"weights": weights})
 
 
+def _coded(pack: Pack) -> tuple:
+    """A pack's fields, each numeric feature as its distinct values and a code per row wherever that is smaller."""
+    lines = []
+    for values in pack.numbers:
+        coded = pc.dictionary_encode(values.view(np.int64))
+        distinct = coded.dictionary.to_numpy().view(values.dtype)
+        codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(distinct) - 1))
+        lines.append((distinct, codes) if distinct.nbytes + codes.nbytes < values.nbytes else (values, None))
+    return tuple(pack._replace(numbers=lines))
+
+
+def _decoded(fields: tuple) -> Pack:
+    """The reverse of ``_coded``."""
+    lines, *others = fields
+    return Pack(np.stack([values if codes is None else values.take(codes) for values, codes in lines]), *others)
+
+
 def _minimise(packs: RDD, weights: np.ndarray, penalties: np.ndarray, limit: int) -> tuple[np.ndarray, int]:
     """The best weights and the steps tried. A step that does not lower the objective is halved."""
     lowest, step = math.inf, np.zeros_like(weights)
@@ -105,7 +123,7 @@ def _log_odds(weights: np.ndarray, numbers: np.ndarray, slots: np.ndarray, repea
 
 def _loss_terms(weights: np.ndarray, fields: tuple) -> tuple[float, np.ndarray, np.ndarray]:
     """A pack's summed log-loss, with its gradient and Hessian."""
-    pack = Pack(*fields)
+    pack = _decoded(fields)
     width, sizes = len(weights), pack.sizes()
     log_odds, labels = _log_odds(weights, pack.numbers, pack.slots, sizes), np.repeat(pack.labels, sizes)
     normaliser = np.logaddexp(0, log_odds)

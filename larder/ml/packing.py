@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
@@ -178,12 +178,14 @@ def packed(
     keep_tickets: bool = False,
     max_rows: int = _MAX_PACK_ROWS,
     max_joined: int = 1,
+    cached_as: Callable[[Pack], tuple] = tuple,
 ) -> Iterator[RDD]:
     """All rows as plain tuples of ``Pack`` fields, up to ``max_rows`` in each, cached for the length of the block.
 
     Rows are packed where they are read, and only packs are shuffled. That brings rows with equal categories together
     so that runs are long, and spreads a very common combination over several tasks. Up to ``max_joined`` of those
-    tasks' shares are cached as one partition, as long as that leaves a partition for every core.
+    tasks' shares are cached as one partition, as long as that leaves a partition for every core. ``cached_as`` may
+    give each pack another plain form.
     """
     vocabulary, n_cores = vocabulary_of(preprocessing), rows.sparkSession.sparkContext.defaultParallelism
     n_partitions = n_cores * math.ceil(n_rows / _ROWS_PER_TASK / max_joined / n_cores)
@@ -210,7 +212,7 @@ def packed(
     def merge(received: Iterable[Row]) -> Iterator[tuple]:
         shares = (Pack(*pickle.loads(row["pack"])) for row in received)
         for some in _gathered(shares, _MAX_PACK_ROWS):
-            yield from map(tuple, Pack.joined(some).merged().sliced(max_rows))
+            yield from map(cached_as, Pack.joined(some).merged().sliced(max_rows))
 
     dealt = prepared.select(*bundles).mapInArrow(deal, "task int, pack binary")
     packs = dealt.repartitionById(n_tasks, F.col("task")).rdd.mapPartitions(merge)

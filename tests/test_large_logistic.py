@@ -1,10 +1,13 @@
 """The logistic fit on packed rows, against the exact optimum."""
 
+import pickle
+
 import numpy as np
 import pytest
 
-from larder.ml import explain, training
+from larder.ml import explain, logistic, training
 from larder.ml.classifiers import logistic_regression
+from larder.ml.packing import Pack
 from larder.ml.persistence import load_model, save_model
 from larder.ml.prediction import predict
 from larder.ml.training import TrainingSet
@@ -53,3 +56,12 @@ def test_a_fit_that_meets_its_limit_says_so(spark, train):
 def test_a_single_class_is_predicted_for_certain(train, label):
     model = TrainingSet(train.rows.where(f"waste_label = {label}")).fit(logistic_regression())
     assert predict(model, train.rows).select("p_high").distinct().collect() == [(float(label),)]
+
+
+@pytest.mark.parametrize("n_values, most_bytes", [(200, 6), (1000, 13), (10**12, 41)])
+def test_repeated_numbers_are_cached_as_codes_and_come_back_bit_for_bit(n_values, most_bytes):
+    numbers = np.random.default_rng(0).integers(0, n_values, (5, 20_000)) / 7
+    numbers[0, :2] = 0.0, -0.0
+    cached = logistic._coded(Pack(numbers, None, np.zeros(1, int), np.full((1, 9), 5), np.ones(1, np.int8)))
+    assert len(pickle.dumps(cached)) < most_bytes * numbers.shape[1]
+    assert logistic._decoded(cached).numbers.tobytes() == numbers.tobytes()
